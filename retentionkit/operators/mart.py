@@ -65,13 +65,16 @@ def customer_month_grid(periods: DataFrame, window: ReportWindow = DEFAULT_WINDO
     )
 
 
-def monthly_activity_core(periods: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
+def monthly_activity_core(
+    periods: DataFrame, window: ReportWindow = DEFAULT_WINDOW, with_previous: bool = False
+) -> DataFrame:
     """The mart without customer attributes: one row per customer-month.
 
     ``periods`` needs ``customer_id``, ``subscription_period_start_date`` and
     ``subscription_period_end_date``; it may be the period fact or the raw
     activity renamed (see :func:`retentionkit.operators.periods.activity_as_periods`),
-    which give the same result.
+    which give the same result.  ``with_previous`` adds ``prev_active_days``,
+    the previous month's active days (NULL on a customer's first row).
     """
     per_customer = customer_month_masks(periods, lo=window.calendar_start, hi=window.last_reported_day)
     grid = _grid(per_customer, window)
@@ -95,6 +98,7 @@ def monthly_activity_core(periods: DataFrame, window: ReportWindow = DEFAULT_WIN
         is_acquisition.alias("is_acquisition"),
         is_reactivation(is_active, is_acquisition, prev_days).alias("is_reactivation"),
         is_churn(is_active, prev_days).alias("is_churn"),
+        *([prev_days.alias("prev_active_days")] if with_previous else []),
     )
 
 

@@ -63,3 +63,15 @@ class Models:
     @cached_property
     def monthly_activity(self) -> DataFrame:
         return mart.attach_customer_attributes(self.monthly_activity_core, self.dim_customer)
+
+    def as_dict(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """Every model by its published name."""
+        return {
+            "stg_customers": self.stg_customers,
+            "stg_activity": self.stg_activity,
+            "stg_acq_orders": self.stg_acq_orders,
+            "fct_customer_subscription_period": self.subscription_periods,
+            "dim_customer": self.dim_customer,
+            "dim_date": self.dim_date(spark),
+            "fct_customer_monthly_activity": self.monthly_activity,
+        }
