@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retentionkit.operators import audits, coverage, days, lifecycle, mart, profiles, quality, reports
+from retentionkit.plans import build
 from retentionkit.plans.models import Models
+from retentionkit.sources.workspace import location_key, shared_path
 
 
 # --- models ------------------------------------------------------------------
@@ -300,9 +302,23 @@ def period_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer x active day with the number of covering periods."""
+    """Customer x active day with the number of covering periods, published as a day-level table."""
     m = Models.from_dir(spark, tables_dir)
-    return days.customer_day_activity(m.subscription_periods, m.window.calendar_start, m.window.calendar_end)
+    df = days.customer_day_activity(m.subscription_periods, m.window.calendar_start, m.window.calendar_end)
+    folder = shared_path(spark, "published", location_key(tables_dir), "customer_day_activity")
+    return build.publish_customer_day_activity(spark, df, folder)
+
+
+def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every model from the raw tables and return the published mart."""
+    m = Models.from_dir(spark, tables_dir)
+    return build.build_models(spark, m.raw, build.default_warehouse(spark, tables_dir), m.window)
+
+
+def mart_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the mart with one folder per month and read it back."""
+    folder = shared_path(spark, "published", location_key(tables_dir), "mart_by_month")
+    return build.publish_mart_by_month(spark, monthly_activity(spark, tables_dir), folder)
 
 
 def daily_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,21 @@ MART_COLUMNS = [
     "is_reactivation",
     "is_churn",
 ]
+
+MART_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("month_start_date", T.DateType()),
+        T.StructField("first_active_date", T.DateType()),
+        T.StructField("cohort_month", T.DateType()),
+        T.StructField("months_since_acquisition", T.LongType()),
+        T.StructField("customer_country", T.StringType()),
+        T.StructField("taxonomy_business_category_group", T.StringType()),
+        T.StructField("active_days", T.LongType()),
+        T.StructField("non_active_days", T.LongType()),
+        T.StructField("is_active", T.BooleanType()),
+        T.StructField("is_acquisition", T.BooleanType()),
+        T.StructField("is_reactivation", T.BooleanType()),
+        T.StructField("is_churn", T.BooleanType()),
+    ]
+)

@@ -36,3 +36,21 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the shared folder (one per call)."""
     return shared_path(spark, *parts, uuid.uuid4().hex)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run.
+
+    Only for scratch folders obtained from :func:`fresh_path`; never call it on
+    a path that came from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+def location_key(tables_dir: str) -> str:
+    """A folder name that identifies an input folder, for per-input published outputs."""
+    cleaned = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tables_dir.strip("/"))
+    return cleaned[-120:] or "default"
