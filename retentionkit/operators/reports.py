@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.functions.dates import period_start
-from retentionkit.functions.rates import format_count, percent, ratio, round_half_even_1
+from retentionkit.functions.rates import format_count, format_percent, percent, ratio, round_half_even_1
 
 COUNT_COLUMNS = ["active_customers", "new_customers", "reactivated_customers", "churned_customers"]
 RATE_COLUMNS = ["retention_rate", "churn_rate", "acquisition_rate", "reactivation_rate"]
@@ -121,7 +121,7 @@ def monthly_metrics(
         df = filter_month_range(df, month_start or dt.date.min, month_end or dt.date.max)
     if cohort_start is not None or cohort_end is not None:
         df = filter_cohort_range(df, cohort_start or dt.date.min, cohort_end or dt.date.max)
-    return with_rates(monthly_counts(df)).select(*METRIC_COLUMNS)
+    return order_months(with_rates(monthly_counts(df)).select(*METRIC_COLUMNS))
 
 
 def monthly_metrics_by(mart: DataFrame, column: str) -> DataFrame:
@@ -129,6 +129,17 @@ def monthly_metrics_by(mart: DataFrame, column: str) -> DataFrame:
     return with_rates(monthly_counts(mart, [column]), [column])
 
 
+def order_months(df: DataFrame) -> DataFrame:
+    """Month ascending (group columns first when present)."""
+    keys = [c for c in df.columns if c in ("customer_country", "taxonomy_business_category_group")]
+    return df.orderBy(*keys, "month_start_date")
+
+
+def order_cohorts(df: DataFrame) -> DataFrame:
+    """Cohort group, then tenure."""
+    return df.orderBy("cohort_group", "months_since_acquisition")
+
+
 def latest_kpis(metrics: DataFrame) -> DataFrame:
     """The latest month's active count and its retention, churn and acquisition rates.
 
@@ -227,11 +238,12 @@ def cohort_retention(
         df = filter_cohort_range(df, cohort_start or dt.date.min, cohort_end or dt.date.max)
     df = filter_tenure(df, max_tenure_months)
     counts = cohort_counts(df, grain, by)
-    return counts.select(
+    curves = counts.select(
         *by,
         *COHORT_COLUMNS[:-1],
         percent(F.col("active_customers"), F.col("eligible_customers")).alias("retention_pct"),
     )
+    return curves.orderBy(*by, "cohort_group", "months_since_acquisition")
 
 
 def cohort_labels(curves: DataFrame, grain: str = "year") -> DataFrame:
@@ -261,3 +273,14 @@ def cohort_labels(curves: DataFrame, grain: str = "year") -> DataFrame:
 def select_cohorts(curves: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Keep the chosen cohort labels; an empty choice keeps nothing."""
     return curves.where(F.col("cohort_label").isin(list(labels)))
+
+
+def kpi_cards(kpis: DataFrame) -> DataFrame:
+    """Latest KPIs formatted for display: grouped count, percentages or an em dash."""
+    return kpis.select(
+        "month_start_date",
+        format_count(F.col("active_customers")).alias("active_customers"),
+        format_percent(F.col("retention_rate") * 100.0).alias("retention"),
+        format_percent(F.col("churn_rate") * 100.0).alias("churn"),
+        format_percent(F.col("acquisition_rate") * 100.0).alias("acquisition"),
+    )

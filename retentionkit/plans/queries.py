@@ -80,6 +80,16 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cohort_retention(Models.from_dir(spark, tables_dir).monthly_activity, grain="year")
 
 
+def monthly_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display table of the monthly trend: yyyy-MM month, counts, rates in percent to one decimal."""
+    return reports.monthly_detail(monthly_metrics(spark, tables_dir))
+
+
+def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of the latest month, formatted for display."""
+    return reports.kpi_cards(latest_kpis(spark, tables_dir))
+
+
 def cohort_retention_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly pooled cohort curves, tenure 0 to 24."""
     return reports.cohort_retention(Models.from_dir(spark, tables_dir).monthly_activity, grain="quarter")
