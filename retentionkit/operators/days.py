@@ -75,28 +75,51 @@ def boundary_events(periods: DataFrame, keys: list[str], lo: dt.date | None, hi:
     return events.groupBy(*keys, "day").agg(F.sum("delta").cast("long").alias("delta"))
 
 
-def customer_day_activity(
+def customer_day_segments(
     periods: DataFrame, lo: dt.date = CALENDAR_START, hi: dt.date = CALENDAR_END
 ) -> DataFrame:
-    """One row per customer and covered day, with the number of periods covering it.
+    """Runs of days with constant coverage, cut at month ends.
 
-    A running sum over each customer's boundary events gives constant
-    coverage segments; only segments with coverage are expanded to days.
-    The per-customer window holds at most one row per distinct boundary day.
+    Columns ``customer_id, month_start_date, seg_start, seg_end,
+    covering_periods``; only runs with coverage are returned.  A running sum
+    over each customer's boundary events gives the coverage level; the
+    per-customer window holds at most one row per distinct boundary day.
     """
     events = boundary_events(periods, ["customer_id"], lo, hi)
     by_customer = Window.partitionBy("customer_id").orderBy("day")
-    segments = events.select(
+    runs = events.select(
         "customer_id",
-        F.col("day").alias("seg_start"),
+        F.col("day").alias("_from"),
         F.sum("delta").over(by_customer.rowsBetween(Window.unboundedPreceding, 0)).alias("covering_periods"),
-        F.lead("day").over(by_customer).alias("_next"),
+        F.date_sub(F.lead("day").over(by_customer), 1).alias("_to"),
     ).where(F.col("covering_periods") > 0)
+    months = runs.select(
+        "*", F.explode(F.sequence(month_start("_from"), month_start("_to"), F.expr("INTERVAL 1 MONTH"))).alias("month_start_date")
+    )
+    return months.select(
+        "customer_id",
+        "month_start_date",
+        F.greatest(F.col("_from"), F.col("month_start_date")).alias("seg_start"),
+        F.least(F.col("_to"), F.last_day("month_start_date")).alias("seg_end"),
+        "covering_periods",
+    )
+
+
+def expand_segments(segments: DataFrame) -> DataFrame:
+    """One row per day of each segment: ``customer_id, date_day, month_start_date, covering_periods``."""
     return segments.select(
         "customer_id",
-        F.explode(F.sequence(F.col("seg_start"), F.date_sub("_next", 1))).alias("date_day"),
+        F.explode(F.sequence(F.col("seg_start"), F.col("seg_end"))).alias("date_day"),
+        "month_start_date",
         "covering_periods",
-    ).select("customer_id", "date_day", month_start("date_day").alias("month_start_date"), "covering_periods")
+    )
+
+
+def customer_day_activity(
+    periods: DataFrame, lo: dt.date = CALENDAR_START, hi: dt.date = CALENDAR_END
+) -> DataFrame:
+    """One row per customer and covered day, with the number of periods covering it."""
+    return expand_segments(customer_day_segments(periods, lo, hi))
 
 
 def daily_active_counts(masks: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retentionkit.config import DEFAULT_WINDOW, ReportWindow
 from retentionkit.operators import calendar, customers, mart, periods, quality, staging
+from retentionkit.operators.days import expand_segments
 from retentionkit.schemas import MART_COLUMNS, RAW_SCHEMAS
 from retentionkit.sources.csv import load_csv
 from retentionkit.sources.tables import RawTables
@@ -188,15 +189,18 @@ def read_mart_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return df.withColumn("month_start_date", F.col("month_start_date").cast("date")).select(*MART_COLUMNS)
 
 
-def publish_customer_day_activity(spark: SparkSession, day_activity: DataFrame, folder: str) -> DataFrame:
+def publish_customer_day_activity(spark: SparkSession, segments: DataFrame, folder: str) -> DataFrame:
     """Write the day-level activity table, one folder per month, and read it back.
 
-    Range-partitioned by (month, customer, day) before the write, for the
-    same reason as :func:`publish_mart_by_month`.
+    Takes month-aligned coverage segments
+    (:func:`retentionkit.operators.days.customer_day_segments`): they are
+    range-partitioned by (month, customer) and only then expanded to days, so
+    the shuffle moves segments, not day rows, and each task writes one or a
+    few month folders.
     """
+    days_df = expand_segments(segments.repartitionByRange("month_start_date", "customer_id"))
     (
-        day_activity.repartitionByRange("month_start_date", "customer_id", "date_day")
-        .write.mode("overwrite")
+        days_df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month_start_date")
         .parquet(folder)

@@ -314,7 +314,7 @@ def period_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer x active day with the number of covering periods, published as a day-level table."""
     m = Models.from_dir(spark, tables_dir)
-    df = days.customer_day_activity(m.subscription_periods, m.window.calendar_start, m.window.calendar_end)
+    df = days.customer_day_segments(m.subscription_periods, m.window.calendar_start, m.window.calendar_end)
     folder = shared_path(spark, "published", location_key(tables_dir), "customer_day_activity")
     return build.publish_customer_day_activity(spark, df, folder)
 
