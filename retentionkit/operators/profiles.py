@@ -123,12 +123,23 @@ def approx_period_length_quantiles(fact: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def approx_monthly_active_by_country(mart: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct active customers per month and country (HyperLogLog++)."""
+def approx_monthly_active_by_country(mart: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct active customers per month and country.
+
+    Uses mergeable HyperLogLog sketches (``hll_sketch_agg``), aggregated
+    partially on every map task, so the shuffle carries one small sketch per
+    group and task.  Small groups stay in the sketch's exact list mode; large
+    ones have a relative standard error of about 1.04 / sqrt(2^lg_config_k)
+    (0.8% at the default 14).
+    """
     return (
         mart.where(F.col("is_active"))
         .groupBy("month_start_date", "customer_country")
-        .agg(F.approx_count_distinct("customer_id", relative_sd).cast("long").alias("active_customers_estimate"))
+        .agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+            .cast("long")
+            .alias("active_customers_estimate")
+        )
     )
 
 
