@@ -98,14 +98,16 @@ def customer_lifetime_summary(core: DataFrame) -> DataFrame:
 def acquisition_mix(mart: DataFrame) -> DataFrame:
     """New customers per month and category, with the category's share of the month.
 
-    The monthly totals hold one row per reporting month (bounded by the
-    calendar), so they are broadcast to the per-category counts.
+    The monthly totals are summed from the per-category counts (one pass over
+    the mart) and hold one row per reporting month, a size bounded by the
+    calendar, so they are broadcast back to the per-category rows.
     """
-    acquired = mart.where(F.col("is_acquisition"))
-    per_category = acquired.groupBy("month_start_date", "taxonomy_business_category_group").agg(
-        F.count(F.lit(1)).cast("long").alias("new_customers")
+    per_category = (
+        mart.where(F.col("is_acquisition"))
+        .groupBy("month_start_date", "taxonomy_business_category_group")
+        .agg(F.count(F.lit(1)).cast("long").alias("new_customers"))
     )
-    totals = acquired.groupBy("month_start_date").agg(F.count(F.lit(1)).alias("_month_total"))
+    totals = per_category.groupBy("month_start_date").agg(F.sum("new_customers").alias("_month_total"))
     return per_category.join(F.broadcast(totals), on="month_start_date").select(
         "month_start_date",
         "taxonomy_business_category_group",
@@ -134,12 +136,16 @@ def cohort_milestones_by_dimension(mart: DataFrame) -> DataFrame:
 def mart_consistency_checks(
     mart: DataFrame, last_month: dt.date, calendar_start: dt.date = CALENDAR_START
 ) -> DataFrame:
-    """Three checks with their violation counts: day totals, one acquisition, dense months."""
+    """Three checks with their violation counts: day totals, one acquisition, dense months.
+
+    One pass: a per-customer aggregation (partial, one row per customer out)
+    followed by a global one.
+    """
     month = F.col("month_start_date")
-    day_total = mart.where(
-        (F.col("active_days") + F.col("non_active_days")) != F.dayofmonth(F.last_day(month))
-    ).agg(F.count(F.lit(1)).cast("long").alias("violations"))
     per_customer = mart.groupBy("customer_id").agg(
+        F.count_if((F.col("active_days") + F.col("non_active_days")) != F.dayofmonth(F.last_day(month))).alias(
+            "_bad_days"
+        ),
         F.count_if(F.col("is_acquisition")).alias("_acquisitions"),
         F.count_distinct("month_start_date").alias("_months"),
         F.min("cohort_month").alias("_cohort"),
@@ -148,18 +154,21 @@ def mart_consistency_checks(
         F.lit(last_month), F.greatest(F.col("_cohort"), F.lit(calendar_start))
     ) + 1
     summary = per_customer.agg(
-        F.count_if(F.col("_acquisitions") != 1).cast("long").alias("one_acquisition"),
-        F.count_if(F.col("_months") != expected_months).cast("long").alias("dense_months"),
+        F.sum("_bad_days").alias("day_total"),
+        F.count_if(F.col("_acquisitions") != 1).alias("one_acquisition"),
+        F.count_if(F.col("_months") != expected_months).alias("dense_months"),
     )
-    checks = summary.select(
+    checks = ["day_total", "one_acquisition", "dense_months"]
+    return summary.select(
         F.explode(
             F.array(
-                F.struct(F.lit("one_acquisition").alias("check"), F.col("one_acquisition").alias("violations")),
-                F.struct(F.lit("dense_months").alias("check"), F.col("dense_months").alias("violations")),
+                *[
+                    F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("violations"))
+                    for c in checks
+                ]
             )
         ).alias("c")
     ).select("c.check", "c.violations")
-    return day_total.select(F.lit("day_total").alias("check"), "violations").unionByName(checks)
 
 
 def min_days_flags(core: DataFrame, min_days: int) -> DataFrame:

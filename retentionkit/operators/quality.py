@@ -94,10 +94,61 @@ def failures(assertion: Assertion, df: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(models: dict[str, DataFrame]) -> DataFrame:
-    """Failure count of each of the eleven assertions; failures never stop the report."""
-    parts = [failures(a, models[a.model]) for a in ASSERTIONS]
+def _model_failures(model: str, assertions: list[Assertion], df: DataFrame) -> DataFrame:
+    """Failure counts of all assertions on one model from a single grouped pass.
+
+    The model is grouped once by every column its assertions mention (with
+    partial aggregation); not-null, order, unique and combination counts are
+    all functions of those groups and their row counts.
+    """
+    keys: list[str] = []
+    for a in assertions:
+        keys += [c for c in a.columns if c not in keys]
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    aggs = []
+    for a in assertions:
+        if a.kind == "not_null":
+            expr = F.sum(F.when(F.col(a.columns[0]).isNull(), n).otherwise(0))
+        elif a.kind == "order":
+            start, end = a.columns
+            expr = F.sum(F.when(F.col(end) < F.col(start), n).otherwise(0))
+        elif a.kind in ("unique", "combination") and list(a.columns) == keys:
+            present = F.col(a.columns[0]).isNotNull() if a.kind == "unique" else F.lit(True)
+            expr = F.count_if(present & (n > 1))
+        else:
+            return _union([failures(x, df) for x in assertions])
+        aggs.append(F.coalesce(expr, F.lit(0)).cast("long").alias(f"c{a.check_id}"))
+    totals = grouped.agg(*aggs)
+    return totals.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a.check_id).cast("long").alias("check_id"),
+                        F.lit(model).alias("model"),
+                        F.col(f"c{a.check_id}").alias("failures"),
+                    )
+                    for a in assertions
+                ]
+            )
+        ).alias("r")
+    ).select("r.check_id", "r.model", "r.failures")
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def quality_report(models: dict[str, DataFrame]) -> DataFrame:
+    """Failure count of each of the eleven assertions; failures never stop the report.
+
+    Assertions on the same model share one grouped pass over it.
+    """
+    by_model: dict[str, list[Assertion]] = {}
+    for a in ASSERTIONS:
+        by_model.setdefault(a.model, []).append(a)
+    return _union([_model_failures(m, asserts, models[m]) for m, asserts in by_model.items()])
