@@ -12,6 +12,12 @@ from retentionkit.functions.flags import customer_status
 from retentionkit.operators.periods import customer_bounds
 
 
+def customer_attributes(stg_customers: DataFrame, stg_acq_orders: DataFrame) -> DataFrame:
+    """Every customers row with its acquisition category (left join; repeats multiply)."""
+    acq = stg_acq_orders.select("customer_id", "taxonomy_business_category_group")
+    return stg_customers.select("customer_id", "customer_country").join(acq, on="customer_id", how="left")
+
+
 def dim_customer(
     stg_customers: DataFrame, stg_acq_orders: DataFrame, periods: DataFrame, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -24,9 +30,8 @@ def dim_customer(
     so the output stays hash-partitioned by ``customer_id`` and the mart's
     attribute join reuses that partitioning.
     """
-    acq = stg_acq_orders.select("customer_id", "taxonomy_business_category_group")
     bounds = customer_bounds(periods)
-    joined = stg_customers.join(acq, on="customer_id", how="left").join(bounds, on="customer_id", how="left")
+    joined = customer_attributes(stg_customers, stg_acq_orders).join(bounds, on="customer_id", how="left")
     return joined.select(
         "customer_id",
         "customer_country",

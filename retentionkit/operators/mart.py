@@ -77,6 +77,18 @@ def monthly_activity_core(
     the previous month's active days (NULL on a customer's first row).
     """
     per_customer = customer_month_masks(periods, lo=window.calendar_start, hi=window.last_reported_day)
+    return core_from_customer_masks(per_customer, window, with_previous)
+
+
+def core_from_customer_masks(
+    per_customer: DataFrame, window: ReportWindow = DEFAULT_WINDOW, with_previous: bool = False
+) -> DataFrame:
+    """The mart core from one row per customer: ``customer_id, first_active_date, day_masks``.
+
+    ``day_masks`` maps month starts to 31-bit day masks; months missing from
+    the map have no active day.  Only months up to the as-of month are
+    looked up, so masks may extend past it.
+    """
     grid = _grid(per_customer, window)
     month = F.col("month_start_date")
     active_days = mask_days(F.try_element_at(F.col("day_masks"), month))

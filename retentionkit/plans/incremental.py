@@ -1,31 +1,59 @@
-"""Refresh the published mart for newly arrived activity without a full rebuild.
-
-A customer's mart rows depend only on that customer's periods (and
-dimension rows), so new activity touches exactly the customers it names.
-The incrementally maintained mart is stored in hash buckets of
-``customer_id`` (``customer_bucket`` folders).  A merge recomputes the mart
-for the touched customers from all of their activity, keeps the other rows
-of the affected buckets, and replaces only those bucket folders with a
-dynamic partition overwrite.  The new contents of the affected buckets are
-materialised in a fresh folder first, because a job cannot overwrite the
-files it is reading.  Recomputing from all activity makes the merge
-idempotent: running it again with the same batch changes nothing.
+"""Keep the published mart current for newly arrived activity, without a full rebuild.
+
+A customer's mart rows depend only on that customer's periods and dimension
+rows, and the periods enter the mart only through two summaries that merge
+associatively: the earliest period start, and the union of covered days,
+kept as one 31-bit day mask per customer and month.  ``MartStore`` keeps both
+summaries and the mart in hash buckets of ``customer_id``
+(``customer_bucket`` folders).  Merging a batch of activity
+
+1. reduces the batch to masks and earliest starts (partial aggregation),
+2. ORs them into the stored masks and takes the minimum of the starts, for
+   the affected buckets only,
+3. rebuilds the mart rows of the touched customers from their merged
+   summaries, keeps the other rows of the affected buckets, and
+4. replaces only those bucket folders with a dynamic partition overwrite.
+
+OR and minimum are idempotent, so merging the same batch again changes
+nothing, and a merge that stops half way can simply be run again.  A job
+cannot overwrite the files it reads, so new bucket contents are written to a
+fresh folder first and copied into place from there.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retentionkit.config import DEFAULT_WINDOW, ReportWindow
 from retentionkit.operators import customers, mart, periods, staging
+from retentionkit.operators.coverage import month_day_masks
 from retentionkit.schemas import MART_COLUMNS, MART_SCHEMA
 from retentionkit.sources.tables import RawTables
 from retentionkit.sources.workspace import fresh_path, remove_own_folder
 
 BUCKET = "customer_bucket"
 
+_MASKS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("month_start_date", T.DateType()),
+        T.StructField("day_mask", T.LongType()),
+        T.StructField(BUCKET, T.IntegerType()),
+    ]
+)
+_STARTS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("first_active_date", T.DateType()),
+        T.StructField(BUCKET, T.IntegerType()),
+    ]
+)
+_MART = T.StructType([*MART_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
+
 
 def customer_bucket(customer_id: Column, buckets: int) -> Column:
     """Stable bucket of a customer id; NULL ids share one bucket."""
@@ -33,7 +61,7 @@ def customer_bucket(customer_id: Column, buckets: int) -> Column:
 
 
 def mart_for(raw: RawTables, window: ReportWindow) -> DataFrame:
-    """The mart over the given raw tables."""
+    """The mart over the given raw tables, built in one go."""
     act = periods.activity_as_periods(staging.stg_activity(raw.activity))
     dim = customers.dim_customer(
         staging.stg_customers(raw.customers), staging.stg_acq_orders(raw.acq_orders), act, window.as_of
@@ -41,84 +69,15 @@ def mart_for(raw: RawTables, window: ReportWindow) -> DataFrame:
     return mart.monthly_activity(act, dim, window)
 
 
-def publish_bucketed_mart(mart_df: DataFrame, folder: str, buckets: int) -> None:
-    """Write the whole mart, replacing the folder, one sub-folder per customer bucket."""
-    (
-        mart_df.withColumn(BUCKET, customer_bucket(F.col("customer_id"), buckets))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(BUCKET)
-        .parquet(folder)
-    )
-
-
-def _bucketed_schema() -> T.StructType:
-    return T.StructType([*MART_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
-
-
-def read_bucketed_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged mart; an initialised but still empty folder reads as no rows."""
-    return spark.read.schema(_bucketed_schema()).parquet(folder).select(*MART_COLUMNS)
-
-
-def init_bucketed_mart(spark: SparkSession, folder: str) -> None:
-    """Create an empty mart folder so that the first merge has something to merge into."""
-    spark.createDataFrame([], _bucketed_schema()).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-
-
-def merge_new_activity(
-    spark: SparkSession,
-    folder: str,
-    all_raw: RawTables,
-    new_activity: DataFrame,
-    buckets: int,
-    window: ReportWindow = DEFAULT_WINDOW,
-) -> None:
-    """Replace the mart rows of every customer named in ``new_activity``.
-
-    ``all_raw`` holds all activity received so far (the new rows included)
-    and the current customers and acquisition orders; when it carries a
-    ``customer_bucket`` column, only the affected buckets are read.  Customers
-    are matched NULL-safely, so rows with a NULL customer id form one
-    customer here too.
-    """
-    touched = (
-        new_activity.select("customer_id")
-        .distinct()
-        .withColumn(BUCKET, customer_bucket(F.col("customer_id"), buckets))
-    )
-    # bounded by the number of buckets, which the caller chooses
-    affected = sorted({r[BUCKET] for r in touched.select(BUCKET).distinct().collect()})
-    if not affected:
-        return
-    match = ["customer_id"]
-
-    def only_touched(df: DataFrame) -> DataFrame:
-        return df.join(touched.select(*match), df["customer_id"].eqNullSafe(touched["customer_id"]), "left_semi")
-
-    activity = all_raw.activity
-    if BUCKET in activity.columns:
-        # activity stored by bucket: read only the affected buckets
-        activity = activity.where(F.col(BUCKET).isin(affected)).drop(BUCKET)
-    recomputed = mart_for(
-        RawTables(
-            customers=only_touched(all_raw.customers),
-            activity=only_touched(activity),
-            acq_orders=only_touched(all_raw.acq_orders),
-        ),
-        window,
-    ).withColumn(BUCKET, customer_bucket(F.col("customer_id"), buckets))
-    current = spark.read.schema(_bucketed_schema()).parquet(folder).where(F.col(BUCKET).isin(affected))
-    kept = current.join(
-        touched.select(*match), current["customer_id"].eqNullSafe(touched["customer_id"]), "left_anti"
-    )
-    replacement = kept.select(*MART_COLUMNS, BUCKET).unionByName(recomputed.select(*MART_COLUMNS, BUCKET))
+def _replace_buckets(spark: SparkSession, df: DataFrame, folder: str) -> None:
+    """Overwrite the bucket folders present in ``df`` and leave the others alone."""
     scratch = fresh_path(spark, "merge")
     try:
-        replacement.write.mode("overwrite").partitionBy(BUCKET).parquet(scratch)
+        df.write.mode("overwrite").partitionBy(BUCKET).parquet(scratch)
         (
-            spark.read.parquet(scratch)
-            .select(*MART_COLUMNS, BUCKET)
+            spark.read.schema(df.schema)
+            .parquet(scratch)
+            .select(*df.columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -126,3 +85,110 @@ def merge_new_activity(
         )
     finally:
         remove_own_folder(spark, scratch)
+
+
+@dataclass(frozen=True)
+class MartStore:
+    """A bucketed mart plus the per-customer summaries it is rebuilt from."""
+
+    root: str
+    buckets: int = 64
+    window: ReportWindow = DEFAULT_WINDOW
+
+    @property
+    def masks_folder(self) -> str:
+        return f"{self.root}/masks"
+
+    @property
+    def starts_folder(self) -> str:
+        return f"{self.root}/starts"
+
+    @property
+    def mart_folder(self) -> str:
+        return f"{self.root}/mart"
+
+    def initialize(self, spark: SparkSession) -> None:
+        """Create (or reset to) an empty store."""
+        for folder, schema in ((self.masks_folder, _MASKS), (self.starts_folder, _STARTS), (self.mart_folder, _MART)):
+            spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+
+    def mart(self, spark: SparkSession) -> DataFrame:
+        """The current mart rows."""
+        return spark.read.schema(_MART).parquet(self.mart_folder).select(*MART_COLUMNS)
+
+    def merge(
+        self, spark: SparkSession, new_activity: DataFrame, stg_customers: DataFrame, stg_acq_orders: DataFrame
+    ) -> None:
+        """Fold a batch of activity rows into the store and refresh the touched customers' rows.
+
+        ``new_activity`` has the raw activity columns; customers and
+        acquisition orders are the current (staged) tables.  Customers are
+        matched NULL-safely, so NULL ids form one customer here too.
+        """
+        w = self.window
+        batch = periods.activity_as_periods(staging.stg_activity(new_activity))
+        bucket = customer_bucket(F.col("customer_id"), self.buckets)
+        batch_masks = month_day_masks(batch, ["customer_id"], w.calendar_start, w.calendar_end).withColumn(
+            BUCKET, bucket
+        )
+        batch_starts = (
+            batch.groupBy("customer_id")
+            .agg(F.min("subscription_period_start_date").alias("first_active_date"))
+            .withColumn(BUCKET, bucket)
+        )
+        # bounded by the number of buckets
+        affected = sorted({r[BUCKET] for r in batch_starts.select(BUCKET).distinct().collect()})
+        if not affected:
+            return
+        in_affected = F.col(BUCKET).isin(affected)
+
+        masks = (
+            spark.read.schema(_MASKS)
+            .parquet(self.masks_folder)
+            .where(in_affected)
+            .unionByName(batch_masks.select(*_MASKS.fieldNames()))
+            .groupBy("customer_id", "month_start_date", BUCKET)
+            .agg(F.bit_or("day_mask").alias("day_mask"))
+        )
+        _replace_buckets(spark, masks.select(*_MASKS.fieldNames()), self.masks_folder)
+        starts = (
+            spark.read.schema(_STARTS)
+            .parquet(self.starts_folder)
+            .where(in_affected)
+            .unionByName(batch_starts.select(*_STARTS.fieldNames()))
+            .groupBy("customer_id", BUCKET)
+            .agg(F.min("first_active_date").alias("first_active_date"))
+        )
+        _replace_buckets(spark, starts.select(*_STARTS.fieldNames()), self.starts_folder)
+
+        touched = batch_starts.select("customer_id")
+
+        def only_touched(df: DataFrame) -> DataFrame:
+            return df.join(touched, df["customer_id"].eqNullSafe(touched["customer_id"]), "left_semi")
+
+        merged_masks = only_touched(spark.read.schema(_MASKS).parquet(self.masks_folder).where(in_affected))
+        merged_starts = only_touched(spark.read.schema(_STARTS).parquet(self.starts_folder).where(in_affected))
+        last_day = F.lit(w.last_reported_day)
+        mask_map = (
+            merged_masks.where(F.col("month_start_date") <= last_day)
+            .groupBy("customer_id")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("month_start_date", "day_mask"))).alias("day_masks")
+            )
+        )
+        per_customer = merged_starts.join(
+            mask_map, merged_starts["customer_id"].eqNullSafe(mask_map["customer_id"]), "left"
+        ).select(
+            merged_starts["customer_id"],
+            "first_active_date",
+            F.coalesce(F.col("day_masks"), F.create_map().cast("map<date,bigint>")).alias("day_masks"),
+        )
+        dim = customers.customer_attributes(only_touched(stg_customers), only_touched(stg_acq_orders))
+        rebuilt = mart.attach_customer_attributes(mart.core_from_customer_masks(per_customer, w), dim).withColumn(
+            BUCKET, bucket
+        )
+        current = spark.read.schema(_MART).parquet(self.mart_folder).where(in_affected)
+        kept = current.join(touched, current["customer_id"].eqNullSafe(touched["customer_id"]), "left_anti")
+        _replace_buckets(
+            spark, kept.select(*_MART.fieldNames()).unionByName(rebuilt.select(*_MART.fieldNames())), self.mart_folder
+        )

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from retentionkit.config import DEFAULT_WINDOW, ReportWindow
+from retentionkit.config import DEFAULT_WINDOW
 from retentionkit.operators.coverage import month_pieces
+from retentionkit.operators import staging
 from retentionkit.plans import incremental
 from retentionkit.schemas import ACTIVITY
 from retentionkit.sources.csv import CSV_OPTIONS
-from retentionkit.sources.tables import RawTables
-from retentionkit.streaming.sinks import BATCH, batch_log_writer, latest_per_key, read_log
+from retentionkit.streaming.sinks import batch_log_writer, latest_per_key, read_log
 
 ACTIVITY_KEY = ["customer_id", "subscription_id", "from_date", "to_date"]
 
@@ -166,39 +166,28 @@ def start_monthly_activity(
     rows: DataFrame,
     customers: DataFrame,
     acq_orders: DataFrame,
-    activity_store: str,
-    mart_folder: str,
+    store: incremental.MartStore,
     checkpoint: str,
-    buckets: int = 64,
-    window: ReportWindow = DEFAULT_WINDOW,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the bucketed mart as activity arrives, late rows included.
-
-    Each micro-batch is first stored (under its batch id and customer bucket,
-    replay-safe), then merged: the touched customers' mart rows are rebuilt
-    from all of their activity stored so far.  A late row with an old start
-    therefore moves cohort months, day counts and flags of earlier months,
-    and a same-start row with a later end extends the period.
+    """Maintain the mart in ``store`` as activity arrives, late rows included.
+
+    Each micro-batch is merged into the store (see
+    :class:`retentionkit.plans.incremental.MartStore`): its day masks and
+    earliest starts are folded into the stored summaries and the touched
+    customers' rows are rebuilt.  A late row with an old start therefore moves
+    cohort months, day counts and flags of earlier months, and a same-start
+    row with a later end extends the covered days.  A replayed batch merges
+    to the same state, so a restart from the checkpoint neither loses nor
+    double-counts anything.
     """
-    if not _exists(spark, mart_folder):
-        incremental.init_bucketed_mart(spark, mart_folder)
+    if not _exists(spark, store.mart_folder):
+        store.initialize(spark)
+    stg_customers = staging.stg_customers(customers)
+    stg_acq = staging.stg_acq_orders(acq_orders)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = batch.withColumn(
-            incremental.BUCKET, incremental.customer_bucket(F.col("customer_id"), buckets)
-        )
-        batch_log_writer(activity_store, partition_by=[incremental.BUCKET])(stored, batch_id)
-        all_rows = read_log(spark, activity_store, T.StructType([*ACTIVITY.fields, T.StructField(incremental.BUCKET, T.IntegerType())]))
-        all_rows = all_rows.where(F.col(BATCH) <= batch_id).select(*ACTIVITY_KEY, incremental.BUCKET)
-        incremental.merge_new_activity(
-            spark,
-            mart_folder,
-            RawTables(customers=customers, activity=all_rows, acq_orders=acq_orders),
-            spark.read.parquet(activity_store).where(F.col(BATCH) == batch_id).select(*ACTIVITY_KEY),
-            buckets,
-            window,
-        )
+        store.merge(spark, batch, stg_customers, stg_acq)
 
     return _start(rows, checkpoint, "monthly_activity", foreach_batch=merge, available_now=available_now)
 
