@@ -28,7 +28,7 @@ from retentionkit.functions.coverage import (
 from retentionkit.functions.dates import month_start, week_start
 from retentionkit.operators.calendar import date_spine
 from retentionkit.operators.coverage import END, START, customer_month_masks, month_day_masks
-from retentionkit.functions.rates import percent
+from retentionkit.functions.rates import percent, ratio
 
 
 def _valid(periods: DataFrame) -> DataFrame:
@@ -251,8 +251,9 @@ def overlap_profile(periods: DataFrame) -> DataFrame:
         F.max(F.greatest(*[F.col(f"d{i}") for i in range(31)])).cast("long").alias("max_concurrent")
     )
     profile = per_customer.groupBy("max_concurrent").agg(F.count(F.lit(1)).cast("long").alias("customers"))
-    total = per_customer.select(F.count(F.lit(1))).scalar()
-    return profile.select("max_concurrent", "customers", (F.col("customers") / total).alias("share"))
+    # one row per distinct maximum, so the unpartitioned total is tiny
+    total = F.sum("customers").over(Window.partitionBy())
+    return profile.select("max_concurrent", "customers", ratio(F.col("customers"), total).alias("share"))
 
 
 def weekly_cohort_retention(periods: DataFrame, as_of: dt.date = DEFAULT_AS_OF, weeks: int = 26) -> DataFrame:
@@ -292,3 +293,26 @@ def weekly_cohort_retention(periods: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         "eligible_customers",
         percent(F.col("active_customers"), F.col("eligible_customers")).alias("retention_pct"),
     )
+
+
+def overlap_share_by_month(
+    periods: DataFrame, lo: dt.date = CALENDAR_START, hi: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per month: active customers, those holding two or more subscriptions on one same day, and the share.
+
+    Same reduction as :func:`overlap_profile`, kept per customer-month: the
+    per-day subscription counts come from summing mask bits over the
+    customer's subscriptions.
+    """
+    usable = periods.where(F.col("customer_id").isNotNull())
+    masks = month_day_masks(usable, ["customer_id", "subscription_id"], lo, hi)
+    counted = F.when(F.col("subscription_id").isNotNull(), F.col("day_mask")).otherwise(F.lit(0).cast("long"))
+    per_month = masks.groupBy("customer_id", "month_start_date").agg(
+        *[F.sum(mask_has_day(counted, i)).alias(f"d{i}") for i in range(31)]
+    )
+    most = F.greatest(*[F.col(f"d{i}") for i in range(31)])
+    counts = per_month.groupBy("month_start_date").agg(
+        F.count(F.lit(1)).cast("long").alias("active_customers"),
+        F.count_if(most >= 2).cast("long").alias("overlapping_customers"),
+    )
+    return counts.withColumn("share", ratio(F.col("overlapping_customers"), F.col("active_customers")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import CALENDAR_START, DEFAULT_AS_OF
-from retentionkit.functions.coverage import mask_days, mask_has_day, run_starts
+from retentionkit.functions.coverage import mask_days, mask_has_day, run_starts, span_mask
 from retentionkit.functions.rates import ratio
 from retentionkit.operators.coverage import END, START, month_day_masks
 from retentionkit.operators.days import daily_active_counts
@@ -27,7 +27,8 @@ def period_length_profile(fact: DataFrame) -> DataFrame:
     """Number and share of valid periods by length in days (a one-day period has 1)."""
     valid = _valid(fact)
     counts = valid.groupBy(_length_days().alias("length_days")).agg(F.count(F.lit(1)).cast("long").alias("periods"))
-    total = valid.select(F.count(F.lit(1))).scalar()
+    # one row per distinct length, so the unpartitioned total is small
+    total = F.sum("periods").over(Window.partitionBy())
     return counts.select("length_days", "periods", ratio(F.col("periods"), total).alias("share"))
 
 
@@ -48,56 +49,76 @@ def renewal_survival(fact: DataFrame) -> DataFrame:
     ).withColumn("renewal_rate", ratio(F.col("renewed"), F.col("subscriptions")))
 
 
+def period_gap_profile(fact: DataFrame) -> DataFrame:
+    """Days between consecutive renewal periods of a subscription, by gap length.
+
+    ``gap_days`` is the next period's start minus the day after the previous
+    period's end: 0 when renewals follow each other without a gap, negative
+    when they overlap.  Only pairs of valid periods count; the window holds
+    one subscription's periods, at most one per distinct start day.
+    """
+    keys = ["customer_id", "subscription_id"]
+    valid = _valid(fact)
+    by_sub = Window.partitionBy(*keys).orderBy(START)
+    prev_end = F.lag(END).over(by_sub)
+    gaps = valid.select((F.datediff(F.col(START), prev_end) - 1).cast("long").alias("gap_days")).where(
+        F.col("gap_days").isNotNull()
+    )
+    counts = gaps.groupBy("gap_days").agg(F.count(F.lit(1)).cast("long").alias("renewals"))
+    total = F.sum("renewals").over(Window.partitionBy())
+    return counts.select("gap_days", "renewals", ratio(F.col("renewals"), total).alias("share"))
+
+
 def subscription_lifetimes(fact: DataFrame) -> DataFrame:
     """Per subscription: periods, first start, last end, covered days and breaks in coverage.
 
-    Covered days come from per-(customer, subscription, month) day masks.  A
-    break is a gap between two runs of covered days; runs are counted inside
-    each month and a run that continues across a month boundary is counted
-    once (a lag over the subscription's months, at most one row per month).
+    Two aggregations and no window or join.  Every period is cut into the
+    months it covers (one row with no month when it covers nothing), giving
+    per (customer, subscription, month) a day mask, the earliest start, the
+    latest end and the number of periods starting there.  Per subscription the
+    month masks form a map bounded by the months of its span; covered days
+    and runs of covered days are read off that map with higher-order
+    functions, a run that continues across a month boundary counting once.
     """
     keys = ["customer_id", "subscription_id"]
-    summary = fact.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("long").alias("periods"),
-        F.min(START).alias("subscription_start_date"),
-        F.max(END).alias("last_end_date"),
-    )
-    masks = month_day_masks(fact, keys)
-    by_sub = Window.partitionBy(*keys).orderBy("month_start_date")
-    m = F.col("day_mask")
-    prev_mask = F.lag("day_mask").over(by_sub)
-    prev_month = F.lag("month_start_date").over(by_sub)
-    last_bit_prev = mask_has_day(prev_mask, F.dayofmonth(F.last_day(prev_month)) - 1) == 1
-    continues = (
-        prev_month.isNotNull()
-        & (F.add_months(prev_month, 1) == F.col("month_start_date"))
-        & (mask_has_day(m, 0) == 1)
-        & last_bit_prev
-    )
-    per_month = masks.select(
-        *keys,
-        mask_days(m).alias("_days"),
-        mask_days(run_starts(m)).alias("_runs"),
-        F.coalesce(continues, F.lit(False)).cast("long").alias("_joins"),
+    s, e = F.col(START), F.col(END)
+    covers = s.isNotNull() & e.isNotNull() & (e >= s)
+    months = F.when(covers, F.sequence(F.trunc(s, "month"), F.trunc(e, "month"), F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array(F.lit(None).cast("date"))
     )
-    coverage = per_month.groupBy(*keys).agg(
-        F.sum("_days").cast("long").alias("covered_days"),
-        (F.sum("_runs") - F.sum("_joins")).cast("long").alias("_runs"),
+    exploded = fact.select(*keys, START, END, F.posexplode(months).alias("_i", "month_start_date"))
+    m = F.col("month_start_date")
+    mask = F.when(m.isNotNull(), span_mask(F.greatest(s, m), F.least(e, F.last_day(m))))
+    per_month = exploded.groupBy(*keys, "month_start_date").agg(
+        F.bit_or(mask).alias("day_mask"),
+        F.min(START).alias("_start"),
+        F.max(END).alias("_end"),
+        F.count_if(F.col("_i") == 0).alias("_periods"),
     )
-    joined = summary.join(
-        coverage,
-        summary["customer_id"].eqNullSafe(coverage["customer_id"])
-        & summary["subscription_id"].eqNullSafe(coverage["subscription_id"]),
-        "left",
+    entry = F.when(m.isNotNull(), F.struct(m.alias("k"), F.col("day_mask").alias("v")))
+    per_sub = per_month.groupBy(*keys).agg(
+        F.sum("_periods").cast("long").alias("periods"),
+        F.min("_start").alias("subscription_start_date"),
+        F.max("_end").alias("last_end_date"),
+        F.map_from_entries(F.collect_list(entry)).alias("_masks"),
     )
-    return joined.select(
-        summary["customer_id"],
-        summary["subscription_id"],
+    entries = F.map_entries(F.col("_masks"))
+    covered = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, x: acc + mask_days(x["value"]))
+    run_count = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, x: acc + mask_days(run_starts(x["value"])))
+
+    def continues(x):
+        prev = F.try_element_at(F.col("_masks"), F.add_months(x["key"], -1))
+        last_bit = mask_has_day(F.coalesce(prev, F.lit(0).cast("long")), F.dayofmonth(F.last_day(F.add_months(x["key"], -1))) - 1)
+        return F.when((mask_has_day(x["value"], 0) == 1) & (last_bit == 1), F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))
+
+    joins = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, x: acc + continues(x))
+    return per_sub.select(
+        *keys,
         "periods",
         "subscription_start_date",
         "last_end_date",
-        F.coalesce(F.col("covered_days"), F.lit(0).cast("long")).alias("covered_days"),
-        F.greatest(F.coalesce(F.col("_runs"), F.lit(0).cast("long")) - 1, F.lit(0).cast("long")).alias("breaks"),
+        covered.alias("covered_days"),
+        F.greatest(run_count - joins - 1, F.lit(0).cast("long")).alias("breaks"),
     )
 
 

@@ -356,6 +356,12 @@ def overlap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.overlap_profile(Models.from_dir(spark, tables_dir).activity_periods)
 
 
+def overlap_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of active customers holding two or more subscriptions on one day, per month."""
+    m = Models.from_dir(spark, tables_dir)
+    return days.overlap_share_by_month(m.activity_periods, m.window.calendar_start, m.window.as_of)
+
+
 def weekly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly cohort curves over the first 26 weeks."""
     m = Models.from_dir(spark, tables_dir)
@@ -370,6 +376,11 @@ def period_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.period_length_profile(Models.from_dir(spark, tables_dir).subscription_periods)
 
 
+def period_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of days between consecutive renewal periods of a subscription."""
+    return profiles.period_gap_profile(Models.from_dir(spark, tables_dir).subscription_periods)
+
+
 def renewal_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriptions reaching each renewal number and their renewal rate."""
     return profiles.renewal_survival(Models.from_dir(spark, tables_dir).subscription_periods)
