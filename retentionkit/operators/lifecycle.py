@@ -86,7 +86,8 @@ def customer_lifetime_summary(core: DataFrame) -> DataFrame:
     return core.groupBy("customer_id").agg(
         F.min("first_active_date").alias("first_active_date"),
         F.min("cohort_month").alias("cohort_month"),
-        F.count_distinct("month_start_date").cast("long").alias("months_tracked"),
+        # the core holds one row per customer and month
+        F.count(F.lit(1)).cast("long").alias("months_tracked"),
         F.count_if(F.col("is_active")).cast("long").alias("active_months"),
         F.sum("active_days").cast("long").alias("total_active_days"),
         F.count_if(F.col("is_churn")).cast("long").alias("churns"),

@@ -191,6 +191,21 @@ def monthly_detail(metrics: DataFrame) -> DataFrame:
 # --- filter options ------------------------------------------------------------
 
 
+def dimension_pairs(mart: DataFrame) -> DataFrame:
+    """Distinct (country, category) pairs of the mart, NULLs included."""
+    return mart.select("customer_country", "taxonomy_business_category_group").distinct()
+
+
+def dimension_values(pairs: DataFrame, column: str) -> DataFrame:
+    """One row holding the sorted distinct non-NULL values of ``column``."""
+    return pairs.agg(F.array_sort(F.collect_set(column)).alias("values"))
+
+
+def month_bounds(mart: DataFrame) -> DataFrame:
+    """One row: the first and the last month of the mart."""
+    return mart.agg(F.min("month_start_date").alias("min_month"), F.max("month_start_date").alias("max_month"))
+
+
 def filter_options(mart: DataFrame) -> DataFrame:
     """One row: sorted distinct countries and categories, first and last month.
 
