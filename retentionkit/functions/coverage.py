@@ -44,16 +44,6 @@ def mask_has_day(mask: Column, day_index: int | Column) -> Column:
     return _shr(mask, day_index).bitwiseAND(_one())
 
 
-def run_starts(mask: Column) -> Column:
-    """Mask of the days that start a run of covered days within the month."""
-    return mask.bitwiseAND(F.bitwise_not(_shl(mask, 1)))
-
-
-def run_ends(mask: Column) -> Column:
-    """Mask of the days that end a run of covered days within the month."""
-    return mask.bitwiseAND(F.bitwise_not(_shr(mask, 1)))
-
-
 def set_bit_positions(mask: Column) -> Column:
     """Ascending array of the 0-based positions of the set bits (0 .. 30)."""
     return F.filter(

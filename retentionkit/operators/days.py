@@ -20,15 +20,12 @@ from retentionkit.functions.coverage import (
     lowest_day,
     mask_days,
     mask_has_day,
-    run_ends,
-    run_starts,
-    set_bit_positions,
     window_mask,
 )
 from retentionkit.functions.dates import month_start, week_start
+from retentionkit.functions.rates import percent, ratio
 from retentionkit.operators.calendar import date_spine
 from retentionkit.operators.coverage import END, START, customer_month_masks, month_day_masks
-from retentionkit.functions.rates import percent, ratio
 
 
 def _valid(periods: DataFrame) -> DataFrame:
@@ -75,24 +72,43 @@ def boundary_events(periods: DataFrame, keys: list[str], lo: dt.date | None, hi:
     return events.groupBy(*keys, "day").agg(F.sum("delta").cast("long").alias("delta"))
 
 
+def coverage_levels(
+    periods: DataFrame, keys: list[str], lo: dt.date | None = None, hi: dt.date | None = None
+) -> DataFrame:
+    """Coverage level at every boundary day of each key.
+
+    Columns ``*keys, day, level, prev_level, next_day``: from ``day`` up to
+    the day before ``next_day`` exactly ``level`` periods of the key cover
+    each day; ``prev_level`` is the level on the day before.  Works for any
+    period length and any dates: each period contributes two events.  The
+    window partitions by key and holds one row per distinct boundary day.
+    """
+    events = boundary_events(periods, keys, lo, hi)
+    by_key = Window.partitionBy(*keys).orderBy("day")
+    level = F.sum("delta").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    return events.select(
+        *keys,
+        "day",
+        level.alias("level"),
+        (level - F.col("delta")).alias("prev_level"),
+        F.lead("day").over(by_key).alias("next_day"),
+    )
+
+
 def customer_day_segments(
     periods: DataFrame, lo: dt.date = CALENDAR_START, hi: dt.date = CALENDAR_END
 ) -> DataFrame:
     """Runs of days with constant coverage, cut at month ends.
 
     Columns ``customer_id, month_start_date, seg_start, seg_end,
-    covering_periods``; only runs with coverage are returned.  A running sum
-    over each customer's boundary events gives the coverage level; the
-    per-customer window holds at most one row per distinct boundary day.
+    covering_periods``; only runs with coverage are returned.
     """
-    events = boundary_events(periods, ["customer_id"], lo, hi)
-    by_customer = Window.partitionBy("customer_id").orderBy("day")
-    runs = events.select(
+    runs = coverage_levels(periods, ["customer_id"], lo, hi).where(F.col("level") > 0).select(
         "customer_id",
         F.col("day").alias("_from"),
-        F.sum("delta").over(by_customer.rowsBetween(Window.unboundedPreceding, 0)).alias("covering_periods"),
-        F.date_sub(F.lead("day").over(by_customer), 1).alias("_to"),
-    ).where(F.col("covering_periods") > 0)
+        F.date_sub("next_day", 1).alias("_to"),
+        F.col("level").alias("covering_periods"),
+    )
     months = runs.select(
         "*", F.explode(F.sequence(month_start("_from"), month_start("_to"), F.expr("INTERVAL 1 MONTH"))).alias("month_start_date")
     )
@@ -169,42 +185,27 @@ def daily_active_customers(
     return actives.join(covering, on="date_day", how="inner").select("date_day", "active_customers", "covering_periods")
 
 
-def mask_runs(masks: DataFrame, keys: list[str]) -> DataFrame:
-    """Maximal runs of covered days inside each month: ``*keys, run_start, run_end``."""
-    m = F.col("day_mask")
-    return masks.select(
-        *keys,
-        "month_start_date",
-        F.explode(F.arrays_zip(set_bit_positions(run_starts(m)).alias("s"), set_bit_positions(run_ends(m)).alias("e"))).alias("r"),
-    ).select(
-        *keys,
-        F.date_add("month_start_date", F.col("r.s")).alias("run_start"),
-        F.date_add("month_start_date", F.col("r.e")).alias("run_end"),
-    )
-
-
 def active_spells(periods: DataFrame) -> DataFrame:
     """Maximal runs of consecutive covered days per customer (touching periods join).
 
-    Runs are first found inside each customer-month mask; runs that end on a
-    month's last day and continue on the next month's first day are then
-    chained with a per-customer window, which holds at most a few rows per
-    month of the customer.
+    A spell starts where the coverage level rises from zero and ends the day
+    before it falls back to zero; both are read off the customer's boundary
+    events, whatever the length or dates of the periods.
     """
-    masks = month_day_masks(periods, ["customer_id"])
-    runs = mask_runs(masks, ["customer_id"])
-    by_customer = Window.partitionBy("customer_id").orderBy("run_start")
-    starts_spell = F.coalesce(F.lag("run_end").over(by_customer) != F.date_sub("run_start", 1), F.lit(True))
-    numbered = runs.select(
-        "*",
-        F.sum(starts_spell.cast("long")).over(by_customer.rowsBetween(Window.unboundedPreceding, 0)).alias("spell_number"),
-    )
-    return numbered.groupBy("customer_id", "spell_number").agg(
-        F.min("run_start").alias("spell_start"),
-        F.max("run_end").alias("spell_end"),
-    ).select(
+    levels = coverage_levels(periods, ["customer_id"])
+    rises = (F.col("prev_level") == 0) & (F.col("level") > 0)
+    falls = (F.col("prev_level") > 0) & (F.col("level") == 0)
+    marks = levels.where(rises | falls).select("customer_id", "day", rises.alias("_rise"))
+    by_customer = Window.partitionBy("customer_id").orderBy("day")
+    spells = marks.select(
         "customer_id",
-        F.col("spell_number").cast("long"),
+        "_rise",
+        F.col("day").alias("spell_start"),
+        F.date_sub(F.lead("day").over(by_customer), 1).alias("spell_end"),
+    ).where(F.col("_rise"))
+    return spells.select(
+        "customer_id",
+        F.row_number().over(by_customer.orderBy("spell_start")).cast("long").alias("spell_number"),
         "spell_start",
         "spell_end",
         (F.datediff("spell_end", "spell_start") + 1).cast("long").alias("spell_days"),
@@ -236,19 +237,25 @@ def customer_activity_between(periods: DataFrame, first_day: dt.date, last_day:
 def overlap_profile(periods: DataFrame) -> DataFrame:
     """Customers by their greatest number of concurrently held subscriptions on any day.
 
-    Per customer, subscription and month the covered days are one mask
-    (partial aggregation).  Summing bit ``i`` over the subscriptions of a
-    customer-month gives the number of distinct subscriptions covering that
-    day, so the maximum needs no day rows and no per-customer sort.
+    First the coverage of each subscription (its own periods may overlap)
+    is reduced to the days where it turns on (+1) or off (-1); summed per
+    customer and day and accumulated in day order, those give the number of
+    distinct subscriptions held on each day.  Both windows hold one row per
+    distinct boundary day of a subscription or customer, for any period
+    length.  Customers whose periods all lack a subscription id hold 0.
     """
     usable = periods.where(F.col("customer_id").isNotNull())
-    masks = month_day_masks(usable, ["customer_id", "subscription_id"])
-    counted = F.when(F.col("subscription_id").isNotNull(), F.col("day_mask")).otherwise(F.lit(0).cast("long"))
-    per_month = masks.groupBy("customer_id", "month_start_date").agg(
-        *[F.sum(mask_has_day(counted, i)).alias(f"d{i}") for i in range(31)]
+    per_sub = coverage_levels(usable.where(F.col("subscription_id").isNotNull()), ["customer_id", "subscription_id"])
+    held = F.when(F.col("level") > 0, 1).otherwise(0) - F.when(F.col("prev_level") > 0, 1).otherwise(0)
+    switches = per_sub.select("customer_id", "day", held.alias("delta")).where(F.col("delta") != 0)
+    per_day = switches.groupBy("customer_id", "day").agg(F.sum("delta").alias("delta"))
+    by_customer = Window.partitionBy("customer_id").orderBy("day")
+    held_subs = per_day.select(
+        "customer_id", F.sum("delta").over(by_customer.rowsBetween(Window.unboundedPreceding, 0)).alias("n")
     )
-    per_customer = per_month.groupBy("customer_id").agg(
-        F.max(F.greatest(*[F.col(f"d{i}") for i in range(31)])).cast("long").alias("max_concurrent")
+    with_valid = _valid(usable).select("customer_id", F.lit(0).cast("long").alias("n"))
+    per_customer = held_subs.unionByName(with_valid).groupBy("customer_id").agg(
+        F.max("n").cast("long").alias("max_concurrent")
     )
     profile = per_customer.groupBy("max_concurrent").agg(F.count(F.lit(1)).cast("long").alias("customers"))
     # one row per distinct maximum, so the unpartitioned total is tiny
@@ -260,11 +267,18 @@ def weekly_cohort_retention(periods: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     """Weekly cohort curves from each customer's first start: share active in weeks 0..``weeks``.
 
     The week of a customer is active when any of its days is covered.  Each
-    customer's month masks (bounded by the months of its span) are probed for
-    the one or two months a week touches, so no period is joined back to its
-    customer's cohort.
+    customer's month masks are probed for the one or two months a week
+    touches, so no period is joined back to its customer's cohort.
     """
-    per_customer = customer_month_masks(periods, lo=None, hi=as_of + dt.timedelta(days=6))
+    # A period starts on or after its customer's cohort week, so only its first
+    # (weeks + 1) * 7 days can fall into weeks 0..weeks; clipping there bounds
+    # every period's month pieces whatever its length.
+    horizon = (weeks + 1) * 7
+    # least() skips NULLs, so a NULL end must stay NULL explicitly
+    clipped = periods.withColumn(
+        END, F.when(F.col(END).isNotNull(), F.least(F.col(END), F.date_add(F.col(START), horizon)))
+    )
+    per_customer = customer_month_masks(clipped, lo=None, hi=as_of + dt.timedelta(days=6))
     cohort_week = week_start(F.col("first_active_date"))
     last_week = F.least(F.lit(weeks), F.floor(F.datediff(F.lit(as_of), cohort_week) / 7).cast("int"))
     eligible = per_customer.where(F.col("first_active_date").isNotNull() & (cohort_week <= F.lit(as_of))).select(

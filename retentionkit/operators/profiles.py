@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import CALENDAR_START, DEFAULT_AS_OF
-from retentionkit.functions.coverage import mask_days, mask_has_day, run_starts, span_mask
 from retentionkit.functions.rates import ratio
 from retentionkit.operators.coverage import END, START, month_day_masks
-from retentionkit.operators.days import daily_active_counts
+from retentionkit.operators.days import coverage_levels, daily_active_counts
 
 
 def _valid(periods: DataFrame) -> DataFrame:
@@ -72,53 +71,38 @@ def period_gap_profile(fact: DataFrame) -> DataFrame:
 def subscription_lifetimes(fact: DataFrame) -> DataFrame:
     """Per subscription: periods, first start, last end, covered days and breaks in coverage.
 
-    Two aggregations and no window or join.  Every period is cut into the
-    months it covers (one row with no month when it covers nothing), giving
-    per (customer, subscription, month) a day mask, the earliest start, the
-    latest end and the number of periods starting there.  Per subscription the
-    month masks form a map bounded by the months of its span; covered days
-    and runs of covered days are read off that map with higher-order
-    functions, a run that continues across a month boundary counting once.
+    Coverage comes from the subscription's boundary events (two per valid
+    period, any length): covered days are the lengths of the stretches with a
+    positive level, and each rise from level zero starts a run of covered
+    days; breaks are the runs after the first.  The summary columns come
+    from a plain aggregation of all periods; both are keyed by (customer,
+    subscription), a NULL equal to a NULL.
     """
     keys = ["customer_id", "subscription_id"]
-    s, e = F.col(START), F.col(END)
-    covers = s.isNotNull() & e.isNotNull() & (e >= s)
-    months = F.when(covers, F.sequence(F.trunc(s, "month"), F.trunc(e, "month"), F.expr("INTERVAL 1 MONTH"))).otherwise(
-        F.array(F.lit(None).cast("date"))
+    summary = fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("long").alias("periods"),
+        F.min(START).alias("subscription_start_date"),
+        F.max(END).alias("last_end_date"),
     )
-    exploded = fact.select(*keys, START, END, F.posexplode(months).alias("_i", "month_start_date"))
-    m = F.col("month_start_date")
-    mask = F.when(m.isNotNull(), span_mask(F.greatest(s, m), F.least(e, F.last_day(m))))
-    per_month = exploded.groupBy(*keys, "month_start_date").agg(
-        F.bit_or(mask).alias("day_mask"),
-        F.min(START).alias("_start"),
-        F.max(END).alias("_end"),
-        F.count_if(F.col("_i") == 0).alias("_periods"),
+    levels = coverage_levels(fact, keys)
+    coverage = levels.groupBy(*keys).agg(
+        F.sum(F.when(F.col("level") > 0, F.datediff("next_day", "day")).otherwise(0)).cast("long").alias("covered_days"),
+        F.count_if((F.col("prev_level") == 0) & (F.col("level") > 0)).cast("long").alias("_runs"),
     )
-    entry = F.when(m.isNotNull(), F.struct(m.alias("k"), F.col("day_mask").alias("v")))
-    per_sub = per_month.groupBy(*keys).agg(
-        F.sum("_periods").cast("long").alias("periods"),
-        F.min("_start").alias("subscription_start_date"),
-        F.max("_end").alias("last_end_date"),
-        F.map_from_entries(F.collect_list(entry)).alias("_masks"),
+    joined = summary.join(
+        coverage,
+        summary["customer_id"].eqNullSafe(coverage["customer_id"])
+        & summary["subscription_id"].eqNullSafe(coverage["subscription_id"]),
+        "left",
     )
-    entries = F.map_entries(F.col("_masks"))
-    covered = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, x: acc + mask_days(x["value"]))
-    run_count = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, x: acc + mask_days(run_starts(x["value"])))
-
-    def continues(x):
-        prev = F.try_element_at(F.col("_masks"), F.add_months(x["key"], -1))
-        last_bit = mask_has_day(F.coalesce(prev, F.lit(0).cast("long")), F.dayofmonth(F.last_day(F.add_months(x["key"], -1))) - 1)
-        return F.when((mask_has_day(x["value"], 0) == 1) & (last_bit == 1), F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))
-
-    joins = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, x: acc + continues(x))
-    return per_sub.select(
-        *keys,
+    return joined.select(
+        summary["customer_id"],
+        summary["subscription_id"],
         "periods",
         "subscription_start_date",
         "last_end_date",
-        covered.alias("covered_days"),
-        F.greatest(run_count - joins - 1, F.lit(0).cast("long")).alias("breaks"),
+        F.coalesce(F.col("covered_days"), F.lit(0).cast("long")).alias("covered_days"),
+        F.greatest(F.coalesce(F.col("_runs"), F.lit(0).cast("long")) - 1, F.lit(0).cast("long")).alias("breaks"),
     )
 
 

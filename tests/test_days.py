@@ -112,3 +112,17 @@ def test_dim_date(spark):
     assert (leap.month_end_date, leap.month_name, leap.quarter_start_date, leap.year_number) == (
         D(2024, 2, 29), "February", D(2024, 1, 1), 2024
     )
+
+
+def test_very_long_periods_stay_cheap_and_exact(spark):
+    # made-up periods spanning centuries: the boundary-event jobs handle them with two events each
+    rows = [(1, 1, D(1900, 1, 1), D(9999, 12, 31)), (1, 2, D(2024, 1, 1), D(2024, 1, 10)), (2, None, D(2024, 1, 1), D(2024, 1, 2))]
+    m = Models(fixtures.raw_tables(spark, rows, [(1, "DE"), (2, "DE")], []))
+    spells = days.active_spells(m.activity_periods).collect()
+    assert sorted((r.customer_id, r.spell_days) for r in spells) == [(1, (D(9999, 12, 31) - D(1900, 1, 1)).days + 1), (2, 2)]
+    assert {r.max_concurrent: r.customers for r in days.overlap_profile(m.activity_periods).collect()} == {2: 1, 0: 1}
+    life = {r.subscription_id: (r.covered_days, r.breaks) for r in profiles.subscription_lifetimes(m.subscription_periods).collect()}
+    assert life[1] == ((D(9999, 12, 31) - D(1900, 1, 1)).days + 1, 0)
+    monday = D(1900, 1, 1) - dt.timedelta(days=D(1900, 1, 1).weekday())
+    weekly = [r for r in days.weekly_cohort_retention(m.activity_periods, D(2024, 7, 24)).collect() if r.cohort_week == monday]
+    assert len(weekly) == 27 and all(r.active_customers == 1 for r in weekly)
