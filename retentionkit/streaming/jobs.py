@@ -187,7 +187,12 @@ def start_monthly_activity(
     stg_acq = staging.stg_acq_orders(acq_orders)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(spark, batch, stg_customers, stg_acq)
+        # the merge reads the micro-batch several times; keep it for the call only
+        batch.persist()
+        try:
+            store.merge(spark, batch, stg_customers, stg_acq)
+        finally:
+            batch.unpersist()
 
     return _start(rows, checkpoint, "monthly_activity", foreach_batch=merge, available_now=available_now)
 
