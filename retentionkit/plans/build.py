@@ -11,7 +11,7 @@ folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +52,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def publish_table(spark: SparkSession, df: DataFrame, name: str, location: str, **partition) -> DataFrame:
+def publish_table(
+    spark: SparkSession, df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace table ``name`` (Parquet at ``location``) with ``df`` and return the written table."""
     writer = df.write.mode("overwrite").format("parquet").option("path", location)
-    if partition.get("partition_by"):
-        writer = writer.partitionBy(*partition["partition_by"])
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return spark.table(name)
 
@@ -95,14 +97,6 @@ def load_raw_tables(spark: SparkSession, csv_paths: dict[str, str], warehouse: s
 # --- build ---------------------------------------------------------------------
 
 
-@dataclass(frozen=True)
-class PublishedModels:
-    """Names of everything a build publishes."""
-
-    views: tuple[str, ...] = STAGING_VIEWS
-    tables: tuple[str, ...] = MODEL_TABLES
-
-
 def build_models(
     spark: SparkSession, raw: RawTables, warehouse: str, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
