@@ -83,24 +83,21 @@ def active_days_by_month(
     return masks.select("customer_id", "month_start_date", mask_days(F.col("day_mask")).alias("active_days"))
 
 
-def customer_month_masks(
+def customer_month_summary(
     periods: DataFrame,
     lo: dt.date | None,
     hi: dt.date | None,
     start: str = START,
     end: str = END,
 ) -> DataFrame:
-    """Per customer: earliest period start and a ``month -> day mask`` map.
-
-    ``first_active_date`` is the earliest start over *all* periods, including
-    those that cover no day (NULL or inverted end) or lie outside the clip.
-    The map holds one entry per month with covered days inside [lo, hi]; its
-    size is bounded by the number of months in that range, not by how many
-    periods the customer holds.
-
-    Two aggregations: first per (customer, month) with partial aggregation,
-    which absorbs a hot customer map-side, then per customer over at most one
-    row per month.
+    """Per customer and month: ``customer_id, month_start_date, first_active_date, day_mask``.
+
+    Every period contributes its start; a period covering days inside
+    [lo, hi] contributes a mask to each month it touches, any other period a
+    row with a NULL month.  The aggregation is partial (map-side), so a
+    customer holding many periods is reduced before the shuffle.  Summaries
+    merge associatively (minimum of starts, OR of masks), which is what the
+    incremental store relies on.
     """
     s, e = _clip(F.col(start), F.col(end), lo, hi)
     covers = F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start)) & (s <= e)
@@ -118,11 +115,39 @@ def customer_month_masks(
     mask = F.when(
         m.isNotNull(), span_mask(F.greatest(F.col("_s"), m), F.least(F.col("_e"), F.last_day(m)))
     )
-    per_month = exploded.groupBy("customer_id", "month_start_date").agg(
+    return exploded.groupBy("customer_id", "month_start_date").agg(
         F.min("_start").alias("first_active_date"), F.bit_or(mask).alias("day_mask")
     )
-    entry = F.when(m.isNotNull(), F.struct(m.alias("month_start_date"), F.col("day_mask").alias("day_mask")))
-    return per_month.groupBy("customer_id").agg(
+
+
+def fold_customer_months(summary: DataFrame, last_month: dt.date | None = None) -> DataFrame:
+    """One row per customer: earliest start and a ``month -> day mask`` map (months up to ``last_month``).
+
+    The map is bounded by the number of months in the summarised range, not
+    by how many periods the customer holds.
+    """
+    m = F.col("month_start_date")
+    keep = m.isNotNull() if last_month is None else m.isNotNull() & (m <= F.lit(last_month))
+    entry = F.when(keep, F.struct(m.alias("month_start_date"), F.col("day_mask").alias("day_mask")))
+    return summary.groupBy("customer_id").agg(
         F.min("first_active_date").alias("first_active_date"),
         F.map_from_entries(F.collect_list(entry)).alias("day_masks"),
     )
+
+
+def customer_month_masks(
+    periods: DataFrame,
+    lo: dt.date | None,
+    hi: dt.date | None,
+    start: str = START,
+    end: str = END,
+) -> DataFrame:
+    """Per customer: earliest period start and a ``month -> day mask`` map.
+
+    ``first_active_date`` is the earliest start over *all* periods, including
+    those that cover no day (NULL or inverted end) or lie outside the clip.
+    Two aggregations: first per (customer, month) with partial aggregation,
+    which absorbs a hot customer map-side, then per customer over at most one
+    row per month.
+    """
+    return fold_customer_months(customer_month_summary(periods, lo, hi, start, end))

@@ -7,9 +7,10 @@ kept as one 31-bit day mask per customer and month.  ``MartStore`` keeps both
 summaries and the mart in hash buckets of ``customer_id``
 (``customer_bucket`` folders).  Merging a batch of activity
 
-1. reduces the batch to masks and earliest starts (partial aggregation),
-2. ORs them into the stored masks and takes the minimum of the starts, for
-   the affected buckets only,
+1. reduces the batch to per-customer-month summaries -- earliest start and
+   day mask -- with partial aggregation,
+2. merges them into the stored summaries (minimum of starts, OR of masks),
+   for the affected buckets only,
 3. rebuilds the mart rows of the touched customers from their merged
    summaries, keeps the other rows of the affected buckets, and
 4. replaces only those bucket folders with a dynamic partition overwrite.
@@ -30,25 +31,19 @@ from pyspark.sql import types as T
 
 from retentionkit.config import DEFAULT_WINDOW, ReportWindow
 from retentionkit.operators import customers, mart, periods, staging
-from retentionkit.operators.coverage import month_day_masks
+from retentionkit.operators.coverage import customer_month_summary, fold_customer_months
 from retentionkit.schemas import MART_COLUMNS, MART_SCHEMA
 from retentionkit.sources.tables import RawTables
 from retentionkit.sources.workspace import fresh_path, remove_own_folder
 
 BUCKET = "customer_bucket"
 
-_MASKS = T.StructType(
+_SUMMARY = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
         T.StructField("month_start_date", T.DateType()),
-        T.StructField("day_mask", T.LongType()),
-        T.StructField(BUCKET, T.IntegerType()),
-    ]
-)
-_STARTS = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
         T.StructField("first_active_date", T.DateType()),
+        T.StructField("day_mask", T.LongType()),
         T.StructField(BUCKET, T.IntegerType()),
     ]
 )
@@ -89,19 +84,15 @@ def _replace_buckets(spark: SparkSession, df: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class MartStore:
-    """A bucketed mart plus the per-customer summaries it is rebuilt from."""
+    """A bucketed mart plus the per-customer-month summaries it is rebuilt from."""
 
     root: str
     buckets: int = 64
     window: ReportWindow = DEFAULT_WINDOW
 
     @property
-    def masks_folder(self) -> str:
-        return f"{self.root}/masks"
-
-    @property
-    def starts_folder(self) -> str:
-        return f"{self.root}/starts"
+    def summary_folder(self) -> str:
+        return f"{self.root}/summary"
 
     @property
     def mart_folder(self) -> str:
@@ -109,7 +100,7 @@ class MartStore:
 
     def initialize(self, spark: SparkSession) -> None:
         """Create (or reset to) an empty store."""
-        for folder, schema in ((self.masks_folder, _MASKS), (self.starts_folder, _STARTS), (self.mart_folder, _MART)):
+        for folder, schema in ((self.summary_folder, _SUMMARY), (self.mart_folder, _MART)):
             spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
 
     def mart(self, spark: SparkSession) -> DataFrame:
@@ -128,67 +119,37 @@ class MartStore:
         w = self.window
         batch = periods.activity_as_periods(staging.stg_activity(new_activity))
         bucket = customer_bucket(F.col("customer_id"), self.buckets)
-        batch_masks = month_day_masks(batch, ["customer_id"], w.calendar_start, w.calendar_end).withColumn(
-            BUCKET, bucket
-        )
-        batch_starts = (
-            batch.groupBy("customer_id")
-            .agg(F.min("subscription_period_start_date").alias("first_active_date"))
-            .withColumn(BUCKET, bucket)
-        )
+        batch_summary = customer_month_summary(batch, w.calendar_start, w.calendar_end).withColumn(BUCKET, bucket)
+        touched = batch.select("customer_id").distinct().withColumn(BUCKET, bucket)
         # bounded by the number of buckets
-        affected = sorted({r[BUCKET] for r in batch_starts.select(BUCKET).distinct().collect()})
+        affected = sorted({r[BUCKET] for r in touched.select(BUCKET).distinct().collect()})
         if not affected:
             return
         in_affected = F.col(BUCKET).isin(affected)
 
-        masks = (
-            spark.read.schema(_MASKS)
-            .parquet(self.masks_folder)
+        merged = (
+            spark.read.schema(_SUMMARY)
+            .parquet(self.summary_folder)
             .where(in_affected)
-            .unionByName(batch_masks.select(*_MASKS.fieldNames()))
+            .unionByName(batch_summary.select(*_SUMMARY.fieldNames()))
             .groupBy("customer_id", "month_start_date", BUCKET)
-            .agg(F.bit_or("day_mask").alias("day_mask"))
-        )
-        _replace_buckets(spark, masks.select(*_MASKS.fieldNames()), self.masks_folder)
-        starts = (
-            spark.read.schema(_STARTS)
-            .parquet(self.starts_folder)
-            .where(in_affected)
-            .unionByName(batch_starts.select(*_STARTS.fieldNames()))
-            .groupBy("customer_id", BUCKET)
-            .agg(F.min("first_active_date").alias("first_active_date"))
+            .agg(F.min("first_active_date").alias("first_active_date"), F.bit_or("day_mask").alias("day_mask"))
         )
-        _replace_buckets(spark, starts.select(*_STARTS.fieldNames()), self.starts_folder)
+        _replace_buckets(spark, merged.select(*_SUMMARY.fieldNames()), self.summary_folder)
 
-        touched = batch_starts.select("customer_id")
+        keys = touched.select("customer_id")
 
         def only_touched(df: DataFrame) -> DataFrame:
-            return df.join(touched, df["customer_id"].eqNullSafe(touched["customer_id"]), "left_semi")
-
-        merged_masks = only_touched(spark.read.schema(_MASKS).parquet(self.masks_folder).where(in_affected))
-        merged_starts = only_touched(spark.read.schema(_STARTS).parquet(self.starts_folder).where(in_affected))
-        last_day = F.lit(w.last_reported_day)
-        mask_map = (
-            merged_masks.where(F.col("month_start_date") <= last_day)
-            .groupBy("customer_id")
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("month_start_date", "day_mask"))).alias("day_masks")
-            )
-        )
-        per_customer = merged_starts.join(
-            mask_map, merged_starts["customer_id"].eqNullSafe(mask_map["customer_id"]), "left"
-        ).select(
-            merged_starts["customer_id"],
-            "first_active_date",
-            F.coalesce(F.col("day_masks"), F.create_map().cast("map<date,bigint>")).alias("day_masks"),
-        )
-        dim = customers.customer_attributes(only_touched(stg_customers), only_touched(stg_acq_orders))
-        rebuilt = mart.attach_customer_attributes(mart.core_from_customer_masks(per_customer, w), dim).withColumn(
+            return df.join(keys, df["customer_id"].eqNullSafe(keys["customer_id"]), "left_semi")
+
+        summary = only_touched(spark.read.schema(_SUMMARY).parquet(self.summary_folder).where(in_affected))
+        per_customer = fold_customer_months(summary, w.last_reported_month)
+        attrs = customers.customer_attributes(only_touched(stg_customers), only_touched(stg_acq_orders))
+        rebuilt = mart.attach_customer_attributes(mart.core_from_customer_masks(per_customer, w), attrs).withColumn(
             BUCKET, bucket
         )
         current = spark.read.schema(_MART).parquet(self.mart_folder).where(in_affected)
-        kept = current.join(touched, current["customer_id"].eqNullSafe(touched["customer_id"]), "left_anti")
+        kept = current.join(keys, current["customer_id"].eqNullSafe(keys["customer_id"]), "left_anti")
         _replace_buckets(
             spark, kept.select(*_MART.fieldNames()).unionByName(rebuilt.select(*_MART.fieldNames())), self.mart_folder
         )
