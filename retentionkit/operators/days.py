@@ -55,7 +55,8 @@ def boundary_events(periods: DataFrame, keys: list[str], lo: dt.date | None, hi:
 
     Each valid period adds +1 on its (clipped) first day and -1 on the day
     after its (clipped) last day.  Aggregated per key and day with partial
-    aggregation; the result per key is bounded by the number of distinct days.
+    aggregation; days whose events cancel (back-to-back renewals) are
+    dropped, and the result per key is bounded by the number of distinct days.
     """
     s = F.greatest(F.col(START), F.lit(lo)) if lo is not None else F.col(START)
     e = F.least(F.col(END), F.lit(hi)) if hi is not None else F.col(END)
@@ -69,7 +70,9 @@ def boundary_events(periods: DataFrame, keys: list[str], lo: dt.date | None, hi:
             )
         ).alias("ev"),
     ).select(*keys, "ev.day", "ev.delta")
-    return events.groupBy(*keys, "day").agg(F.sum("delta").cast("long").alias("delta"))
+    net = events.groupBy(*keys, "day").agg(F.sum("delta").cast("long").alias("delta"))
+    # a renewal that starts the day after the previous period ends cancels out
+    return net.where(F.col("delta") != 0)
 
 
 def coverage_levels(
