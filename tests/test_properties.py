@@ -28,18 +28,42 @@ def periods(draw):
     return rows
 
 
+@st.composite
+def odd_periods(draw):
+    """Valid periods plus odd rows: NULL ends and starts, inverted periods, NULL customer ids."""
+    rows = draw(periods())
+    for _ in range(draw(st.integers(0, 4))):
+        cid = draw(st.sampled_from([None, 1, 2, 6]))
+        start = BASE + dt.timedelta(days=draw(st.integers(-400, 300)))
+        kind = draw(st.sampled_from(["null_end", "null_start", "inverted", "valid"]))
+        if kind == "null_end":
+            rows.append((cid, 9, start, None))
+        elif kind == "null_start":
+            rows.append((cid, 9, None, start))
+        elif kind == "inverted":
+            rows.append((cid, 9, start, start - dt.timedelta(days=draw(st.integers(1, 40)))))
+        else:
+            rows.append((cid, 9, start, start + dt.timedelta(days=draw(st.integers(0, 40)))))
+    return rows
+
+
 def brute_force(rows, window: ReportWindow):
-    days: dict[int, set] = {}
-    first: dict[int, dt.date] = {}
+    """Active days per (customer, month) by listing every covered day; NULL ids are one customer."""
+    days: dict = {}
+    first: dict = {}
     for cid, _sid, s, e in rows:
+        if s is None:
+            continue
         first[cid] = min(first.get(cid, s), s)
+        if e is None or e < s:
+            continue
         d = s
         while d <= e:
             days.setdefault(cid, set()).add(d)
             d += dt.timedelta(days=1)
     out = {}
     for cid, f in first.items():
-        m = f.replace(day=1)
+        m = max(f.replace(day=1), window.calendar_start)
         while m <= window.as_of_month:
             nxt = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
             out[(cid, m)] = sum(1 for d in days.get(cid, ()) if m <= d < nxt)
@@ -96,3 +120,14 @@ def test_duplicates_and_nested_periods_change_nothing(spark, rows, data):
     a = Models(fixtures.raw_tables(spark, rows, customers, []), WINDOW).monthly_activity
     b = Models(fixtures.raw_tables(spark, rows + extra, customers, []), WINDOW).monthly_activity
     assert_same_bag(rows_of(a), rows_of(b))
+
+
+@SETTINGS
+@given(odd_periods())
+def test_odd_rows_follow_the_day_set_model(spark, rows):
+    customers = [(c, "DE") for c in {r[0] for r in rows} if c is not None]
+    mart = Models(fixtures.raw_tables(spark, rows, customers, []), WINDOW).monthly_activity.collect()
+    assert {(r.customer_id, r.month_start_date): r.active_days for r in mart} == brute_force(rows, WINDOW)
+    for r in mart:
+        if r.is_acquisition:
+            assert r.months_since_acquisition == 0
