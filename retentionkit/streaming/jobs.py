@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retentionkit.config import DEFAULT_WINDOW
-from retentionkit.operators.coverage import month_pieces
 from retentionkit.operators import staging
+from retentionkit.operators.coverage import month_pieces
 from retentionkit.plans import incremental
 from retentionkit.schemas import ACTIVITY
 from retentionkit.sources.csv import CSV_OPTIONS
-from retentionkit.streaming.sinks import batch_log_writer, latest_per_key, read_log
+from retentionkit.streaming.sinks import replace_writer
 
 ACTIVITY_KEY = ["customer_id", "subscription_id", "from_date", "to_date"]
 
@@ -75,40 +75,72 @@ def ingested_activity(spark: SparkSession, table_folder: str) -> DataFrame:
 
 # --- quality counters ------------------------------------------------------------------
 
+QUALITY_CHECKS = ["null_subscription_id", "inverted_period", "repeated_rows", "rows"]
+
 
 def start_quality_counts(
-    spark: SparkSession, rows: DataFrame, log_folder: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, rows: DataFrame, result_folder: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Count every distinct activity row as it arrives (update mode, changelog sink).
-
-    The state holds one counter per distinct row; all four quality counters
-    are functions of those counters, so one stateful aggregation serves them.
+    """Running data-quality counters over the activity stream.
+
+    Two branches of the same stream are counted together: every row (with
+    its NULL-subscription and inverted-period marks) and the first
+    occurrence of every distinct row (streaming deduplication, whose state
+    holds the distinct rows seen so far).  The result is a handful of
+    counters, emitted in complete mode and replacing one small folder per
+    micro-batch.
     """
-    counts = rows.groupBy(*ACTIVITY_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    every = rows.select(
+        F.lit("all").alias("kind"),
+        F.col("subscription_id").isNull().cast("long").alias("null_sub"),
+        (F.col("to_date") < F.col("from_date")).cast("long").alias("inverted"),
+    )
+    first = rows.dropDuplicates(ACTIVITY_KEY).select(
+        F.lit("distinct").alias("kind"), F.lit(0).cast("long").alias("null_sub"), F.lit(0).cast("long").alias("inverted")
+    )
+    counters = every.unionByName(first).groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("null_sub").alias("null_sub"),
+        F.sum("inverted").alias("inverted"),
+    )
     return _start(
-        counts,
+        counters,
         checkpoint,
         "quality_counts",
-        output_mode="update",
-        foreach_batch=batch_log_writer(log_folder),
+        output_mode="complete",
+        foreach_batch=replace_writer(result_folder),
         available_now=available_now,
     )
 
 
-def quality_counts_result(spark: SparkSession, log_folder: str) -> DataFrame:
-    """``check, violations`` from the committed counters."""
-    schema = T.StructType([*ACTIVITY.fields, T.StructField("copies", T.LongType())])
-    counters = latest_per_key(read_log(spark, log_folder, schema), ACTIVITY_KEY)
-    totals = counters.agg(
-        F.sum(F.when(F.col("subscription_id").isNull(), F.col("copies")).otherwise(0)).alias("null_subscription_id"),
-        F.sum(F.when(F.col("to_date") < F.col("from_date"), F.col("copies")).otherwise(0)).alias("inverted_period"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.sum("copies").alias("rows"),
+def quality_counts_result(spark: SparkSession, result_folder: str) -> DataFrame:
+    """``check, violations`` from the latest committed counters."""
+    schema = T.StructType(
+        [
+            T.StructField("kind", T.StringType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("null_sub", T.LongType()),
+            T.StructField("inverted", T.LongType()),
+        ]
+    )
+    c = spark.read.schema(schema).parquet(result_folder)
+    totals = c.agg(
+        F.sum(F.when(F.col("kind") == "all", F.col("null_sub"))).alias("null_subscription_id"),
+        F.sum(F.when(F.col("kind") == "all", F.col("inverted"))).alias("inverted_period"),
+        (
+            F.sum(F.when(F.col("kind") == "all", F.col("n")))
+            - F.coalesce(F.sum(F.when(F.col("kind") == "distinct", F.col("n"))), F.lit(0))
+        ).alias("repeated_rows"),
+        F.sum(F.when(F.col("kind") == "all", F.col("n"))).alias("rows"),
     )
-    checks = ["null_subscription_id", "inverted_period", "repeated_rows", "rows"]
     return totals.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("violations")) for c in checks])
+            F.array(
+                *[
+                    F.struct(F.lit(k).alias("check"), F.coalesce(F.col(k), F.lit(0)).cast("long").alias("violations"))
+                    for k in QUALITY_CHECKS
+                ]
+            )
         ).alias("c")
     ).select("c.check", "c.violations")
 
@@ -119,7 +151,7 @@ def quality_counts_result(spark: SparkSession, log_folder: str) -> DataFrame:
 def start_active_customers_by_month(
     spark: SparkSession,
     rows: DataFrame,
-    log_folder: str,
+    result_folder: str,
     checkpoint: str,
     lo: dt.date = DEFAULT_WINDOW.calendar_start,
     hi: dt.date = DEFAULT_WINDOW.calendar_end,
@@ -129,8 +161,8 @@ def start_active_customers_by_month(
 
     Each valid row is cut into the months it touches; the state deduplicates
     (month, customer) pairs and counts them per month, so late rows simply
-    update old months.  The per-month counts are small and emitted in update
-    mode.
+    update old months.  The per-month counts (one row per calendar month)
+    are emitted in complete mode and replace one small folder per batch.
     """
     periods = rows.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
@@ -145,17 +177,17 @@ def start_active_customers_by_month(
         counts,
         checkpoint,
         "active_customers_by_month",
-        output_mode="update",
-        foreach_batch=batch_log_writer(log_folder),
+        output_mode="complete",
+        foreach_batch=replace_writer(result_folder),
         available_now=available_now,
     )
 
 
-def active_customers_by_month_result(spark: SparkSession, log_folder: str) -> DataFrame:
+def active_customers_by_month_result(spark: SparkSession, result_folder: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("month_start_date", T.DateType()), T.StructField("active_customers", T.LongType())]
     )
-    return latest_per_key(read_log(spark, log_folder, schema), ["month_start_date"])
+    return spark.read.schema(schema).parquet(result_folder)
 
 
 # --- the mart, kept current ----------------------------------------------------------------

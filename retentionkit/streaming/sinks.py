@@ -1,48 +1,21 @@
 """Idempotent micro-batch sinks.
 
-A micro-batch may be replayed after a failure.  Writing each batch to its own
-``batch_id=N`` folder with a dynamic partition overwrite makes the replay
-replace exactly what the first attempt wrote; readers then take, per key,
-the row of the latest batch.
+A micro-batch may be replayed after a failure, so every sink here writes in
+a way that a replay simply repeats: small complete results replace one
+folder, larger changelogs overwrite the folder of their own batch id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-BATCH = "batch_id"
 
-
-def batch_log_writer(folder: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending each batch under ``batch_id=N`` (replays overwrite it)."""
+def replace_writer(folder: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function replacing ``folder`` with the batch (complete-mode results)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH, *partition_by)
-            .parquet(folder)
-        )
+        batch.write.mode("overwrite").parquet(folder)
 
     return write
-
-
-def read_log(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All rows of a batch log (without the batch column); an empty log reads as no rows."""
-    full = StructType([*schema.fields, *StructType().add(BATCH, "long").fields])
-    return spark.read.schema(full).parquet(folder)
-
-
-def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, the row written by the latest batch (update-mode changelogs).
-
-    The window partitions by key; a key appears at most once per batch, so a
-    partition holds at most one row per batch that changed the key.
-    """
-    latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank", BATCH)
