@@ -247,9 +247,10 @@ def check_period_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failure counts of the eleven assertions over the built models."""
+    """Publish every model, then report the failure counts of the eleven assertions on them."""
     m = Models.from_dir(spark, tables_dir)
-    return quality.quality_report(m.as_dict(spark))
+    build.build_models(spark, m.raw, build.default_warehouse(spark, tables_dir), m.window)
+    return build.published_quality_report(spark)
 
 
 def orphan_activity_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
