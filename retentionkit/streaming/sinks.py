@@ -1,8 +1,8 @@
 """Idempotent micro-batch sinks.
 
 A micro-batch may be replayed after a failure, so every sink here writes in
-a way that a replay simply repeats: small complete results replace one
-folder, larger changelogs overwrite the folder of their own batch id.
+a way that a replay simply repeats: a small complete result replaces one
+folder.  (The mart job merges into its store, which is idempotent in itself.)
 """
 
 from __future__ import annotations
