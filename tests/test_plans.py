@@ -55,3 +55,56 @@ def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(from_date), GreaterThanOrEqual(from_date,2024-01-01)]" in text
     assert "ReadSchema: struct<customer_id:bigint,from_date:date>" in text
+
+
+def _ancestors(lines: list[str], index: int) -> list[str]:
+    """Lines of the plan nodes above ``index``, nearest first (by tree indentation)."""
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    out, d = [], depth(lines[index])
+    for line in reversed(lines[:index]):
+        if depth(line) < d:
+            out.append(line)
+            d = depth(line)
+    return out
+
+
+AGGREGATING_JOBS = [
+    "monthly_activity",
+    "active_days_by_month",
+    "daily_active_customers",
+    "active_spells",
+    "overlap_profile",
+    "customer_day_activity_segments",
+    "subscription_lifetimes",
+    "weekly_cohort_retention",
+    "same_start_repeats",
+    "subscription_periods",
+    "orphan_activity_customers",
+]
+
+
+@pytest.mark.parametrize("name", AGGREGATING_JOBS)
+def test_activity_is_pre_aggregated_before_its_first_shuffle(spark, sf001, name):
+    """A key holding a large share of the activity rows is reduced map-side before any shuffle."""
+    if name == "customer_day_activity_segments":
+        from retentionkit.operators import days
+        from retentionkit.plans.models import Models
+
+        m = Models.from_dir(spark, sf001)
+        df = days.customer_day_segments(m.subscription_periods)
+    else:
+        df = getattr(queries, name)(spark, sf001)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_text(df).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "activity.parquet" in line]
+    assert scans
+    for i in scans:
+        above = _ancestors(lines, i)
+        first_exchange = next(k for k, line in enumerate(above) if "Exchange" in line)
+        below_exchange = above[first_exchange - 1]
+        assert "Aggregate" in below_exchange and "partial_" in below_exchange, below_exchange
