@@ -4,6 +4,7 @@
     python -m retentionkit run monthly_metrics --tables /data/raw --out /data/reports/monthly_metrics
     python -m retentionkit build --tables /data/raw --warehouse /data/warehouse
     python -m retentionkit refresh --csv-dir /data/exports --warehouse /data/warehouse
+    python -m retentionkit report monthly_metrics --mart /data/warehouse/fct_customer_monthly_activity
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it), or
 prints the first rows when no output is given.  The Spark session comes from
@@ -18,7 +19,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from retentionkit.plans import build, queries
+from retentionkit.plans import build, published, queries
 from retentionkit.sources.tables import RawTables
 
 
@@ -41,6 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("build", help="publish every model from Parquet raw tables")
     b.add_argument("--tables", required=True)
     b.add_argument("--warehouse", required=True)
+    rep = sub.add_parser("report", help="run a report over the published mart")
+    rep.add_argument("report", help="one of: " + ", ".join(sorted(published.MART_REPORTS)))
+    rep.add_argument("--mart", help="Parquet folder of the published mart (default: the catalog table)")
+    rep.add_argument("--out", help="write the result here as Parquet")
     r = sub.add_parser("refresh", help="load CSV exports, rebuild, check")
     r.add_argument("--csv-dir", required=True, help="folder with customers.csv, activity.csv, acq_orders.csv")
     r.add_argument("--warehouse", required=True)
@@ -61,6 +66,12 @@ def main(argv: list[str] | None = None) -> int:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(50, truncate=False)
+    elif args.command == "report":
+        df = published.run_report(spark, args.report, args.mart)
+        if args.out:
+            df.write.mode("overwrite").parquet(args.out)
+        else:
+            df.show(50, truncate=False)
     elif args.command == "build":
         build.build_models(spark, RawTables.from_parquet(spark, args.tables), args.warehouse)
     else:
