@@ -43,6 +43,17 @@ class RawTables:
             acq_orders=read_raw(spark, base_dir, "acq_orders"),
         )
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, paths: dict[str, str]) -> "RawTables":
+        """The CSV exports read in place with their declared schemas (see :mod:`retentionkit.sources.csv`)."""
+        from retentionkit.sources.csv import load_csv
+
+        return cls(
+            customers=load_csv(spark, paths["customers"], RAW_SCHEMAS["customers"]),
+            activity=load_csv(spark, paths["activity"], RAW_SCHEMAS["activity"]),
+            acq_orders=load_csv(spark, paths["acq_orders"], RAW_SCHEMAS["acq_orders"]),
+        )
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str = "raw") -> "RawTables":
         return cls(

@@ -55,3 +55,18 @@ def test_bad_value_fails_and_leaves_raw_tables_unchanged(spark, scratch):
         build.load_raw_tables(spark, bad, wh)
     assert RawTables.from_catalog(spark).activity.count() == 3
     assert RawTables.from_catalog(spark).customers.count() == 6
+
+
+def test_models_read_csv_exports_in_place(spark, scratch):
+    from retentionkit.plans.models import Models
+
+    paths = {
+        "customers": write(scratch, "customers", CUSTOMERS),
+        "activity": write(scratch, "activity", ACTIVITY),
+        "acq_orders": write(scratch, "acq_orders", ACQ),
+    }
+    mart = Models(RawTables.from_csv(spark, paths)).monthly_activity.collect()
+    # customer 1 holds one January period (its repeat collapses), customer 2 only a NULL end
+    jan = {(r.customer_id, r.month_start_date.isoformat()[:7]): r.active_days for r in mart if r.month_start_date.month == 1}
+    assert jan[(1, "2024-01")] == 31
+    assert {r.customer_id for r in mart} == {1, 2}
