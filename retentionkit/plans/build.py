@@ -74,7 +74,8 @@ def load_raw_tables(spark: SparkSession, csv_paths: dict[str, str], warehouse: s
     fails the load and leaves every raw table as it was.  Returns the row
     count of each written table.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_DATABASE} LOCATION '{warehouse}/{RAW_DATABASE}.db'")
+    location = f"{warehouse}/{RAW_DATABASE}.db".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_DATABASE} LOCATION '{location}'")
     staging_root = fresh_path(spark, "staging")
     try:
         staged = {}
