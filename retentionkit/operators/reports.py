@@ -169,23 +169,32 @@ def active_base_bridge(metrics: DataFrame) -> DataFrame:
     return df.withColumn("residual", (F.col("closing_active") - expected).cast("long"))
 
 
+# Headings of the monthly detail table, in column order.
+DETAIL_HEADINGS = [
+    "Month",
+    "Active customers",
+    "New customers",
+    "Reactivated customers",
+    "Churned customers",
+    "Retention rate (%)",
+    "Churn rate (%)",
+    "Acquisition rate (%)",
+    "Reactivation rate (%)",
+]
+
+
 def monthly_detail(metrics: DataFrame) -> DataFrame:
-    """Display table: ``yyyy-MM`` month, counts and rates in percent to one decimal."""
+    """Display table: ``yyyy-MM`` month, counts, rates in percent to one decimal."""
 
     def pct(col: str) -> Column:
         return round_half_even_1(F.col(col) * 100.0)
 
-    return metrics.orderBy("month_start_date").select(
-        F.date_format("month_start_date", "yyyy-MM").alias("Month"),
-        F.col("active_customers").alias("Active"),
-        F.col("new_customers").alias("New"),
-        F.col("reactivated_customers").alias("Reactivated"),
-        F.col("churned_customers").alias("Churned"),
-        pct("retention_rate").alias("Retention %"),
-        pct("churn_rate").alias("Churn %"),
-        pct("acquisition_rate").alias("Acquisition %"),
-        pct("reactivation_rate").alias("Reactivation %"),
-    )
+    values = [
+        F.date_format("month_start_date", "yyyy-MM"),
+        *[F.col(c) for c in COUNT_COLUMNS],
+        *[pct(c) for c in RATE_COLUMNS],
+    ]
+    return metrics.orderBy("month_start_date").select(*[v.alias(h) for v, h in zip(values, DETAIL_HEADINGS)])
 
 
 # --- filter options ------------------------------------------------------------

@@ -17,8 +17,10 @@ def test_monthly_detail_and_kpi_cards(spark):
     detail = reports.monthly_detail(metrics).collect()
     assert [r["Month"] for r in detail] == [f"2024-0{m}" for m in range(1, 8)]
     july = detail[-1]
-    assert (july["Active"], july["Retention %"], july["Churn %"], july["Acquisition %"]) == (3, 66.7, 33.3, 33.3)
-    assert detail[0]["Retention %"] is None
+    assert (july["Active customers"], july["Retention rate (%)"], july["Churn rate (%)"], july["Acquisition rate (%)"]) == (
+        3, 66.7, 33.3, 33.3
+    )
+    assert detail[0]["Retention rate (%)"] is None
     card = reports.kpi_cards(reports.latest_kpis(metrics)).collect()[0]
     assert (card.active_customers, card.retention, card.churn, card.acquisition) == ("3", "66.7%", "33.3%", "33.3%")
     empty = reports.kpi_cards(reports.latest_kpis(reports.monthly_metrics(mart, month_start=D(2024, 7, 1))))
