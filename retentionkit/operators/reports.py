@@ -169,6 +169,31 @@ def active_base_bridge(metrics: DataFrame) -> DataFrame:
     return df.withColumn("residual", (F.col("closing_active") - expected).cast("long"))
 
 
+# Display names of the four rates, in the order the trend chart draws them.
+RATE_LABELS = {
+    "retention_rate": "Retention rate",
+    "churn_rate": "Churn rate",
+    "acquisition_rate": "Acquisition rate",
+    "reactivation_rate": "Reactivation rate",
+}
+
+
+def rate_trend_series(metrics: DataFrame) -> DataFrame:
+    """The trend chart's data: one row per month and rate, the rate in percent (unrounded).
+
+    ``metric`` is the rate's display name; a missing rate stays NULL.
+    """
+    long = metrics.unpivot(["month_start_date"], RATE_COLUMNS, "rate", "value")
+    label = F.create_map(*[F.lit(x) for kv in RATE_LABELS.items() for x in kv])[F.col("rate")]
+    order = F.array_position(F.array(*[F.lit(c) for c in RATE_COLUMNS]), F.col("rate"))
+    return long.select(
+        "month_start_date",
+        label.alias("metric"),
+        order.cast("long").alias("metric_order"),
+        (F.col("value") * 100.0).alias("pct"),
+    ).orderBy("month_start_date", "metric_order")
+
+
 # Headings of the monthly detail table, in column order.
 DETAIL_HEADINGS = [
     "Month",

@@ -32,6 +32,7 @@ MART_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "kpi_cards": lambda mart: reports.kpi_cards(reports.latest_kpis(reports.monthly_metrics(mart))),
     "monthly_detail": lambda mart: reports.monthly_detail(reports.monthly_metrics(mart)),
     "active_base_bridge": lambda mart: reports.active_base_bridge(reports.monthly_metrics(mart)),
+    "rate_trend_series": lambda mart: reports.rate_trend_series(reports.monthly_metrics(mart)),
     "monthly_metrics_by_country": lambda mart: reports.monthly_metrics_by(mart, "customer_country"),
     "monthly_metrics_by_category": lambda mart: reports.monthly_metrics_by(mart, "taxonomy_business_category_group"),
     "cohort_retention": reports.cohort_retention,

@@ -85,6 +85,11 @@ def monthly_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_detail(monthly_metrics(spark, tables_dir))
 
 
+def rate_trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four monthly rates in long form, in percent, as the trend chart draws them."""
+    return reports.rate_trend_series(monthly_metrics(spark, tables_dir))
+
+
 def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures of the latest month, formatted for display."""
     return reports.kpi_cards(latest_kpis(spark, tables_dir))

@@ -46,3 +46,13 @@ def test_cohort_selection(spark):
     assert reports.select_cohorts(labeled, []).count() == 0
     years = reports.cohort_labels(reports.cohort_retention(mart), "year").collect()
     assert {r.cohort_label for r in years} == {"2024 (n=7)"}
+
+
+def test_rate_trend_series(spark):
+    mart = Models(fixtures.clean(spark)).monthly_activity
+    rows = reports.rate_trend_series(reports.monthly_metrics(mart)).collect()
+    assert len(rows) == 7 * 4
+    july = [r for r in rows if r.month_start_date == D(2024, 7, 1)]
+    assert [r.metric for r in july] == ["Retention rate", "Churn rate", "Acquisition rate", "Reactivation rate"]
+    assert abs(july[0].pct - 200 / 3) < 1e-9 and july[3].pct == 0.0
+    assert [r.pct for r in rows if r.month_start_date == D(2024, 1, 1)][:2] == [None, None]
