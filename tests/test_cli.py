@@ -30,3 +30,12 @@ def test_reports_over_a_published_mart(spark, sf001, scratch):
     out = os.path.join(scratch, "kpis")
     assert main(["report", "latest_kpis", "--mart", os.path.join(wh, "fct_customer_monthly_activity"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_unknown_report_is_refused(spark):
+    import pytest
+
+    from retentionkit.plans import published
+
+    with pytest.raises(ValueError):
+        published.run_report(spark, "no_such_report")
