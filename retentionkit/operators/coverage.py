@@ -43,6 +43,10 @@ def month_pieces(
 
     Periods with a NULL end, a NULL start or an end before the start cover no
     day and give no rows.  ``lo``/``hi`` clip the covered days (inclusive).
+    A period yields one row per month it spans, so the jobs clip to a bounded
+    range (the calendar, a report window, the as-of date or a fixed horizon);
+    questions about unbounded ranges use boundary events instead
+    (:mod:`retentionkit.operators.days`).
     """
     s, e = _clip(F.col(start), F.col(end), lo, hi)
     valid = F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start))
