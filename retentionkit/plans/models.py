@@ -28,6 +28,13 @@ class Models:
     def from_dir(cls, spark: SparkSession, tables_dir: str, window: ReportWindow = DEFAULT_WINDOW) -> "Models":
         return cls(RawTables.from_parquet(spark, tables_dir), window)
 
+    @classmethod
+    def from_csv(
+        cls, spark: SparkSession, paths: dict[str, str], window: ReportWindow = DEFAULT_WINDOW
+    ) -> "Models":
+        """Models over the CSV exports read in place (``customers``, ``activity``, ``acq_orders``)."""
+        return cls(RawTables.from_csv(spark, paths), window)
+
     @cached_property
     def stg_customers(self) -> DataFrame:
         return staging.stg_customers(self.raw.customers)

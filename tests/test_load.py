@@ -65,7 +65,7 @@ def test_models_read_csv_exports_in_place(spark, scratch):
         "activity": write(scratch, "activity", ACTIVITY),
         "acq_orders": write(scratch, "acq_orders", ACQ),
     }
-    mart = Models(RawTables.from_csv(spark, paths)).monthly_activity.collect()
+    mart = Models.from_csv(spark, paths).monthly_activity.collect()
     # customer 1 holds one January period (its repeat collapses), customer 2 only a NULL end
     jan = {(r.customer_id, r.month_start_date.isoformat()[:7]): r.active_days for r in mart if r.month_start_date.month == 1}
     assert jan[(1, "2024-01")] == 31
