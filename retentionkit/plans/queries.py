@@ -2,9 +2,12 @@
 
 Each function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``customers.parquet``, ``activity.parquet`` and ``acq_orders.parquet``, and
-returns a lazy DataFrame.  Parameters are the frozen build's defaults (as-of
+returns a DataFrame.  Parameters are the frozen build's defaults (as-of
 2024-07-24, calendar 2015-01-01 to 2029-12-31); the operators they call take
-every parameter explicitly.
+every parameter explicitly.  Most jobs are lazy; ``build_models``,
+``quality_report``, ``mart_month_partitions`` and ``customer_day_activity``
+publish their outputs first (below the shared folder named by
+``spark.checkpoint.dir``) and return what they wrote.
 """
 
 from __future__ import annotations
