@@ -30,12 +30,33 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._keeps_space = keeps_space
+        # tokens that begin a word after a space, or end a word
+        mark = (lambda t: t.startswith("Ġ")) if keeps_space else (lambda t: t.endswith("</w>"))
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._marks = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._marks[[i for token, i in vocabulary.items() if mark(token)]] = True
         self._remembered, self._ids = remembered, {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=_ID).tobytes() for e in encoded]
 
+    def _encode_letters(self, words: list[str], together: int = 256) -> list[bytes]:
+        """Ids of words of letters only, many to a text and parted at the marked tokens."""
+        groups = [words[at : at + together] for at in range(0, len(words), together)]
+        out = []
+        texts = [("" if self._keeps_space else " ").join(group) for group in groups]
+        for group, e in zip(groups, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(e.ids, dtype=_ID)
+            cuts = 4 * (np.flatnonzero(self._marks[ids]) + (not self._keeps_space))
+            edges = [*cuts.tolist(), len(e.ids) * 4] if self._keeps_space else [0, *cuts.tolist()]
+            if len(edges) != len(group) + 1:
+                out += self._encode(group)
+                continue
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        return out
+
     def _words(self, text: str) -> list[str]:
         if not self._keeps_space:
             return text.replace("\n", " ").split(" ")
@@ -46,17 +67,22 @@ class WordEncoder:
 
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of `new` words; letters and closing punctuation are encoded apart."""
-        ids, whole, joined = self._ids, set(), []
+        ids, letters, others, joined = self._ids, set(), set(), []
+        lead = " " if self._keeps_space else ""
         for word in new:
             core = word.rstrip(_TAIL)
-            if core != word and core.removeprefix(" ").lower().isalpha():
+            if not (word.startswith(lead) and core[len(lead) :].lower().isalpha()):
+                others.add(word)
+                continue
+            if core not in ids:
+                letters.add(core)
+            if core != word:
                 tail = word[len(core) :]
                 joined.append((word, core, tail))
-                whole.update(part for part in (core, tail) if part not in ids)
-            else:
-                whole.add(word)
-        texts = list(whole)
-        ids.update(zip(texts, self._encode(texts), strict=True))
+                if tail not in ids:
+                    others.add(tail)
+        for texts, encode in ((list(letters), self._encode_letters), (list(others), self._encode)):
+            ids.update(zip(texts, encode(texts), strict=True))
         ids.update({word: ids[core] + ids[tail] for word, core, tail in joined})
 
     def encode(self, texts: list[str]) -> list[bytes]:
