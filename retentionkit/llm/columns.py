@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,12 @@ def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int =
                 start, held = row, 0
             held += size
         yield batch.slice(start)
+
+
+def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Texts without NULLs cut at every space: the distinct words, the number of each word in
+    order, and where each text's words begin (and the last's end)."""
+    cut = pc.split_pattern(texts, " ")
+    words = cut.flatten().dictionary_encode()
+    ends = np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy(zero_copy_only=False))).astype(np.int64)
+    return words.dictionary.to_pylist(), words.indices.to_numpy(zero_copy_only=False), ends

@@ -6,6 +6,10 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from retentionkit.llm.columns import distinct_words
 
 # one thread per task: Spark already keeps every core busy
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -57,14 +61,6 @@ class WordEncoder:
             out += [data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
         return out
 
-    def _words(self, text: str) -> list[str]:
-        if not self._keeps_space:
-            return text.replace("\n", " ").split(" ")
-        if _LOOSE_SPACE.search(text):
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
-
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of `new` words; letters and closing punctuation are encoded apart."""
         ids, letters, others, joined = self._ids, set(), set(), []
@@ -85,14 +81,38 @@ class WordEncoder:
             ids.update(zip(texts, encode(texts), strict=True))
         ids.update({word: ids[core] + ids[tail] for word, core, tail in joined})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, four bytes an id."""
-        cut = [self._words(t) for t in texts]
+    def _known(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, encoding those that are new."""
         ids = self._ids
-        new = {word for words in cut for word in words if word not in ids}
+        new = {word for word in words if word not in ids}
+        if len(ids) + len(new) > self._remembered:
+            ids.clear()
+            new = set(words)
         if new:
-            if len(ids) + len(new) > self._remembered:
-                ids.clear()
-                new = {word for words in cut for word in words}
             self._learn(new)
-        return [b"".join(map(ids.__getitem__, words)) for words in cut]
+        return list(map(ids.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, four bytes an id; a NULL text has none."""
+        texts, whole = pc.fill_null(texts, ""), {}
+        if self._keeps_space:
+            whole = {i: t for i, t in enumerate(texts.to_pylist()) if _LOOSE_SPACE.search(t)}
+            words, at, ends = distinct_words(texts)
+            firsts = ends[:-1]
+            first_words = [words[i] for i in at[firsts].tolist()]
+            at = at.copy()
+            at[firsts] = len(words) + np.arange(len(firsts))
+            known = self._known([*(" " + word for word in words), *first_words])
+        else:
+            words, at, ends = distinct_words(pc.replace_substring(texts, "\n", " "))
+            known = self._known(words)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts = np.cumsum(sizes) - sizes
+        lengths = sizes[at]
+        upto = np.append(0, np.cumsum(lengths))
+        ids = np.frombuffer(b"".join(known), dtype=_ID)[np.repeat(starts[at] - upto[:-1], lengths) + np.arange(upto[-1])]
+        edges = upto[ends].tolist()
+        out = [ids[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        for i, encoded in zip(whole, self._encode(list(whole.values())), strict=True):
+            out[i] = encoded
+        return out

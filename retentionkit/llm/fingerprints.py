@@ -96,7 +96,7 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("key"))
     keyed = keyed.withColumn("place", F.col("key").cast("double"))
     n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(keyed.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n)))
+    cuts = sorted(set(keyed.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n))) or [0.0]
     splits = [-float("inf"), *cuts, float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(keyed)
     # one row per range

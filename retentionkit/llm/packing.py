@@ -110,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         step = 4 * capacity
         for batch in bounded_slices(batches, "text"):
             row, piece, length, crc = [], [], [], []
-            for i, ids in enumerate(encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
+            for i, ids in enumerate(encoder.encode(batch.column("text"))):
                 ids += end
                 for k, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]

@@ -116,7 +116,7 @@ def packed_sequences(
         next_id = TaskContext.get().partitionId() << 33
         pieces, held = [], 0
         for batch in bounded_slices(batches, "text"):
-            encoded = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+            encoded = encoder.encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 ids += end
                 for at in range(0, len(ids), 4 * capacity):

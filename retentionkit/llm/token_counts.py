@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from retentionkit.llm.columns import bounded_slices
+from retentionkit.llm.columns import bounded_slices, distinct_words
 
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
@@ -34,15 +35,14 @@ class PieceCounter:
         with open(model_file, "rb") as file:
             model.ParseFromString(file.read())
         rules = model.normalizer_spec
-        if model.trainer_spec.model_type != 2 or rules.name != "identity" or rules.remove_extra_whitespaces:
-            raise ValueError("only BPE models that keep texts as they are can be counted here")
+        kept = rules.name == "identity" and rules.add_dummy_prefix and not rules.remove_extra_whitespaces
+        if model.trainer_spec.model_type != 2 or not kept:
+            raise ValueError("only BPE models that keep texts as they are, after a first space, can be counted here")
         if not model.trainer_spec.byte_fallback or any(p.type == 4 for p in model.pieces):
             raise ValueError("the model must spell unknown characters in bytes and hold no user-defined pieces")
         pieces = {p.piece: p.score for p in model.pieces if p.type == 1}
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces):
             raise ValueError("pieces of this model cross the cuts between words")
-        self.prefix = SPACE if rules.add_dummy_prefix else ""
-        self._known = set(pieces)
         ids = {piece: i for i, piece in enumerate(sorted({*pieces, *"".join(pieces)}))}
         letters = sorted(ord(p) for p in ids if len(p) == 1)
         self._letters = np.array(letters)
@@ -100,17 +100,35 @@ class PieceCounter:
             symbols, row = symbols[~done], row[~done]
         return counts
 
-    def count(self, texts: list[str]) -> list[int]:
-        """Pieces of each text."""
-        cut = [_CUTS.findall((self.prefix + t).replace(" ", SPACE)) if t else [] for t in texts]
+    def _known(self, words: list[str]) -> np.ndarray:
+        """Pieces of each word; its own cut pieces are counted if the word is new."""
         counts = self._counts
-        new = list({word for words in cut for word in words if word not in counts})
+        new = [word for word in words if word not in counts]
+        if len(counts) + len(new) > self._remembered:
+            counts.clear()
+            new = words
         if new:
-            if len(counts) + len(new) > self._remembered:
-                counts.clear()
-                new = list({word for words in cut for word in words})
-            counts.update(zip(new, self.count_words(new).tolist(), strict=True))
-        return [sum(map(counts.__getitem__, words)) for words in cut]
+            cut = [_CUTS.findall(word) for word in new]
+            parts = list({part for own in cut for part in own})
+            found = dict(zip(parts, self.count_words(parts).tolist(), strict=True))
+            counts.update((word, sum(map(found.__getitem__, own))) for word, own in zip(new, cut, strict=True))
+        return np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Pieces of each text; a NULL text has none."""
+        texts = pc.fill_null(texts, "")
+        # single spaces begin a word each; longer runs belong together
+        runs = pc.or_(pc.match_substring(texts, "  "), pc.or_(pc.starts_with(texts, " "), pc.match_substring(texts, SPACE)))
+        runs = np.flatnonzero(runs.to_numpy(zero_copy_only=False))
+        words, at, ends = distinct_words(texts)
+        upto = np.append(0, np.cumsum(self._known([SPACE + word for word in words])[at]))
+        counts = np.diff(upto[ends])
+        counts[pc.equal(texts, "").to_numpy(zero_copy_only=False)] = 0
+        cut = [_CUTS.findall(SPACE + t.replace(" ", SPACE)) for t in texts.take(runs).to_pylist()]
+        parts = list({part for own in cut for part in own})
+        found = dict(zip(parts, self._known(parts).tolist(), strict=True))
+        counts[runs] = [sum(map(found.__getitem__, own)) for own in cut]
+        return counts
 
 
 def token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
@@ -124,7 +142,7 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(model_file)
         for batch in bounded_slices(batches, "text"):
-            n = counter.count([t or "" for t in batch.column("text").to_pylist()])
+            n = counter.count(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(n, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"],
