@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,8 @@ from retentionkit.llm.columns import distinct_words
 # one thread per task: Spark already keeps every core busy
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-_LOOSE_SPACE = re.compile(r" (?=\s|$)|[\x1c-\x1f\x85]")
+# a space that no word follows, or a separator that libraries disagree about
+_LOOSE_SPACE = r" (?:[\s\pZ\x0b\x{85}]|$)|[\x1c-\x1f\x{85}]"
 _ID = np.dtype("<u4")
 _TAIL = ".,:;!?*&$#%|"
 
@@ -29,7 +29,7 @@ class WordEncoder:
     white space after a space are encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str, keeps_space: bool, remembered: int = 400_000):
+    def __init__(self, tokenizer_file: str, keeps_space: bool, remembered: int = 800_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -61,33 +61,35 @@ class WordEncoder:
             out += [data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
         return out
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Remember the ids of `new` words; letters and closing punctuation are encoded apart."""
-        ids, letters, others, joined = self._ids, set(), set(), []
-        lead = " " if self._keeps_space else ""
-        for word in new:
-            core = word.rstrip(_TAIL)
-            if not (word.startswith(lead) and core[len(lead) :].lower().isalpha()):
-                others.add(word)
-                continue
-            if core not in ids:
-                letters.add(core)
-            if core != word:
-                tail = word[len(core) :]
-                joined.append((word, core, tail))
-                if tail not in ids:
-                    others.add(tail)
-        for texts, encode in ((list(letters), self._encode_letters), (list(others), self._encode)):
+        ids, words = self._ids, pa.array(new, pa.string())
+        cores = pc.utf8_rtrim(words, characters=_TAIL)
+        bare = pc.utf8_ltrim(cores, characters=" ") if self._keeps_space else cores
+        # the small form of a letter may hold a mark that is none
+        plain = pc.and_(pc.utf8_is_alpha(bare), pc.utf8_is_alpha(pc.utf8_lower(bare)))
+        plain = pc.and_not(plain, pc.match_substring(bare, "İ"))
+        if self._keeps_space:
+            plain = pc.and_(plain, pc.starts_with(words, " "))
+        letters = [core for core in cores.filter(plain).unique().to_pylist() if core not in ids]
+        parted = pc.and_(plain, pc.not_equal(cores, words))
+        joined = [
+            (word, core, word[len(core) :])
+            for word, core in zip(words.filter(parted).to_pylist(), cores.filter(parted).to_pylist(), strict=True)
+        ]
+        others = words.filter(pc.invert(plain)).to_pylist()
+        others += {tail for _, _, tail in joined if tail not in ids}
+        for texts, encode in ((letters, self._encode_letters), (others, self._encode)):
             ids.update(zip(texts, encode(texts), strict=True))
         ids.update({word: ids[core] + ids[tail] for word, core, tail in joined})
 
     def _known(self, words: list[str]) -> list[bytes]:
         """The ids of each word, encoding those that are new."""
         ids = self._ids
-        new = {word for word in words if word not in ids}
+        new = [word for word in words if word not in ids]
         if len(ids) + len(new) > self._remembered:
             ids.clear()
-            new = set(words)
+            new = words
         if new:
             self._learn(new)
         return list(map(ids.__getitem__, words))
@@ -96,7 +98,8 @@ class WordEncoder:
         """The ids of each text, four bytes an id; a NULL text has none."""
         texts, whole = pc.fill_null(texts, ""), {}
         if self._keeps_space:
-            whole = {i: t for i, t in enumerate(texts.to_pylist()) if _LOOSE_SPACE.search(t)}
+            loose = np.flatnonzero(pc.match_substring_regex(texts, _LOOSE_SPACE).to_numpy(zero_copy_only=False))
+            whole = dict(zip(loose.tolist(), texts.take(loose).to_pylist(), strict=True))
             words, at, ends = distinct_words(texts)
             firsts = ends[:-1]
             first_words = [words[i] for i in at[firsts].tolist()]
