@@ -7,7 +7,7 @@
     python -m retentionkit report monthly_metrics --mart /data/warehouse/fct_customer_monthly_activity
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it), or
-prints the first rows when no output is given.  The Spark session comes from
+prints all rows, separated by tabs, when no output is given.  The Spark session comes from
 the environment (``spark-submit`` or the defaults of the installation).
 """
 
@@ -17,7 +17,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from retentionkit.plans import build, published, queries
 from retentionkit.sources.tables import RawTables
@@ -31,6 +31,13 @@ def job_names() -> list[str]:
     )
 
 
+def _print(df: DataFrame) -> None:
+    """All rows, fetched one partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="retentionkit")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -65,13 +72,13 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            _print(df)
     elif args.command == "report":
         df = published.run_report(spark, args.report, args.mart)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            _print(df)
     elif args.command == "build":
         build.build_models(spark, RawTables.from_parquet(spark, args.tables), args.warehouse)
     else:

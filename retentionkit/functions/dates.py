@@ -8,13 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def lit_date(value: dt.date | str) -> Column:
-    """A DATE literal; strings must be ISO ``yyyy-MM-dd``."""
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)
-
-
 def month_start(col: Column | str) -> Column:
     """First day of the month, as a DATE (``date_trunc`` would give a timestamp)."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "month")
@@ -24,10 +17,6 @@ def quarter_start(col: Column | str) -> Column:
     return F.trunc(F.col(col) if isinstance(col, str) else col, "quarter")
 
 
-def year_start(col: Column | str) -> Column:
-    return F.trunc(F.col(col) if isinstance(col, str) else col, "year")
-
-
 _GRAINS = {"month": "month", "quarter": "quarter", "year": "year"}
 
 

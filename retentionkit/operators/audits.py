@@ -103,25 +103,27 @@ def customer_status_counts(dim_customer: DataFrame, by: tuple[str, ...] = ()) ->
 
 
 def snapshot_tail_reconciliation(stg_activity: DataFrame, tail_days: int = 21) -> DataFrame:
-    """Periods whose activity rows disagree on the end date, and how the fact resolves them.
+    """Periods of the snapshot-like tail, and others whose activity rows disagree on the end date.
 
     Rows sharing customer, subscription and start are one period; the fact
     keeps the latest non-NULL end.  Near the end of the data such groups are
     snapshots of a period still running (the end grows with each export);
-    elsewhere they are corrections.  One row per period with two or more
-    distinct ends: the raw row count, the earliest and the kept end, the
-    kept length, whether the period starts within ``tail_days`` of the latest
-    start in the data, and the resulting classification.
+    elsewhere they are corrections.  One row for each period that starts within
+    ``tail_days`` of the latest start in the data or has two or more distinct
+    ends: the raw row count, the earliest and the kept end, the kept length,
+    and whether it is a ``snapshot``, a ``correction`` or an ``ordinary`` period
+    of the tail, with one end at most.
     """
-    latest_start = stg_activity.select(F.max("from_date")).scalar()
     groups = stg_activity.groupBy("customer_id", "subscription_id", "from_date").agg(
         F.count(F.lit(1)).cast("long").alias("activity_rows"),
         F.count_distinct("to_date").cast("long").alias("distinct_ends"),
         F.min("to_date").alias("earliest_end"),
         F.max("to_date").alias("kept_end"),
     )
-    in_tail = F.col("from_date") > F.date_sub(latest_start, tail_days)
-    return groups.where(F.col("distinct_ends") >= 2).select(
+    latest_start = stg_activity.select(F.max("from_date")).scalar()
+    in_tail, several = F.col("_in_tail"), F.col("distinct_ends") >= 2
+    marked = groups.withColumn("_in_tail", F.coalesce(F.col("from_date") > F.date_sub(latest_start, tail_days), F.lit(False)))
+    return marked.where(several | in_tail).select(
         "customer_id",
         "subscription_id",
         F.col("from_date").alias("subscription_period_start_date"),
@@ -131,5 +133,8 @@ def snapshot_tail_reconciliation(stg_activity: DataFrame, tail_days: int = 21) -
         "kept_end",
         (F.datediff("kept_end", "from_date") + 1).cast("long").alias("kept_length_days"),
         in_tail.alias("in_snapshot_tail"),
-        F.when(in_tail, F.lit("snapshot")).otherwise(F.lit("correction")).alias("resolution"),
+        F.when(~several, F.lit("ordinary"))
+        .when(in_tail, F.lit("snapshot"))
+        .otherwise(F.lit("correction"))
+        .alias("resolution"),
     )

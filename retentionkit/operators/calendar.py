@@ -33,8 +33,3 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
         quarter_start(day).alias("quarter_start_date"),
         F.year(day).cast("long").alias("year_number"),
     )
-
-
-def calendar_months(calendar: DataFrame) -> DataFrame:
-    """Distinct (month_start_date, month_end_date) pairs of a calendar."""
-    return calendar.select("month_start_date", "month_end_date").distinct()

@@ -99,21 +99,20 @@ def customer_lifetime_summary(core: DataFrame) -> DataFrame:
 def acquisition_mix(mart: DataFrame) -> DataFrame:
     """New customers per month and category, with the category's share of the month.
 
-    The monthly totals are summed from the per-category counts (one pass over
-    the mart) and hold one row per reporting month, a size bounded by the
-    calendar, so they are broadcast back to the per-category rows.
+    The monthly totals are summed over the per-category counts, so the mart is
+    built once.
     """
     per_category = (
         mart.where(F.col("is_acquisition"))
         .groupBy("month_start_date", "taxonomy_business_category_group")
         .agg(F.count(F.lit(1)).cast("long").alias("new_customers"))
     )
-    totals = per_category.groupBy("month_start_date").agg(F.sum("new_customers").alias("_month_total"))
-    return per_category.join(F.broadcast(totals), on="month_start_date").select(
+    month_total = F.sum("new_customers").over(Window.partitionBy("month_start_date"))
+    return per_category.select(
         "month_start_date",
         "taxonomy_business_category_group",
         "new_customers",
-        ratio(F.col("new_customers"), F.col("_month_total")).alias("share"),
+        ratio(F.col("new_customers"), month_total).alias("share"),
     )
 
 

@@ -15,10 +15,9 @@ depend on them.
 
 Plan shape: the period table is reduced twice (per customer-month, then per
 customer, both bounded as explained in :mod:`retentionkit.operators.coverage`),
-the dense month grid is generated from the per-customer row, and the grid is
-joined to the customer dimension on ``customer_id``.  The grid -- the largest
-intermediate -- is never shuffled: it inherits the per-customer hash
-partitioning, which the dimension join reuses.
+joined to the customer dimension while there is one row per customer, and only
+then expanded to the dense month grid.  The grid -- the largest intermediate --
+is never shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -34,6 +33,8 @@ from retentionkit.operators.coverage import customer_month_masks
 from retentionkit.operators.periods import customer_bounds
 from retentionkit.schemas import MART_COLUMNS
 
+ATTRIBUTES = ("customer_country", "taxonomy_business_category_group")
+
 
 def _grid(first_active: DataFrame, window: ReportWindow) -> DataFrame:
     """Explode each customer's months; expects ``customer_id, first_active_date``."""
@@ -87,8 +88,10 @@ def core_from_customer_masks(
 
     ``day_masks`` maps month starts to 31-bit day masks; months missing from
     the map have no active day.  Only months up to the as-of month are
-    looked up, so masks may extend past it.
+    looked up, so masks may extend past it.  Attribute columns, if there are
+    any, are repeated for each month.
     """
+    attributes = [c for c in ATTRIBUTES if c in per_customer.columns]
     grid = _grid(per_customer, window)
     month = F.col("month_start_date")
     active_days = mask_days(F.try_element_at(F.col("day_masks"), month))
@@ -104,6 +107,7 @@ def core_from_customer_masks(
         "first_active_date",
         "cohort_month",
         whole_months_between(month, F.col("cohort_month")).alias("months_since_acquisition"),
+        *attributes,
         active_days.alias("active_days"),
         (days_in_month(month) - active_days).alias("non_active_days"),
         is_active.alias("is_active"),
@@ -114,14 +118,20 @@ def core_from_customer_masks(
     )
 
 
-def attach_customer_attributes(core: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Left-join country and category by ``customer_id``; repeated dimension ids repeat rows."""
-    attrs = dim_customer.select("customer_id", "customer_country", "taxonomy_business_category_group")
-    return core.join(attrs, on="customer_id", how="left").select(*MART_COLUMNS)
+def mart_from_customer_masks(
+    per_customer: DataFrame, dim_customer: DataFrame, window: ReportWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The mart from one row per customer, with country and category by ``customer_id``.
+
+    Repeated dimension ids repeat the customer's rows.
+    """
+    attributed = per_customer.join(dim_customer.select("customer_id", *ATTRIBUTES), on="customer_id", how="left")
+    return core_from_customer_masks(attributed, window).select(*MART_COLUMNS)
 
 
 def monthly_activity(
     periods: DataFrame, dim_customer: DataFrame, window: ReportWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """The published mart ``fct_customer_monthly_activity``."""
-    return attach_customer_attributes(monthly_activity_core(periods, window), dim_customer)
+    per_customer = customer_month_masks(periods, lo=window.calendar_start, hi=window.last_reported_day)
+    return mart_from_customer_masks(per_customer, dim_customer, window)

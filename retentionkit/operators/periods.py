@@ -41,13 +41,6 @@ def subscription_periods(stg_activity: DataFrame) -> DataFrame:
     )
 
 
-def valid_intervals(
-    df: DataFrame, start: str = "subscription_period_start_date", end: str = "subscription_period_end_date"
-) -> DataFrame:
-    """Rows whose interval covers at least one day: both ends set and end >= start."""
-    return df.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start)))
-
-
 def activity_as_periods(stg_activity: DataFrame) -> DataFrame:
     """Activity rows renamed to period columns, without the same-start collapse.
 

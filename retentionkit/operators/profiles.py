@@ -49,17 +49,17 @@ def renewal_survival(fact: DataFrame) -> DataFrame:
 
 
 def period_gap_profile(fact: DataFrame) -> DataFrame:
-    """Days between consecutive renewal periods of a subscription, by gap length.
+    """Days between renewal periods of a subscription and the coverage before them, by gap length.
 
-    ``gap_days`` is the next period's start minus the day after the previous
-    period's end: 0 when renewals follow each other without a gap, negative
-    when they overlap.  Only pairs of valid periods count; the window holds
+    ``gap_days`` is a period's start minus the day after the latest end among
+    the earlier periods: 0 when renewals follow each other without a gap,
+    negative when they overlap.  Only pairs of valid periods count; the window holds
     one subscription's periods, at most one per distinct start day.
     """
     keys = ["customer_id", "subscription_id"]
     valid = _valid(fact)
-    by_sub = Window.partitionBy(*keys).orderBy(START)
-    prev_end = F.lag(END).over(by_sub)
+    earlier = Window.partitionBy(*keys).orderBy(START).rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = F.max(END).over(earlier)
     gaps = valid.select((F.datediff(F.col(START), prev_end) - 1).cast("long").alias("gap_days")).where(
         F.col("gap_days").isNotNull()
     )

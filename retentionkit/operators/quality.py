@@ -113,7 +113,7 @@ def _model_failures(model: str, assertions: list[Assertion], df: DataFrame) -> D
         elif a.kind == "order":
             start, end = a.columns
             expr = F.sum(F.when(F.col(end) < F.col(start), n).otherwise(0))
-        elif a.kind in ("unique", "combination") and list(a.columns) == keys:
+        elif a.kind in ("unique", "combination") and set(a.columns) == set(keys):
             present = F.col(a.columns[0]).isNotNull() if a.kind == "unique" else F.lit(True)
             expr = F.count_if(present & (n > 1))
         else:

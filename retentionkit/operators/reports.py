@@ -135,11 +135,6 @@ def order_months(df: DataFrame) -> DataFrame:
     return df.orderBy(*keys, "month_start_date")
 
 
-def order_cohorts(df: DataFrame) -> DataFrame:
-    """Cohort group, then tenure."""
-    return df.orderBy("cohort_group", "months_since_acquisition")
-
-
 def latest_kpis(metrics: DataFrame) -> DataFrame:
     """The latest month's active count and its retention, churn and acquisition rates.
 
@@ -235,11 +230,6 @@ def dimension_values(pairs: DataFrame, column: str) -> DataFrame:
     return pairs.agg(F.array_sort(F.collect_set(column)).alias("values"))
 
 
-def month_bounds(mart: DataFrame) -> DataFrame:
-    """One row: the first and the last month of the mart."""
-    return mart.agg(F.min("month_start_date").alias("min_month"), F.max("month_start_date").alias("max_month"))
-
-
 def filter_options(mart: DataFrame) -> DataFrame:
     """One row: sorted distinct countries and categories, first and last month.
 
@@ -320,8 +310,8 @@ def cohort_labels(curves: DataFrame, grain: str = "year") -> DataFrame:
 
 
 def select_cohorts(curves: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Keep the chosen cohort labels; an empty choice keeps nothing."""
-    return curves.where(F.col("cohort_label").isin(list(labels)))
+    """Keep the cohorts with the chosen labels, given without their sizes; an empty choice keeps nothing."""
+    return curves.where(F.substring_index("cohort_label", " (n=", 1).isin(list(labels)))
 
 
 def kpi_cards(kpis: DataFrame) -> DataFrame:

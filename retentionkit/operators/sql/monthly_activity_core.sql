@@ -1,66 +1,34 @@
--- The mart before attributes, by expanding every period to single days.
-WITH periods AS (
-    SELECT customer_id,
-           subscription_period_start_date AS s,
-           subscription_period_end_date AS e
-    FROM {{subscription_periods}}
-),
-firsts AS (
-    SELECT customer_id, min(s) AS first_active_date
-    FROM periods
-    GROUP BY customer_id
-),
-months AS (
-    SELECT CAST(m AS DATE) AS month_start_date
-    FROM range(DATE '2015-01-01', DATE '2024-08-01', INTERVAL 1 MONTH) t(m)
-),
-grid AS (
-    SELECT f.customer_id,
-           f.first_active_date,
-           CAST(date_trunc('month', f.first_active_date) AS DATE) AS cohort_month,
-           m.month_start_date
-    FROM firsts f
-    JOIN months m ON m.month_start_date >= CAST(date_trunc('month', f.first_active_date) AS DATE)
-    WHERE f.first_active_date IS NOT NULL
-),
-days AS (
-    SELECT DISTINCT customer_id, CAST(d AS DATE) AS day
+-- The mart before attributes, from one row per customer: its set of covered days, counted by month.
+SELECT
+    customer_id,
+    month AS month_start_date,
+    first AS first_active_date,
+    CAST(date_trunc('month', first) AS DATE) AS cohort_month,
+    CAST((year(month) - year(first)) * 12 + month(month) - month(first) AS BIGINT) AS months_since_acquisition,
+    held AS active_days,
+    CAST(day(last_day(month)) AS BIGINT) - held AS non_active_days,
+    held > 0 AS is_active,
+    month <= first AS is_acquisition,
+    held > 0 AND month > first AND before = 0 AS is_reactivation,
+    held = 0 AND before > 0 AS is_churn
+FROM (
+    SELECT *,
+           CAST(coalesce(by_month[month], 0) AS BIGINT) AS held,
+           CASE WHEN month > greatest(first, DATE '2015-01-01')
+                THEN coalesce(by_month[CAST(month - INTERVAL 1 MONTH AS DATE)], 0) END AS before
     FROM (
-        SELECT customer_id,
-               unnest(generate_series(greatest(s, DATE '2015-01-01'), least(e, DATE '2024-07-31'), INTERVAL 1 DAY)) AS d
-        FROM periods
-        WHERE s IS NOT NULL AND e IS NOT NULL AND e >= s
-          AND greatest(s, DATE '2015-01-01') <= least(e, DATE '2024-07-31')
+        SELECT customer_id, first,
+               list_aggregate(list_transform(days, lambda d: CAST(date_trunc('month', d) AS DATE)), 'histogram') AS by_month,
+               CAST(unnest(generate_series(
+                   date_trunc('month', greatest(first, DATE '2015-01-01')), DATE '2024-07-01', INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM (
+            SELECT customer_id,
+                   min(from_date) AS first,
+                   coalesce(list_distinct(flatten(list(CASE WHEN to_date >= from_date
+                       THEN range(from_date, to_date + 1, INTERVAL 1 DAY) END))), []) AS days
+            FROM activity
+            GROUP BY customer_id
+        )
+        WHERE first < DATE '2024-08-01'
     )
-),
-per_month AS (
-    SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month_start_date, count(*) AS n
-    FROM days
-    GROUP BY ALL
-),
-filled AS (
-    SELECT g.*,
-           CAST(coalesce(p.n, 0) AS BIGINT) AS active_days,
-           CAST(extract(day FROM last_day(g.month_start_date)) AS BIGINT) AS days_in_month
-    FROM grid g
-    LEFT JOIN per_month p
-      ON g.customer_id IS NOT DISTINCT FROM p.customer_id AND g.month_start_date = p.month_start_date
-),
-lagged AS (
-    SELECT *,
-           lag(active_days) OVER (PARTITION BY customer_id ORDER BY month_start_date) AS prev_days
-    FROM filled
 )
-SELECT
-    customer_id,
-    month_start_date,
-    first_active_date,
-    cohort_month,
-    CAST(date_diff('month', cohort_month, month_start_date) AS BIGINT) AS months_since_acquisition,
-    active_days,
-    days_in_month - active_days AS non_active_days,
-    active_days > 0 AS is_active,
-    month_start_date = cohort_month AS is_acquisition,
-    (active_days > 0 AND NOT (month_start_date = cohort_month) AND prev_days = 0) AS is_reactivation,
-    (NOT (active_days > 0) AND prev_days > 0) AS is_churn
-FROM lagged

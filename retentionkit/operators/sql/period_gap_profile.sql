@@ -1,4 +1,4 @@
--- Days between consecutive valid periods of a subscription.
+-- Days between each valid period of a subscription and the latest end before it.
 WITH v AS (
     SELECT customer_id, subscription_id, subscription_period_start_date AS s, subscription_period_end_date AS e
     FROM {{subscription_periods}}
@@ -6,7 +6,7 @@ WITH v AS (
       AND subscription_period_end_date >= subscription_period_start_date
 ),
 g AS (
-    SELECT date_diff('day', lag(e) OVER (PARTITION BY customer_id, subscription_id ORDER BY s), s) - 1 AS gap_days
+    SELECT date_diff('day', max(e) OVER (PARTITION BY customer_id, subscription_id ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), s) - 1 AS gap_days
     FROM v
 )
 SELECT CAST(gap_days AS BIGINT) AS gap_days, count(*) AS renewals,

@@ -1,8 +1,9 @@
 """Publishing jobs: load the raw exports, rebuild every model, check, refresh.
 
-Every output is replaced in full (``overwrite``), so a run that stops at any
-point and is started again from the beginning ends in the same state as one
-clean run.  Each model is written and read back before the next one uses it:
+Every output is written in full to a new folder, and its table is then pointed
+at it.  A run that stops at any point leaves the tables whole, and started again
+it ends in the same state as one clean run; results that still read an earlier
+version stay valid.  Old versions are the operator's to delete.  Each model is written and read back before the next one uses it:
 the written table is the lineage cut, so a lost executor costs at most the
 stage in flight, never a recomputation of the whole build.  All locations are
 given by the caller; :func:`default_warehouse` derives one under the shared
@@ -11,8 +12,6 @@ folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from retentionkit.operators.days import expand_segments
 from retentionkit.schemas import MART_COLUMNS, RAW_SCHEMAS
 from retentionkit.sources.csv import load_csv
 from retentionkit.sources.tables import RawTables
-from retentionkit.sources.workspace import fresh_path, location_key, remove_own_folder, shared_path
+from retentionkit.sources.workspace import fresh_path, location_key, remove_own_folder, shared_path, write_version
 
 RAW_DATABASE = "raw"
 RAW_TABLES = ("customers", "activity", "acq_orders")
@@ -52,17 +51,38 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def publish_table(
-    spark: SparkSession, df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Replace table ``name`` (Parquet at ``location``) with ``df`` and return the written table."""
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+def publish_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> DataFrame:
+    """Write ``df`` as a new version below ``location``, point table ``name`` at it and return it."""
+    folder = write_version(df, location)
+    written = spark.read.parquet(folder)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == written.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quoted(folder)}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=written.schema)
+    return written
+
+
+def publish_view(spark: SparkSession, staged: DataFrame, name: str, relation: str | None) -> DataFrame:
+    """Publish a staging model as view ``name`` and return it.
+
+    ``relation`` is the raw table's name in SQL; the view is then kept in the
+    catalog.  Without it the view lasts as long as the session.
+    """
+    spark.catalog.dropTempView(name)
+    if relation is None:
+        staged.createOrReplaceTempView(name)
+    else:
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in staged.schema.fields)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {relation}")
     return spark.table(name)
 
 
+def _quoted(path: str) -> str:
+    return path.replace("\\", "\\\\").replace("'", "\\'")
+
+
 # --- load ----------------------------------------------------------------------
 
 
@@ -74,8 +94,7 @@ def load_raw_tables(spark: SparkSession, csv_paths: dict[str, str], warehouse: s
     fails the load and leaves every raw table as it was.  Returns the row
     count of each written table.
     """
-    location = f"{warehouse}/{RAW_DATABASE}.db".replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_DATABASE} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RAW_DATABASE} LOCATION '{_quoted(f'{warehouse}/{RAW_DATABASE}.db')}'")
     staging_root = fresh_path(spark, "staging")
     try:
         staged = {}
@@ -114,7 +133,7 @@ def build_models(
         "stg_acq_orders": staging.stg_acq_orders(raw.acq_orders),
     }
     for name, df in stg.items():
-        df.createOrReplaceTempView(name)
+        publish_view(spark, df, name, raw.relations.get(name.removeprefix("stg_")))
     fact = publish_table(
         spark,
         periods.subscription_periods(spark.table("stg_activity")),

@@ -4,28 +4,26 @@ A customer's mart rows depend only on that customer's periods and dimension
 rows, and the periods enter the mart only through two summaries that merge
 associatively: the earliest period start, and the union of covered days,
 kept as one 31-bit day mask per customer and month.  ``MartStore`` keeps both
-summaries and the mart in hash buckets of ``customer_id``
-(``customer_bucket`` folders).  Merging a batch of activity
-
-1. reduces the batch to per-customer-month summaries -- earliest start and
-   day mask -- with partial aggregation,
-2. merges them into the stored summaries (minimum of starts, OR of masks),
-   for the affected buckets only,
-3. rebuilds the mart rows of the touched customers from their merged
-   summaries, keeps the other rows of the affected buckets, and
-4. replaces only those bucket folders with a dynamic partition overwrite.
-
-OR and minimum are idempotent, so merging the same batch again changes
-nothing, and a merge that stops half way can simply be run again.  A job
-cannot overwrite the files it reads, so new bucket contents are written to a
-fresh folder first and copied into place from there.
+as a log of small versions.  Merging a batch of activity
+
+1. appends the batch's per-customer-month summaries,
+2. rebuilds the mart rows of the customers in the batch from all their
+   summaries (minimum of starts, OR of masks), and
+3. appends those rows, which hide the customers' earlier ones.
+
+So a merge writes in proportion to the customers it touches.  Each version
+appears in one step, nothing is overwritten, and OR and minimum are idempotent:
+a merge that stops anywhere can simply be run again, and merging a batch twice
+changes nothing.  ``compact`` now and then folds the log into one version.  A
+store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,10 +31,7 @@ from retentionkit.config import DEFAULT_WINDOW, ReportWindow
 from retentionkit.operators import customers, mart, periods, staging
 from retentionkit.operators.coverage import customer_month_summary, fold_customer_months
 from retentionkit.schemas import MART_COLUMNS, MART_SCHEMA
-from retentionkit.sources.tables import RawTables
-from retentionkit.sources.workspace import fresh_path, remove_own_folder
-
-BUCKET = "customer_bucket"
+from retentionkit.sources.workspace import versions, write_version
 
 _SUMMARY = T.StructType(
     [
@@ -44,51 +39,23 @@ _SUMMARY = T.StructType(
         T.StructField("month_start_date", T.DateType()),
         T.StructField("first_active_date", T.DateType()),
         T.StructField("day_mask", T.LongType()),
-        T.StructField(BUCKET, T.IntegerType()),
     ]
 )
-_MART = T.StructType([*MART_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
-
+# ``merge`` orders the merges; a row without a month marks a customer as rebuilt by one
+_MART = T.StructType([*MART_SCHEMA.fields, T.StructField("merge", T.LongType())])
 
-def customer_bucket(customer_id: Column, buckets: int) -> Column:
-    """Stable bucket of a customer id; NULL ids share one bucket."""
-    return F.pmod(F.xxhash64(customer_id), F.lit(buckets)).cast("int")
 
-
-def mart_for(raw: RawTables, window: ReportWindow) -> DataFrame:
-    """The mart over the given raw tables, built in one go."""
-    act = periods.activity_as_periods(staging.stg_activity(raw.activity))
-    dim = customers.dim_customer(
-        staging.stg_customers(raw.customers), staging.stg_acq_orders(raw.acq_orders), act, window.as_of
-    )
-    return mart.monthly_activity(act, dim, window)
-
-
-def _replace_buckets(spark: SparkSession, df: DataFrame, folder: str) -> None:
-    """Overwrite the bucket folders present in ``df`` and leave the others alone."""
-    scratch = fresh_path(spark, "merge")
-    try:
-        df.write.mode("overwrite").partitionBy(BUCKET).parquet(scratch)
-        (
-            spark.read.schema(df.schema)
-            .parquet(scratch)
-            .select(*df.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(folder)
-        )
-    finally:
-        remove_own_folder(spark, scratch)
+def _of_customers(df: DataFrame, keys: DataFrame) -> DataFrame:
+    return df.join(keys, df["customer_id"].eqNullSafe(keys["customer_id"]), "left_semi")
 
 
 @dataclass(frozen=True)
 class MartStore:
-    """A bucketed mart plus the per-customer-month summaries it is rebuilt from."""
+    """A mart plus the per-customer-month summaries it is rebuilt from."""
 
     root: str
-    buckets: int = 64
     window: ReportWindow = DEFAULT_WINDOW
+    compact_after: int = 50
 
     @property
     def summary_folder(self) -> str:
@@ -98,19 +65,35 @@ class MartStore:
     def mart_folder(self) -> str:
         return f"{self.root}/mart"
 
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(versions(spark, self.mart_folder))
+
     def initialize(self, spark: SparkSession) -> None:
         """Create (or reset to) an empty store."""
         for folder, schema in ((self.summary_folder, _SUMMARY), (self.mart_folder, _MART)):
-            spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+            write_version(spark.createDataFrame([], schema), folder, whole=True)
+
+    def _log(self, spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(*versions(spark, folder))
+
+    def _summaries(self, spark: SparkSession) -> DataFrame:
+        return self._log(spark, self.summary_folder, _SUMMARY)
+
+    def _current(self, spark: SparkSession) -> DataFrame:
+        """Every customer's rows from the last merge that rebuilt them, with the marking row."""
+        log = self._log(spark, self.mart_folder, _MART)
+        last = log.where("month_start_date IS NULL").groupBy("customer_id").agg(F.max("merge").alias("merge"))
+        same = log["customer_id"].eqNullSafe(last["customer_id"]) & (log["merge"] == last["merge"])
+        return log.join(last, same, "left_semi")
 
     def mart(self, spark: SparkSession) -> DataFrame:
         """The current mart rows."""
-        return spark.read.schema(_MART).parquet(self.mart_folder).select(*MART_COLUMNS)
+        return self._current(spark).where("month_start_date IS NOT NULL").select(*MART_COLUMNS)
 
     def merge(
         self, spark: SparkSession, new_activity: DataFrame, stg_customers: DataFrame, stg_acq_orders: DataFrame
     ) -> None:
-        """Fold a batch of activity rows into the store and refresh the touched customers' rows.
+        """Fold a batch of activity rows into the store and refresh its customers' rows.
 
         ``new_activity`` has the raw activity columns; customers and
         acquisition orders are the current (staged) tables.  Customers are
@@ -118,38 +101,25 @@ class MartStore:
         """
         w = self.window
         batch = periods.activity_as_periods(staging.stg_activity(new_activity))
-        bucket = customer_bucket(F.col("customer_id"), self.buckets)
-        batch_summary = customer_month_summary(batch, w.calendar_start, w.calendar_end).withColumn(BUCKET, bucket)
-        touched = batch.select("customer_id").distinct().withColumn(BUCKET, bucket)
-        # bounded by the number of buckets
-        affected = sorted({r[BUCKET] for r in touched.select(BUCKET).distinct().collect()})
-        if not affected:
-            return
-        in_affected = F.col(BUCKET).isin(affected)
-
-        merged = (
-            spark.read.schema(_SUMMARY)
-            .parquet(self.summary_folder)
-            .where(in_affected)
-            .unionByName(batch_summary.select(*_SUMMARY.fieldNames()))
-            .groupBy("customer_id", "month_start_date", BUCKET)
-            .agg(F.min("first_active_date").alias("first_active_date"), F.bit_or("day_mask").alias("day_mask"))
-        )
-        _replace_buckets(spark, merged.select(*_SUMMARY.fieldNames()), self.summary_folder)
-
-        keys = touched.select("customer_id")
-
-        def only_touched(df: DataFrame) -> DataFrame:
-            return df.join(keys, df["customer_id"].eqNullSafe(keys["customer_id"]), "left_semi")
-
-        summary = only_touched(spark.read.schema(_SUMMARY).parquet(self.summary_folder).where(in_affected))
-        per_customer = fold_customer_months(summary, w.last_reported_month)
-        attrs = customers.customer_attributes(only_touched(stg_customers), only_touched(stg_acq_orders))
-        rebuilt = mart.attach_customer_attributes(mart.core_from_customer_masks(per_customer, w), attrs).withColumn(
-            BUCKET, bucket
-        )
-        current = spark.read.schema(_MART).parquet(self.mart_folder).where(in_affected)
-        kept = current.join(keys, current["customer_id"].eqNullSafe(keys["customer_id"]), "left_anti")
-        _replace_buckets(
-            spark, kept.select(*_MART.fieldNames()).unionByName(rebuilt.select(*_MART.fieldNames())), self.mart_folder
-        )
+        summary = customer_month_summary(batch, w.calendar_start, w.calendar_end).select(*_SUMMARY.fieldNames())
+        added = spark.read.schema(_SUMMARY).parquet(write_version(summary, self.summary_folder))
+        keys = added.select("customer_id").distinct()
+
+        per_customer = fold_customer_months(_merged(_of_customers(self._summaries(spark), keys)), w.last_reported_month)
+        attrs = customers.customer_attributes(_of_customers(stg_customers, keys), _of_customers(stg_acq_orders, keys))
+        rebuilt = mart.mart_from_customer_masks(per_customer, attrs, w).unionByName(keys, allowMissingColumns=True)
+        rows = rebuilt.withColumn("merge", F.lit(time.time_ns())).select(*_MART.fieldNames())
+        write_version(rows, self.mart_folder)
+        if len(versions(spark, self.mart_folder)) > self.compact_after:
+            self.compact(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold each log into a single version; the earlier ones are no longer read."""
+        write_version(_merged(self._summaries(spark)).select(*_SUMMARY.fieldNames()), self.summary_folder, whole=True)
+        write_version(self._current(spark), self.mart_folder, whole=True)
+
+
+def _merged(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("customer_id", "month_start_date").agg(
+        F.min("first_active_date").alias("first_active_date"), F.bit_or("day_mask").alias("day_mask")
+    )

@@ -69,7 +69,7 @@ class Models:
 
     @cached_property
     def monthly_activity(self) -> DataFrame:
-        return mart.attach_customer_attributes(self.monthly_activity_core, self.dim_customer)
+        return mart.monthly_activity(self.activity_periods, self.dim_customer, self.window)
 
     def as_dict(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Every model by its published name."""

@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentionkit.operators import lifecycle, profiles, reports
 from retentionkit.schemas import MART_COLUMNS
+from retentionkit.sources.workspace import versions
 
 MART_TABLE = "fct_customer_monthly_activity"
 
 
 def published_mart(spark: SparkSession, location: str | None = None) -> DataFrame:
-    """The published mart, from the catalog or from a Parquet folder."""
-    df = spark.read.parquet(location) if location else spark.table(MART_TABLE)
+    """The published mart, from the catalog or from its folder (the newest version there)."""
+    if location:
+        df = spark.read.parquet((versions(spark, location) or [location])[-1])
+    else:
+        df = spark.table(MART_TABLE)
     return df.select(*MART_COLUMNS)
 
 

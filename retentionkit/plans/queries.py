@@ -4,7 +4,7 @@ Each function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``customers.parquet``, ``activity.parquet`` and ``acq_orders.parquet``, and
 returns a DataFrame.  Parameters are the frozen build's defaults (as-of
 2024-07-24, calendar 2015-01-01 to 2029-12-31); the operators they call take
-every parameter explicitly.  Most jobs are lazy; ``build_models``,
+every parameter explicitly.  Most jobs are lazy; the models, ``build_models``,
 ``quality_report``, ``mart_month_partitions`` and ``customer_day_activity``
 publish their outputs first (below the shared folder named by
 ``spark.checkpoint.dir``) and return what they wrote.
@@ -25,29 +25,37 @@ from retentionkit.sources.workspace import location_key, shared_path
 # --- models ------------------------------------------------------------------
 
 
+def _published(spark: SparkSession, tables_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Write a model as its table and return what was written."""
+    return build.publish_table(spark, df, name, f"{build.default_warehouse(spark, tables_dir)}/{name}")
+
+
 def stg_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged customers: id and country cast, no cleaning."""
-    return Models.from_dir(spark, tables_dir).stg_customers
+    m = Models.from_dir(spark, tables_dir)
+    return build.publish_view(spark, m.stg_customers, "stg_customers", m.raw.relations["customers"])
 
 
 def stg_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged activity: ids and dates cast, repeats and bad rows kept."""
-    return Models.from_dir(spark, tables_dir).stg_activity
+    m = Models.from_dir(spark, tables_dir)
+    return build.publish_view(spark, m.stg_activity, "stg_activity", m.raw.relations["activity"])
 
 
 def stg_acq_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged acquisition orders: id and category cast, no cleaning."""
-    return Models.from_dir(spark, tables_dir).stg_acq_orders
+    m = Models.from_dir(spark, tables_dir)
+    return build.publish_view(spark, m.stg_acq_orders, "stg_acq_orders", m.raw.relations["acq_orders"])
 
 
 def subscription_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period fact: same-start activity rows collapsed and numbered per subscription."""
-    return Models.from_dir(spark, tables_dir).subscription_periods
+    return _published(spark, tables_dir, Models.from_dir(spark, tables_dir).subscription_periods, "fct_customer_subscription_period")
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension with category, join date and status."""
-    return Models.from_dir(spark, tables_dir).dim_customer
+    return _published(spark, tables_dir, Models.from_dir(spark, tables_dir).dim_customer, "dim_customer")
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +65,7 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer-by-month activity mart."""
-    return Models.from_dir(spark, tables_dir).monthly_activity
+    return _published(spark, tables_dir, Models.from_dir(spark, tables_dir).monthly_activity, "fct_customer_monthly_activity")
 
 
 # --- monthly trend -------------------------------------------------------------
@@ -142,6 +150,12 @@ def cohort_curves_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cohort_labels(cohort_retention(spark, tables_dir), "year")
 
 
+def select_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly cohort curves of the first quarters of 2020 to 2023, labelled with their sizes."""
+    curves = reports.cohort_retention(Models.from_dir(spark, tables_dir).monthly_activity, grain="quarter")
+    return reports.select_cohorts(reports.cohort_labels(curves, "quarter"), [f"{year}-Q1" for year in range(2020, 2024)])
+
+
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries, categories and month bounds offered by the report filters."""
     return reports.filter_options(Models.from_dir(spark, tables_dir).monthly_activity)
@@ -337,7 +351,7 @@ def build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the mart with one folder per month and read it back."""
     folder = shared_path(spark, "published", location_key(tables_dir), "mart_by_month")
-    return build.publish_mart_by_month(spark, monthly_activity(spark, tables_dir), folder)
+    return build.publish_mart_by_month(spark, Models.from_dir(spark, tables_dir).monthly_activity, folder)
 
 
 def daily_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,3 @@ CSV_OPTIONS = {
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV export with a declared schema; empty fields and ``""`` become NULL."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as one CSV file with a header, NULL as an empty field."""
-    df.coalesce(1).write.mode("overwrite").options(header="true", quote='"', escape='"').csv(path)

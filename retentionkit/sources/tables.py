@@ -8,7 +8,7 @@ predicate pushdown still apply to whatever the caller selects or filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +29,16 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The three raw exports the models are built from."""
+    """The three raw exports the models are built from.
+
+    ``relations`` names each of them in SQL, where it has a name that outlives
+    the session.
+    """
 
     customers: DataFrame
     activity: DataFrame
     acq_orders: DataFrame
+    relations: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, base_dir: str) -> "RawTables":
@@ -41,6 +46,7 @@ class RawTables:
             customers=read_raw(spark, base_dir, "customers"),
             activity=read_raw(spark, base_dir, "activity"),
             acq_orders=read_raw(spark, base_dir, "acq_orders"),
+            relations={name: f"parquet.`{table_path(base_dir, name).replace('`', '``')}`" for name in RAW_SCHEMAS},
         )
 
     @classmethod
@@ -60,4 +66,5 @@ class RawTables:
             customers=spark.table(f"{database}.customers"),
             activity=spark.table(f"{database}.activity"),
             acq_orders=spark.table(f"{database}.acq_orders"),
+            relations={name: f"{database}.{name}" for name in RAW_SCHEMAS},
         )

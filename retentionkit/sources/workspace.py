@@ -9,11 +9,14 @@ is missing it raises and the caller must configure it.
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_WHOLE = "-whole"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,6 +54,36 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def location_key(tables_dir: str) -> str:
-    """A folder name that identifies an input folder, for per-input published outputs."""
-    cleaned = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tables_dir.strip("/"))
-    return cleaned[-120:] or "default"
+    """A folder name that identifies an input folder, for per-input published outputs.
+
+    Its readable end is followed by a digest of the whole path, so two folders
+    never share a name.
+    """
+    path = tables_dir.rstrip("/")
+    readable = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in path[-40:].strip("/"))
+    return f"{readable or 'tables'}-{hashlib.sha256(path.encode()).hexdigest()[:24]}"
+
+
+def write_version(df: DataFrame, location: str, whole: bool = False) -> str:
+    """Write ``df`` as the newest version below ``location`` and return its folder.
+
+    ``whole`` marks a version that replaces the earlier ones of a log.
+
+    A version counts once its success marker exists, which Spark creates last,
+    so readers see the old version or the new one and never a part.  Earlier
+    versions stay, and so do results that still read them.
+    """
+    folder = f"{location.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}"
+    df.write.parquet(folder)
+    return folder
+
+
+def versions(spark: SparkSession, location: str) -> list[str]:
+    """The complete versions below ``location``, oldest first, from the last whole one on."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "v*/_SUCCESS"))
+    folders = sorted(status.getPath().getParent().toString() for status in found or [])
+    last_whole = max((i for i, folder in enumerate(folders) if folder.endswith(_WHOLE)), default=0)
+    return folders[last_whole:]

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +18,7 @@ from retentionkit.config import DEFAULT_WINDOW
 from retentionkit.operators import staging
 from retentionkit.operators.coverage import month_pieces
 from retentionkit.plans import incremental
+from retentionkit.plans.build import RAW_DATABASE
 from retentionkit.schemas import ACTIVITY
 from retentionkit.sources.csv import CSV_OPTIONS
 from retentionkit.streaming.sinks import replace_writer
@@ -56,16 +56,22 @@ def _start(df: DataFrame, checkpoint: str, name: str, **kw) -> StreamingQuery:
 
 
 def start_activity_ingest(
-    spark: SparkSession, landing: str, table_folder: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    table_folder: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Append every landed file's rows to the raw activity table, exactly once.
 
     The file sink commits each micro-batch in its metadata log together with
     the source offsets in the checkpoint, so a restart neither loses nor
-    repeats a file.  One file per micro-batch: a bad file stops the job
-    after all earlier files are committed.
+    repeats a file.  With one file per micro-batch a bad file stops the job
+    after all earlier files are committed; more files, or None for all that
+    have landed, work off a backlog faster.
     """
-    rows = activity_stream(spark, landing, "csv", files_per_batch=1)
+    rows = activity_stream(spark, landing, "csv", files_per_batch=files_per_batch)
     return _start(rows, checkpoint, "activity_ingest", path=table_folder, available_now=available_now)
 
 
@@ -74,6 +80,13 @@ def ingested_activity(spark: SparkSession, table_folder: str) -> DataFrame:
     return spark.read.schema(ACTIVITY).parquet(table_folder)
 
 
+def publish_ingested_activity(spark: SparkSession, table_folder: str, database: str = RAW_DATABASE) -> DataFrame:
+    """Make the ingested rows the raw activity table, which then follows the ingest job."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"DROP TABLE IF EXISTS {database}.activity")
+    return spark.catalog.createTable(f"{database}.activity", path=table_folder, source="parquet", schema=ACTIVITY)
+
+
 # --- quality counters ------------------------------------------------------------------
 
 QUALITY_CHECKS = ["null_subscription_id", "inverted_period", "repeated_rows", "rows"]
@@ -214,7 +227,7 @@ def start_monthly_activity(
     to the same state, so a restart from the checkpoint neither loses nor
     double-counts anything.
     """
-    if not _exists(spark, store.mart_folder):
+    if not store.exists(spark):
         store.initialize(spark)
     stg_customers = staging.stg_customers(customers)
     stg_acq = staging.stg_acq_orders(acq_orders)
@@ -228,12 +241,3 @@ def start_monthly_activity(
             batch.unpersist()
 
     return _start(rows, checkpoint, "monthly_activity", foreach_batch=merge, available_now=available_now)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists; a file source checks its paths when the DataFrame is defined."""
-    try:
-        spark.read.format("parquet").schema("probe int").load(path)
-    except AnalysisException:
-        return False
-    return True

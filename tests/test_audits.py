@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from retentionkit.operators import audits, staging
+from retentionkit.operators import audits, profiles, staging
 from retentionkit.plans.models import Models
 from tests import fixtures
 
@@ -24,7 +24,9 @@ def test_snapshot_tail_reconciliation(spark):
     ]
     act = staging.stg_activity(fixtures.raw_tables(spark, rows, [], []).activity)
     got = {r.customer_id: r for r in audits.snapshot_tail_reconciliation(act).collect()}
-    assert set(got) == {1, 2}  # exact repeats of one end are not disagreements
+    assert set(got) == {1, 2, 3}
+    # exact repeats of one end are not disagreements, but the tail is listed whole
+    assert (got[3].resolution, got[3].activity_rows, got[3].distinct_ends) == ("ordinary", 2, 1)
     assert (got[1].activity_rows, got[1].distinct_ends, got[1].earliest_end, got[1].kept_end) == (
         3, 3, D(2024, 8, 5), D(2024, 8, 31)
     )
@@ -46,3 +48,15 @@ def test_orphans_on_clean_fixture(spark):
     assert [(r.customer_id, r.activity_rows, r.subscriptions) for r in orphans] == [(9, 1, 1)]
     acq = audits.orphan_acquisition_orders(m.stg_acq_orders, m.stg_customers).collect()
     assert [tuple(r) for r in acq] == [(9, "A")]
+
+
+def test_gaps_look_back_to_the_latest_end(spark):
+    # a short period inside a long one, then a renewal the day after the long one ends
+    rows = [
+        (1, 10, D(2024, 1, 1), D(2024, 1, 31)),
+        (1, 10, D(2024, 1, 5), D(2024, 1, 6)),
+        (1, 10, D(2024, 2, 1), D(2024, 2, 29)),
+        (1, 10, D(2024, 3, 11), D(2024, 3, 31)),
+    ]
+    fact = Models(fixtures.raw_tables(spark, rows, [], [])).subscription_periods
+    assert {r.gap_days: r.renewals for r in profiles.period_gap_profile(fact).collect()} == {-27: 1, 0: 1, 10: 1}

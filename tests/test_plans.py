@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retentionkit.plans import queries
+from retentionkit.plans.models import Models
 
 BANNED = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
@@ -26,13 +27,23 @@ JOBS = [
 ]
 
 
+MODELS = ("monthly_activity", "dim_customer", "subscription_periods", "stg_activity")
+
+
+def lazy(spark, tables_dir: str, name: str):
+    """A job's plan from the raw tables; the models are taken before they are published."""
+    if name in MODELS:
+        return getattr(Models.from_dir(spark, tables_dir), name)
+    return getattr(queries, name)(spark, tables_dir)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_no_banned_operators(spark, sf001, name):
-    text = plan_text(getattr(queries, name)(spark, sf001))
+    text = plan_text(lazy(spark, sf001, name))
     for op in BANNED:
         assert op not in text, op
 
@@ -40,7 +51,7 @@ def test_no_banned_operators(spark, sf001, name):
 def test_mart_shuffles(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(queries.monthly_activity(spark, sf001))
+        text = plan_text(lazy(spark, sf001, "monthly_activity"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # (customer, month) masks, per-customer masks, customers and acquisition orders; the grid is
@@ -48,10 +59,21 @@ def test_mart_shuffles(spark, sf001):
     assert text.count("Exchange hashpartitioning") == 4
     assert "ReadSchema: struct<customer_id:bigint,from_date:date,to_date:date>" in text
     assert "partial_bit_or" in text
+    lines = text.splitlines()
+    months = next(i for i, line in enumerate(lines) if "Generate explode(sequence" in line)
+    # the customer-months are neither sorted nor shuffled
+    assert not [line for line in _ancestors(lines, months) if "Sort" in line or "Exchange" in line]
+
+
+@pytest.mark.parametrize("name", ["acquisition_mix"])
+def test_activity_is_scanned_once_for_the_mart(spark, sf001, name):
+    text = plan_text(lazy(spark, sf001, name))
+    mart_scans = text.count("activity.parquet")
+    assert mart_scans == plan_text(lazy(spark, sf001, "monthly_activity")).count("activity.parquet")
 
 
 def test_filters_reach_the_scan(spark, sf001):
-    df = queries.stg_activity(spark, sf001).where("from_date >= DATE'2024-01-01'").select("customer_id")
+    df = lazy(spark, sf001, "stg_activity").where("from_date >= DATE'2024-01-01'").select("customer_id")
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(from_date), GreaterThanOrEqual(from_date,2024-01-01)]" in text
     assert "ReadSchema: struct<customer_id:bigint,from_date:date>" in text
@@ -90,12 +112,11 @@ def test_activity_is_pre_aggregated_before_its_first_shuffle(spark, sf001, name)
     """A key holding a large share of the activity rows is reduced map-side before any shuffle."""
     if name == "customer_day_activity_segments":
         from retentionkit.operators import days
-        from retentionkit.plans.models import Models
 
         m = Models.from_dir(spark, sf001)
         df = days.customer_day_segments(m.subscription_periods)
     else:
-        df = getattr(queries, name)(spark, sf001)
+        df = lazy(spark, sf001, name)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         lines = plan_text(df).splitlines()

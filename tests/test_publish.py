@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from retentionkit.plans import build
+from retentionkit.plans import build, queries
 from retentionkit.plans.models import Models
 from retentionkit.sources.tables import RawTables
+from retentionkit.sources.workspace import location_key, versions
 from tests import fixtures
 from tests.helpers import assert_same_bag, rows_of
 
@@ -39,3 +40,33 @@ def test_mart_by_month_reads_back_and_prunes(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(month_start_date" in plan
     assert_same_bag(rows_of(july), rows_of(mart.where("month_start_date = DATE'2024-07-01'")))
     assert os.path.isdir(os.path.join(folder, f"month_start_date={dt.date(2024, 7, 1)}"))
+
+
+def test_result_stays_readable_after_a_republish(spark, scratch):
+    raw, location = fixtures.clean(spark), os.path.join(scratch, "t")
+    held = build.publish_table(spark, raw.customers, "republished", location)
+    before = rows_of(held)
+    build.publish_table(spark, raw.customers.limit(1), "republished", location)
+    assert_same_bag(rows_of(held), before)
+    assert spark.table("republished").count() == 1
+    assert len(versions(spark, location)) == 2
+
+
+def test_model_jobs_leave_their_view_or_table(spark, sf001):
+    for job, name in [
+        (queries.stg_customers, "stg_customers"),
+        (queries.stg_activity, "stg_activity"),
+        (queries.stg_acq_orders, "stg_acq_orders"),
+        (queries.subscription_periods, "fct_customer_subscription_period"),
+        (queries.dim_customer, "dim_customer"),
+        (queries.monthly_activity, "fct_customer_monthly_activity"),
+    ]:
+        assert_same_bag(rows_of(job(spark, sf001)), rows_of(spark.table(name)))
+        assert not spark.catalog.getTable(name).isTemporary
+
+
+def test_each_input_folder_has_its_own_location():
+    long = "x" * 200
+    paths = ["/data/a/b", "/data/a_b", f"/one/{long}", f"/two/{long}", "data/a/b"]
+    assert len({location_key(p) for p in paths}) == len(paths)
+    assert location_key("/data/a/b/") == location_key("/data/a/b")

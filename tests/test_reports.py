@@ -41,7 +41,7 @@ def test_filter_options_and_pairs(spark):
 def test_cohort_selection(spark):
     mart = Models(fixtures.clean(spark)).monthly_activity
     labeled = reports.cohort_labels(reports.cohort_retention(mart, grain="month"), "month")
-    chosen = reports.select_cohorts(labeled, ["2024-06 (n=2)"]).collect()
+    chosen = reports.select_cohorts(labeled, ["2024-06", "2024-06", "1999-01"]).collect()
     assert {r.cohort_group for r in chosen} == {D(2024, 6, 1)}
     assert reports.select_cohorts(labeled, []).count() == 0
     years = reports.cohort_labels(reports.cohort_retention(mart), "year").collect()
