@@ -23,11 +23,15 @@ from retentionkit.llm.shingles import shingle_hashes
 
 #: With this many hashes, an item that is a fifth of its block is missed once in a million times.
 HASHES = 64
-_MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, 1 << 64, HASHES, dtype=np.uint64) | np.uint64(1)
+_MULTIPLIERS = np.random.default_rng(7).integers(1 << 31, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 
 
-def _hashed(shingles: np.ndarray, k: int) -> np.ndarray:
-    return (shingles * _MULTIPLIERS[k] >> np.uint64(32)).astype(np.uint32)
+def _blocks(ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of up to `length` entries: whose each is, where it starts, and where each text's blocks end."""
+    cuts = -(-np.diff(ends) // length)
+    upto = np.append(0, np.cumsum(cuts))
+    text = np.repeat(np.arange(len(cuts)), cuts)
+    return text, np.repeat(ends[:-1] - upto[:-1] * length, cuts) + np.arange(len(text)) * length, upto
 
 
 @dataclass(frozen=True)
@@ -37,26 +41,25 @@ class SizeClass:
     length: int
     minima: np.ndarray
     items: np.ndarray
+    #: For each hash, which low bits occur in its minima.
+    low_bits: np.ndarray
 
-    def candidates(self, shingles: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs (text, item) with a common MinHash in some block of the text."""
-        sizes = np.diff(ends)
-        cuts = -(-sizes // self.length)
-        text = np.repeat(np.arange(len(sizes)), cuts)
-        first = np.repeat(ends[:-1] - np.append(0, np.cumsum(cuts))[:-1] * self.length, cuts)
-        first = first + np.arange(len(text)) * self.length
-        if not len(text):
-            return set()
-        joined = np.append(text[1:] == text[:-1], False)
-        found = set()
-        for k in range(HASHES):
-            least = np.minimum.reduceat(_hashed(shingles, k), first)
-            least = np.where(joined, np.minimum(least, np.append(least[1:], least[-1])), least)
-            low = np.searchsorted(self.minima[k], least)
-            for block in np.flatnonzero(self.minima[k][np.minimum(low, self.minima.shape[1] - 1)] == least).tolist():
-                high = np.searchsorted(self.minima[k], least[block], "right")
-                found.update((int(text[block]), item) for item in self.items[k, low[block] : high].tolist())
-        return found
+    @classmethod
+    def build(cls, length: int, own: np.ndarray, sets: list[np.ndarray]) -> SizeClass:
+        least = np.array([[(sets[i].astype(np.uint32) * m).min() for i in own.tolist()] for m in _MULTIPLIERS])
+        order = np.argsort(least, axis=1, kind="stable")
+        low_bits = np.zeros((HASHES, 1 << (4 * len(own)).bit_length()), dtype=bool)
+        np.put_along_axis(low_bits, (least & np.uint32(low_bits.shape[1] - 1)).astype(np.int64), True, 1)
+        return cls(length, np.take_along_axis(least, order, 1), own[order], low_bits)
+
+    def meetings(self, k: int, least: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(place in `least`, item) wherever an item has the same MinHash."""
+        likely = np.flatnonzero(self.low_bits[k][least & np.uint32(self.low_bits.shape[1] - 1)])
+        low, high = (np.searchsorted(self.minima[k], least[likely], side) for side in ("left", "right"))
+        met = np.flatnonzero(low < high)
+        for at, a, b in zip(likely[met].tolist(), low[met].tolist(), high[met].tolist(), strict=True):
+            for item in self.items[k, a:b].tolist():
+                yield at, item
 
 
 @dataclass(frozen=True)
@@ -74,21 +77,37 @@ class ItemBlock:
         shingles, ends = shingle_hashes(pa.array(texts, pa.string()), words)
         lengths = np.diff(ends)
         classes = []
+        sets = [np.unique(shingles[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         for power in sorted({int(n - 1).bit_length() for n in lengths.tolist() if n}):
             own = np.flatnonzero((lengths > (1 << power) >> 1) & (lengths <= 1 << power))
-            least = np.stack(
-                [[_hashed(shingles[ends[i] : ends[i + 1]], k).min() for i in own.tolist()] for k in range(HASHES)]
-            )
-            order = np.argsort(least, axis=1, kind="stable")
-            classes.append(SizeClass(1 << power, np.take_along_axis(least, order, 1), own[order]))
-        sets = [np.unique(shingles[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            classes.append(SizeClass.build(1 << power, own, sets))
         return cls(ids, sets, classes, words, percent)
 
+    def candidates(self, shingles: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs (text, item) with a common MinHash in two neighbouring blocks of the text."""
+        levels, length = [], 1
+        for c in self.classes:  # the blocks of each class are made up of those of the class before
+            text, first, ends = _blocks(ends, c.length // length)
+            levels.append((c, text, first, text[1:] == text[:-1]))
+            length = c.length
+        found: set[tuple[int, int]] = set()
+        if not len(shingles):
+            return found
+        shingles = shingles.astype(np.uint32)
+        for k, multiplier in enumerate(_MULTIPLIERS):
+            least = shingles * multiplier
+            for c, text, first, joined in levels:
+                least = np.minimum.reduceat(least, first)
+                pairs = least.copy()
+                np.minimum(pairs[:-1], least[1:], out=pairs[:-1], where=joined)
+                found.update((int(text[at]), item) for at, item in c.meetings(k, pairs))
+        return found
+
     def search(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """(text, item, share of the item's shingles in the text) for each leaked item."""
         shingles, ends = shingle_hashes(pc.fill_null(texts, ""), self.words)
         leaks = []
-        for text, item in sorted(set().union(*(c.candidates(shingles, ends) for c in self.classes))):
+        for text, item in sorted(self.candidates(shingles, ends)):
             held = np.isin(self.sets[item], shingles[ends[text] : ends[text + 1]]).sum()
             if 100 * held >= self.percent * len(self.sets[item]):
                 leaks.append((text, item, held / len(self.sets[item])))
