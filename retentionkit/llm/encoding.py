@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -119,3 +120,9 @@ class WordEncoder:
         for i, encoded in zip(whole, self._encode(list(whole.values())), strict=True):
             out[i] = encoded
         return out
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str, keeps_space: bool) -> WordEncoder:
+    """The encoder of this worker process, whose words stay known from task to task."""
+    return WordEncoder(tokenizer_file, keeps_space)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.llm.columns import bounded_slices, written
-from retentionkit.llm.encoding import WordEncoder
+from retentionkit.llm.encoding import shared_encoder
 
 SALTS = 64
 
@@ -105,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, keeps_space=False)
+        encoder = shared_encoder(tokenizer_file, keeps_space=False)
         end = np.array([end_id], dtype="<u4").tobytes()
         step = 4 * capacity
         for batch in bounded_slices(batches, "text"):

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from retentionkit.llm.columns import bounded_slices
-from retentionkit.llm.encoding import WordEncoder
+from retentionkit.llm.encoding import shared_encoder
 
 
 class RoomTree:
@@ -112,7 +112,7 @@ def packed_sequences(
             )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, keeps_space=True)
+        encoder = shared_encoder(tokenizer_file, keeps_space=True)
         next_id = TaskContext.get().partitionId() << 33
         pieces, held = [], 0
         for batch in bounded_slices(batches, "text"):
