@@ -24,19 +24,19 @@ _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHI
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # 1900 to 2099
 _DATES = {"ymd": re.compile(r"(\d{4})([-/.])(\d\d)\2(\d\d)"), "dmy": re.compile(r"(\d\d)([-/.])(\d\d)\2(\d{4})")}
 
-_FOUND = re.compile(
-    r"""
-    (?P<secret>(?<![A-Za-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[\w+/=.-]{8,})
-    |(?P<email>(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
-    |(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w))
-    |(?P<date>(?<![\w/.-])(?:\d{4}([-/.])\d\d\5\d\d|\d\d([-/.])\d\d\6\d{4})(?![\w/-]|\.\d))
-    |(?P<iban>(?<!\w)[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?!\w))
-    |(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-    |(?P<card>(?<![\w-])\d(?:[\ -]?\d){12,18}(?!-?\w))
-    |(?P<phone>(?<![\w(])(?:\+\d{1,3}[\ .-]?)?(?:\(\d{2,4}\)\ ?|\d{2,4}[\ .-])\d{2,4}[\ .-]\d{3,4}(?:[\ .-]\d{2,4})?(?![\w-]))
-    """,
-    re.VERBOSE | re.IGNORECASE,
-)
+# what values look like, in the order in which kinds are tried
+_KINDS = {
+    "secret": r"""(?<![A-Za-z])(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[\w+/=.-]{8,}""",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
+    "date": r"(?<![\w/.-])(?:\d{4}(?P<ymd>[-/.])\d\d(?P=ymd)\d\d|\d\d(?P<dmy>[-/.])\d\d(?P=dmy)\d{4})(?![\w/-]|\.\d)",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!-?\w)",
+    "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{2,4}[ .-]\d{3,4}(?:[ .-]\d{2,4})?(?![\w-])",
+}
+_PATTERNS = {kind: re.compile(pattern, re.IGNORECASE) for kind, pattern in _KINDS.items()}
+_FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()), re.IGNORECASE)
 
 # every value holds one of these characters; the search stays within reach of them
 _HINTS = re.compile(r"[0-9@=:](?:[^0-9@=:]{0,64}[0-9@=:])*")
@@ -179,6 +179,25 @@ class Pseudonymizer:
             return None
         return country + _fill(value[len(country) :], self._digits(digits, f"phone{country}"))
 
+    def _cuts(self, text: str, start: int, end: int, high: int) -> bool:
+        """Whether the last group of digits before `end` begins another value, such as an address or a date."""
+        last = text.rfind(" ", start, end) + 1
+        if not last:
+            return False
+        others = ((kind, p.match(text, last, high)) for kind, p in _PATTERNS.items() if kind != "phone")
+        return any(other and other.end() > end and getattr(self, kind)(other[0]) for kind, other in others)
+
+    def _phone_at(self, text: str, start: int, end: int, high: int) -> tuple[int, str] | None:
+        """End and pseudonym of the phone number at `start`: the longest up to `end` that cuts no other value."""
+        longest = None
+        while end > start:
+            if _PATTERNS["phone"].fullmatch(text[start:end]) and (new := self.phone(text[start:end])):
+                if not self._cuts(text, start, end, high):
+                    return end, new
+                longest = longest or (end, new)
+            end = text.rfind(" ", start, end)
+        return longest
+
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values were replaced."""
         parts, n, done = [], 0, 0
@@ -188,11 +207,16 @@ class Pseudonymizer:
                 low -= 1
             while high < len(text) and not text[high].isspace():
                 high += 1
-            for found in _FOUND.finditer(text, low, high):
-                value = getattr(self, found.lastgroup)(found[0])
-                if value is not None:
-                    parts += [text[done : found.start()], value]
-                    done = found.end()
+            while found := _FOUND.search(text, low, high):
+                start, low = found.span()
+                if found.lastgroup == "phone":
+                    value = self._phone_at(text, start, low, high)
+                else:
+                    new = getattr(self, found.lastgroup)(found[0])
+                    value = new and (low, new)
+                if value:
+                    parts += [text[done:start], value[1]]
+                    done = low = value[0]
                     n += 1
         return "".join([*parts, text[done:]]), n
 

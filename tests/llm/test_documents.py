@@ -29,6 +29,16 @@ def test_pseudonyms_keep_format_and_link():
     assert len({names._digits(f"{i:03}", "test") for i in range(1000)}) == 1000
 
 
+@pytest.mark.parametrize("phone", ["+1 (826) 555-4081", "+49 30 123 4567"])
+@pytest.mark.parametrize("other", ["190.137.223.204", "31.12.1999", "31/12/1999", "4111 1111 1111 1111"])
+def test_phone_numbers_end_before_the_next_value(phone, other):
+    # made-up values
+    names, back = pseudonyms.Pseudonymizer(b"k"), pseudonyms.Pseudonymizer(b"k", step=-1)
+    new, n = names.replace(f"{phone} {other}")
+    assert (new, n) == (f"{names.replace(phone)[0]} {names.replace(other)[0]}", 2)
+    assert back.replace(new)[0] == f"{phone} {other}"
+
+
 def test_pseudonyms_change_nothing_else(docs, odd_texts):
     table = docs([*odd_texts, "mail a.b@example.com"]).withColumn("n", F.lit("clash"))
     rows = {r.doc_id: r for r in pseudonyms.pseudonymize(table, b"k", count_as="n").collect()}
