@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from retentionkit.llm.columns import bounded_slices
 
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)  # the digit sum of twice each digit
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # 1900 to 2099
 _DATES = {"ymd": re.compile(r"(\d{4})([-/.])(\d\d)\2(\d\d)"), "dmy": re.compile(r"(\d\d)([-/.])(\d\d)\2(\d{4})")}
 
@@ -30,13 +31,15 @@ _KINDS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
     "date": r"(?<![\w/.-])(?:\d{4}(?P<ymd>[-/.])\d\d(?P=ymd)\d\d|\d\d(?P<dmy>[-/.])\d\d(?P=dmy)\d{4})(?![\w/-]|\.\d)",
-    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "iban": r"(?<!\w)(?-i:[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?!-?\w)",
     "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{2,4}[ .-]\d{3,4}(?:[ .-]\d{2,4})?(?![\w-])",
 }
 _PATTERNS = {kind: re.compile(pattern, re.IGNORECASE) for kind, pattern in _KINDS.items()}
-_FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()), re.IGNORECASE)
+_JOINING = _DIGITS + _UPPER + " ./()+-"  # what may stand between groups of one value, or of neighbours
+_SPACED = ("iban", "card", "phone")  # may take in what follows them
+_FOUND = re.compile("|".join(_KINDS.values()), re.IGNORECASE)
 
 # every value holds one of these characters; the search stays within reach of them
 _HINTS = re.compile(r"[0-9@=:](?:[^0-9@=:]{0,64}[0-9@=:])*")
@@ -80,7 +83,7 @@ class Permutation:
 
 def luhn_digit(digits: str) -> str:
     """The check digit that follows `digits`."""
-    total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits)))
+    total = sum(_DOUBLED[int(d)] for d in digits[::-2]) + sum(map(int, digits[-2::-2]))
     return str(-total % 10)
 
 
@@ -187,37 +190,90 @@ class Pseudonymizer:
         others = ((kind, p.match(text, last, high)) for kind, p in _PATTERNS.items() if kind != "phone")
         return any(other and other.end() > end and getattr(self, kind)(other[0]) for kind, other in others)
 
-    def _phone_at(self, text: str, start: int, end: int, high: int) -> tuple[int, str] | None:
-        """End and pseudonym of the phone number at `start`: the longest up to `end` that cuts no other value."""
-        longest = None
-        while end > start:
-            if _PATTERNS["phone"].fullmatch(text[start:end]) and (new := self.phone(text[start:end])):
-                if not self._cuts(text, start, end, high):
-                    return end, new
-                longest = longest or (end, new)
-            end = text.rfind(" ", start, end)
-        return longest
+    def _value_at(self, text: str, start: int, high: int) -> tuple[str, int, str] | None:
+        """Kind, end and pseudonym of the value that begins at `start`.
+
+        What looks like one value may be a value and the words or numbers
+        behind it, so shorter readings that end before a space count, too.  The
+        longest valid one that cuts no other value is taken; for cards, those
+        of up to 16 digits come first, as a short number often follows a card.
+        """
+        cutting = None
+        for kind, pattern in _PATTERNS.items():
+            found = pattern.match(text, start, high)
+            ends = [found.end()] if found else []
+            while ends and (shorter := text.rfind(" ", start, ends[-1])) > start:
+                ends.append(shorter)
+            if kind == "card":
+                ends.sort(key=lambda end: sum(map(str.isdigit, text[start:end])) > 16)
+            valid = (
+                (kind, end, new)
+                for end in ends
+                if pattern.fullmatch(text[start:end]) and (new := getattr(self, kind)(text[start:end])) is not None
+            )
+            for value in valid:
+                if kind not in _SPACED or not self._cuts(text, start, value[1], high):
+                    return value
+                cutting = cutting or value
+        return cutting
+
+    def _values(self, text: str, low: int, high: int) -> Iterator[tuple[int, str, int, str]]:
+        """Start, kind, end and pseudonym of the values in a part of the text."""
+        while found := _FOUND.search(text, low, high):
+            if value := self._value_at(text, found.start(), high):
+                yield found.start(), *value
+                low = value[1]
+            else:
+                low = found.start() + 1
+
+    def _renamed(self, text: str, run: list[tuple[int, str, int, str]]) -> str:
+        """The text from the first value of a run to the last, with pseudonyms that are found again in their places.
+
+        By chance, digits of a pseudonym may have a right check digit together
+        with digits beside it, and could not be restored then.  The whole run
+        moves on to its next pseudonyms until each is found as it was.
+        """
+        start, end = run[0][0], run[-1][2]
+        kinds, new = [value[1] for value in run], [value[3] for value in run]
+        gaps = [text[a[2] : b[0]] for a, b in zip(run, run[1:])] + [""]
+        before, after = text[max(0, start - _REACH) : start], text[end : end + _REACH]
+        before, after = before[len(before.rstrip(_JOINING)) :], after[: len(after) - len(after.lstrip(_JOINING))]
+        alone = len(run) == 1 and not any(map(str.isalnum, before + after))
+        for _ in range(1 if alone else 100):
+            changed = "".join(part for pair in zip(new, gaps, strict=True) for part in pair)
+            if alone:
+                break
+            at, places = len(before), []
+            for kind, value, gap in zip(kinds, new, gaps, strict=True):
+                places.append((at, kind, at + len(value)))
+                at += len(value) + len(gap)
+            around = before + changed + after
+            if [value[:3] for value in self._values(around, 0, len(around))] == places:
+                break
+            new = [getattr(self, kind)(value) for kind, value in zip(kinds, new, strict=True)]
+        return changed
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values were replaced."""
-        parts, n, done = [], 0, 0
+        runs, done, n = [], 0, 0
         for hint in _HINTS.finditer(text):
             low, high = max(done, hint.start() - _REACH), min(len(text), hint.end() + _REACH)
             while low > done and not text[low - 1].isspace():
                 low -= 1
             while high < len(text) and not text[high].isspace():
                 high += 1
-            while found := _FOUND.search(text, low, high):
-                start, low = found.span()
-                if found.lastgroup == "phone":
-                    value = self._phone_at(text, start, low, high)
+            for value in self._values(text, low, high):
+                apart = not runs or len(runs[-1]) == 16 or text[done : value[0]].strip(_JOINING)
+                if not apart and {value[1], runs[-1][-1][1]}.isdisjoint(("secret", "email")):
+                    runs[-1].append(value)
                 else:
-                    new = getattr(self, found.lastgroup)(found[0])
-                    value = new and (low, new)
-                if value:
-                    parts += [text[done:start], value[1]]
-                    done = low = value[0]
-                    n += 1
+                    runs.append([value])
+                done = value[2]
+                n += 1
+        parts, done = [], 0
+        for run in runs:
+            parts += [text[done : run[0][0]], self._renamed(text, run)]
+            done = run[-1][2]
         return "".join([*parts, text[done:]]), n
 
 

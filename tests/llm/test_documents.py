@@ -29,7 +29,7 @@ def test_pseudonyms_keep_format_and_link():
     assert len({names._digits(f"{i:03}", "test") for i in range(1000)}) == 1000
 
 
-@pytest.mark.parametrize("phone", ["+1 (826) 555-4081", "+49 30 123 4567"])
+@pytest.mark.parametrize("phone", ["+1 (826) 555-4081", "+49 30 123 4567", "212 555 0100"])
 @pytest.mark.parametrize("other", ["190.137.223.204", "31.12.1999", "31/12/1999", "4111 1111 1111 1111"])
 def test_phone_numbers_end_before_the_next_value(phone, other):
     # made-up values
@@ -39,6 +39,25 @@ def test_phone_numbers_end_before_the_next_value(phone, other):
     assert back.replace(new)[0] == f"{phone} {other}"
 
 
+def test_values_followed_or_preceded_by_others_are_found():
+    # made-up cards and accounts with right check digits
+    names, back = pseudonyms.Pseudonymizer(b"k"), pseudonyms.Pseudonymizer(b"k", step=-1)
+    account = "ES91 2100 0418 4502 0005 1332"
+    for value, after in [(account, "to me"), (account, "BIC"), (account, "190.137.223.204"), ("AT61 1904 3002 3457 3201", "is it")]:
+        new, _ = names.replace(f"{value} {after}")
+        assert new == f"{names.replace(value)[0]} {names.replace(after)[0]}" and value not in new
+        assert back.replace(new)[0] == f"{value} {after}"
+    for i in range(300):
+        digits = f"4{i * 7919:014}"
+        digits += pseudonyms.luhn_digit(digits)
+        card = " ".join(digits[at : at + 4] for at in range(0, 16, 4)) if i % 2 else digits
+        for text in (f"{card} {i}", f"{card} 190.137.223.204", f"no. {1000 + i} {card}"):
+            new, n = names.replace(text)
+            assert n and card not in new and "190.137" not in new
+            assert back.replace(new)[0] == text
+        assert names.replace(f"{card} {i}")[0] == f"{names.replace(card)[0]} {i}"
+
+
 def test_pseudonyms_change_nothing_else(docs, odd_texts):
     table = docs([*odd_texts, "mail a.b@example.com"]).withColumn("n", F.lit("clash"))
     rows = {r.doc_id: r for r in pseudonyms.pseudonymize(table, b"k", count_as="n").collect()}
