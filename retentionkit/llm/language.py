@@ -127,9 +127,9 @@ def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, margi
     """Learn from rows with a `text` and a `lang`; rows lacking either are left out.
 
     Document frequencies come from all rows.  The centroids are clustered on a
-    sample of about `per_language` texts of each language, drawn by a hash of
-    the text; copies of a text are drawn together and count once.  A language
-    accepts cosines of at least `margin` times the lowest in its sample.
+    sample of about `per_language` different texts of each language, drawn by a
+    hash of the text, or on all if there are fewer; copies count once.  A
+    language accepts cosines of at least `margin` times the lowest in its sample.
     """
     rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     kinds = "lang string, held binary"
@@ -141,11 +141,13 @@ def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, margi
     weights = (np.log((1 + held[-1]) / (1 + held[:-1])) + 1).astype(np.float32)
 
     drawn = F.lit(False)
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    for lang, counts in sums.items():
-        drawn = drawn | ((F.col("lang") == lang) & (chance < int(1_000_000 * min(1.0, per_language / counts[-1]))))
+    place = F.shiftrightunsigned(F.xxhash64("text"), 11)  # from 0 to 2 ** 53
+    for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect():
+        # an estimate somewhat too high must not thin out a small language
+        share = 1.0 if r.texts <= 1.2 * per_language else per_language / r.texts
+        drawn = drawn | ((F.col("lang") == r.lang) & (place < int(share * (1 << 53))))
     sample: dict[str, set[bytes]] = {}
-    for r in rows.where(drawn).mapInArrow(_sampled, kinds).distinct().collect():
+    for r in rows.where(drawn).distinct().mapInArrow(_sampled, kinds).collect():
         sample.setdefault(r.lang, set()).add(bytes(r.held))
     centroids, languages, least = [np.zeros((0, FEATURES), np.float32)], [], []
     for lang in sorted(sample):

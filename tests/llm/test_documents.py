@@ -103,6 +103,13 @@ def test_languages_of_held_out_texts(spark, sf01):
     assert n > 150 and right > 0.98
 
 
+def test_copies_do_not_crowd_out_a_language(spark, words):
+    texts = spark.createDataFrame([("aa", words(i, 12)) for i in range(30)] + [("bb", "zu wqy vux")], "lang string, text string")
+    copies = spark.range(40_000).select(F.lit("aa").alias("lang"), F.lit(words(99, 3)).alias("text"))
+    model = language.train(texts.unionAll(copies), per_language=10)
+    assert set(model.languages) == {"aa", "bb"}
+
+
 def test_texts_without_a_known_language(docs, odd_texts, spark, sf001):
     model = language.train(spark.read.parquet(f"{sf001}/documents.parquet"))
     rows = {r.doc_id: r for r in language.identify(docs([*odd_texts, "Это другой язык", "1234 !?"]), model).collect()}
