@@ -284,11 +284,20 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` without near copies: of each group, the document with the smallest id.
+    """The rows of `docs` without near copies: of each group, one row with the smallest id.
 
-    Documents without shingles or without an id stay, and so do all rows with
-    the id of a document that stays.
+    Rows without shingles or without an id stay.  Rows that repeat an id count
+    as documents of their own.
     """
-    found = jaccard_components(docs, words, percent)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return _without_copies(docs, docs, words, percent)
+    # a number behind the id tells such rows apart; written, as it changes when computed again
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.monotonically_increasing_id().alias("at")))
+    rows = written(docs.select(key.alias("doc_id"), F.struct("*").alias("row")), "rows")
+    return _without_copies(rows, rows.select("doc_id", "row.text"), words, percent).select("row.*")
+
+
+def _without_copies(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    found = jaccard_components(texts, words, percent)
+    return rows.join(found.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")

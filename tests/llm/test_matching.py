@@ -53,6 +53,15 @@ def test_near_copies_without_or_with_repeated_ids(docs, words):
     assert sorted(r.doc_id for r in jaccard.one_of_each(docs([text, text, None, None, "x"])).collect()) == [0, 2, 3, 4]
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(docs, words):
+    text, other = words(1, 50), words(2, 50)
+    rows = docs([(5, text), (7, text), (7, other), (8, other), (5, text), (9, None), (9, None), (None, text)])
+    kept = jaccard.one_of_each(rows)
+    assert kept.columns == rows.columns
+    expected = [(5, text), (7, other), (9, None), (9, None), (None, text)]
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(map(str, docs(expected).select("doc_id", "text").collect()))
+
+
 def test_leaks_in_long_documents(docs, words, spark):
     items = [words(100 + i, n) for i, n in enumerate([4, 5, 9, 17, 40, 130])]
     table = spark.createDataFrame([*enumerate(items), (6, None), (7, ""), (1, items[1])], "item_id long, text string")
