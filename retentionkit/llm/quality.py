@@ -131,16 +131,22 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(at, 512) for at in range(0, len(batch), 512))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> QualityModel | None:
-    """Learn from about `sample` documents, drawn by a hash of their ids, labelled or not.
+def train(docs: DataFrame, labels: DataFrame, labelled: int = 4000, pool: int = 4000) -> QualityModel | None:
+    """Learn from about `labelled` documents with a label and `pool` documents without one.
 
-    `labels` has a `doc_id` and a `quality` of 0 or 1; of repeated labels the
-    lowest counts.  Only the features of the sample reach the driver.
+    Both are drawn by a hash of their ids, or taken whole if there are fewer;
+    rows without an id are left out.  `labels` has a `doc_id` and a `quality` of
+    0 or 1; of repeated labels the lowest counts.  Only the features of the
+    sample reach the driver.
     """
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    known = labels.where(drawn & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    rows = docs.where(drawn).select("doc_id", "text", "lang", "source").join(known, "doc_id", "left")
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(known, "doc_id", "left")
+    total, n_known = ids.agg(F.count("*"), F.count("label")).first()
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11)  # from 0 to 2 ** 53
+    most = [int(min(1.0, size / max(1, n)) * (1 << 53)) for size, n in ((labelled, n_known), (pool, total - n_known))]
+    drawn = ids.where(place < F.when(F.col("label").isNotNull(), most[0]).otherwise(most[1]))
+    # as many ids as both bounds together
+    rows = docs.join(F.broadcast(drawn), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):

@@ -133,6 +133,15 @@ def test_quality_of_documents_left_out(spark, sf01, docs, odd_texts):
     assert {r.quality for r in quality.score_quality(docs(["a"]), None).collect()} == {0.5}
 
 
+def test_few_labels_among_many_documents_are_learned(spark):
+    text = F.when(F.col("id") % 2 == 0, "good words here").otherwise("BAD!!! 000 ###")
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    labels = spark.range(20).select(F.col("id").alias("doc_id"), (1 - F.col("id") % 2).alias("quality"))
+    model = quality.train(docs, labels)
+    rows = quality.score_quality(docs.limit(10), model).collect()
+    assert all(r.keep == (r.doc_id % 2 == 0) for r in rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_columns_and_take_effect(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
