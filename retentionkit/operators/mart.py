@@ -87,17 +87,18 @@ def core_from_customer_masks(
     """The mart core from one row per customer: ``customer_id, first_active_date, day_masks``.
 
     ``day_masks`` maps month starts to 31-bit day masks; months missing from
-    the map have no active day.  Only months up to the as-of month are
-    looked up, so masks may extend past it.  Attribute columns, if there are
+    the map have no active day, and neither has any month of the NULL
+    customer.  Only months up to the as-of month are looked up, so masks may extend past it.  Attribute columns, if there are
     any, are repeated for each month.
     """
     attributes = [c for c in ATTRIBUTES if c in per_customer.columns]
     grid = _grid(per_customer, window)
     month = F.col("month_start_date")
-    active_days = mask_days(F.try_element_at(F.col("day_masks"), month))
+    # no customer is known behind a NULL id, so its months hold no active day
+    known_masks = F.when(F.col("customer_id").isNotNull(), F.col("day_masks"))
+    active_days = mask_days(F.try_element_at(known_masks, month))
     prev_days = F.when(
-        month > F.col("_first_grid_month"),
-        mask_days(F.try_element_at(F.col("day_masks"), F.add_months(month, -1))),
+        month > F.col("_first_grid_month"), mask_days(F.try_element_at(known_masks, F.add_months(month, -1)))
     )
     is_active = active_days > 0
     is_acquisition = month == F.col("cohort_month")

@@ -1,4 +1,4 @@
--- The mart before attributes, from one row per customer: its set of covered days, counted by month.
+-- The mart before attributes, from one row per customer: its set of covered days, counted by month (none for a NULL id).
 SELECT
     customer_id,
     month AS month_start_date,
@@ -24,7 +24,7 @@ FROM (
         FROM (
             SELECT customer_id,
                    min(from_date) AS first,
-                   coalesce(list_distinct(flatten(list(CASE WHEN to_date >= from_date
+                   coalesce(list_distinct(flatten(list(CASE WHEN to_date >= from_date AND customer_id IS NOT NULL
                        THEN range(from_date, to_date + 1, INTERVAL 1 DAY) END))), []) AS days
             FROM activity
             GROUP BY customer_id

@@ -149,11 +149,11 @@ def test_dirty_mart_rules(spark):
     assert first.active_days == 10 and first.is_reactivation is None and not first.is_acquisition
     assert c103[1].is_churn is True
     assert not any(r.is_acquisition for r in c103)
-    # NULL customer ids form one customer whose periods count like any other's
+    # NULL customer ids form one customer, which has months but never an active day
     null_rows = sorted(by[None], key=lambda r: r.month_start_date)
-    assert [r.active_days for r in null_rows] == [30, 0]
-    assert null_rows[0].is_acquisition and null_rows[0].is_churn is False
-    assert null_rows[1].is_churn is True
+    assert [(r.active_days, r.non_active_days, r.is_active) for r in null_rows] == [(0, 30, False), (0, 31, False)]
+    assert null_rows[0].is_acquisition and null_rows[0].is_churn is None
+    assert null_rows[1].is_churn is False
     dim = {r.customer_id: r.customer_status for r in Models(fixtures.dirty(spark)).dim_customer.collect()}
     assert dim == {101: "Expired", 102: "Expired", 103: "Expired", 104: "Inactive"}
 
