@@ -24,7 +24,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that `column` holds about `limit` bytes at most, or one row."""
     for batch in batches:
         texts = batch.column(column)
@@ -43,10 +43,16 @@ def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int =
         yield batch.slice(start)
 
 
-def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Texts without NULLs cut at every space: the distinct words, the number of each word in
     order, and where each text's words begin (and the last's end)."""
     cut = pc.split_pattern(texts, " ")
     words = cut.flatten().dictionary_encode()
     ends = np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy(zero_copy_only=False))).astype(np.int64)
-    return words.dictionary.to_pylist(), words.indices.to_numpy(zero_copy_only=False), ends
+    return words.dictionary, words.indices.to_numpy(zero_copy_only=False), ends
+
+
+def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Like :func:`cut_words`, with the distinct words as a list."""
+    words, at, ends = cut_words(texts)
+    return words.to_pylist(), at, ends

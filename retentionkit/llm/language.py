@@ -22,6 +22,8 @@ from retentionkit.llm.columns import bounded_slices
 
 FEATURES = 1 << 13
 UNKNOWN = "und"
+#: Letters of a text that are counted at a time.
+SLICE = 100_000
 
 
 @cache
@@ -38,13 +40,19 @@ def letter_counts(texts: list[str]) -> np.ndarray:
     """
     counts = np.zeros((len(texts), FEATURES), dtype=np.float32)
     for row, text in zip(counts, texts, strict=True):
-        code = _letters()[np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
-        space = code == 32
-        one = code[~(space & np.append(False, space[:-1]))] * np.uint64(0x9E3779B97F4A7C15)
-        two = (one[:-1] ^ (one[1:] >> np.uint64(7))) * np.uint64(0xC2B2AE3D27D4EB4F)
-        three = (two[:-1] ^ (one[2:] >> np.uint64(11))) * np.uint64(0x165667B19E3779F9)
-        groups = np.concatenate([one, two, three]) >> np.uint64(51)
-        row += np.bincount(groups.astype(np.int64), minlength=FEATURES)
+        text, before = f" {text.lower()} ", np.zeros(0, dtype=np.uint64)
+        for at in range(0, len(text), SLICE):
+            code = _letters()[np.frombuffer(text[at : at + SLICE].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+            code = np.append(before, code)
+            space = code == 32
+            code = code[~(space & np.append(False, space[:-1]))]
+            one = code * np.uint64(0x9E3779B97F4A7C15)
+            two = (one[:-1] ^ (one[1:] >> np.uint64(7))) * np.uint64(0xC2B2AE3D27D4EB4F)
+            three = (two[:-1] ^ (one[2:] >> np.uint64(11))) * np.uint64(0x165667B19E3779F9)
+            # groups within the letters carried over were counted with the slice before
+            groups = np.concatenate([one[len(before) :], two[max(0, len(before) - 1) :], three]) >> np.uint64(51)
+            row += np.bincount(groups.astype(np.int64), minlength=FEATURES)
+            before = code[-2:]
     return counts
 
 
@@ -91,7 +99,7 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents of each language, and how many of them hold each feature."""
     sums: dict[str, np.ndarray] = {}
-    for batch in bounded_slices(batches, "text", 1_000_000):
+    for batch in bounded_slices(batches, "text"):
         for at in range(0, len(batch), 256):
             part = batch.slice(at, 256)
             held = letter_counts(part.column("text").to_pylist()) > 0
@@ -116,7 +124,7 @@ def _rows(sums: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_slices(batches, "text", 1_000_000):
+    for batch in bounded_slices(batches, "text"):
         for at in range(0, len(batch), 256):
             part = batch.slice(at, 256)
             logs = np.log1p(letter_counts(part.column("text").to_pylist())).astype(np.float16)

@@ -108,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         encoder = shared_encoder(tokenizer_file, keeps_space=False)
         end = np.array([end_id], dtype="<u4").tobytes()
         step = 4 * capacity
-        for batch in bounded_slices(batches, "text"):
+        for batch in bounded_slices(batches, "text", 4_000_000):
             row, piece, length, crc = [], [], [], []
             for i, ids in enumerate(encoder.encode(batch.column("text"))):
                 ids += end

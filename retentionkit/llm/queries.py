@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentionkit.llm import decontamination, fingerprints, jaccard, language, packing, pseudonyms, quality, sequences, sharding
+from retentionkit.llm import (
+    alignment,
+    decontamination,
+    fingerprints,
+    jaccard,
+    language,
+    near_copies,
+    packing,
+    pseudonyms,
+    quality,
+    sequences,
+    sharding,
+)
 from retentionkit.llm import token_counts as counting
 
 
@@ -84,3 +96,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones."""
     docs = table(spark, tables_dir, "documents")
     return quality.score_quality(docs, quality.train(docs, table(spark, tables_dir, "labels")))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers: where they meet, and how usual their links are."""
+    docs = table(spark, tables_dir, "documents")
+    aligned = alignment.align_tokens(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near copies: four fifths of the two-word shingles in common."""
+    return near_copies.near_copies(table(spark, tables_dir, "documents"), words=2, percent=80)

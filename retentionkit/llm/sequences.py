@@ -115,7 +115,7 @@ def packed_sequences(
         encoder = shared_encoder(tokenizer_file, keeps_space=True)
         next_id = TaskContext.get().partitionId() << 33
         pieces, held = [], 0
-        for batch in bounded_slices(batches, "text"):
+        for batch in bounded_slices(batches, "text", 4_000_000):
             encoded = encoder.encode(batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 ids += end

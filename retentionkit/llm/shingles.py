@@ -42,13 +42,29 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin (and the last's end)."""
+def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the bytes of each text begin (and the last's end), and the bytes."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     data = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    return offsets - offsets[0], data
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A hash of the bytes of each string."""
+    if not len(strings):
+        return np.zeros(0, np.uint64)
+    offsets, data = _buffers(strings)
+    values = np.random.default_rng(5).integers(1, 1 << 64, 256, dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(values[data] * _powers(_BASE, len(data)), dtype=np.uint64))
+    own = (sums[offsets[1:]] - sums[offsets[:-1]]) * _powers(_UNBASE, len(data) + 1)[offsets[:-1]]
+    return mixed(own + np.diff(offsets).astype(np.uint64))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin (and the last's end)."""
+    offsets, data = _buffers(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     word = ~_SPACE[data]

@@ -141,7 +141,7 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(model_file)
-        for batch in bounded_slices(batches, "text"):
+        for batch in bounded_slices(batches, "text", 4_000_000):
             n = counter.count(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(n, pa.int64())],
