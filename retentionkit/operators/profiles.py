@@ -48,6 +48,48 @@ def renewal_survival(fact: DataFrame) -> DataFrame:
     ).withColumn("renewal_rate", ratio(F.col("renewed"), F.col("subscriptions")))
 
 
+def subscription_survival(fact: DataFrame, dim_customer: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How many times subscriptions renew, by acquisition category, with those still running not counted as lost.
+
+    A subscription whose latest end is on or after `as_of` is still running: it
+    says that it got this far and nothing about whether it will renew again.
+    ``renewal_rate`` of period n is taken over the subscriptions whose renewal
+    was decided there, and ``survival_rate``, its product over 1 to n, is the
+    share expected to renew at least n times.  A customer with several
+    categories counts once in each; NULL is a category.
+    """
+    subscriptions = fact.groupBy("customer_id", "subscription_id").agg(
+        F.count(F.lit(1)).alias("periods"), F.coalesce(F.max(END) >= F.lit(as_of), F.lit(False)).alias("running")
+    )
+    category = "taxonomy_business_category_group"
+    # counted per customer first, so that one with very many subscriptions is small when joined
+    per_customer = subscriptions.groupBy("customer_id", "periods", "running").agg(F.count(F.lit(1)).alias("n"))
+    counts = (
+        per_customer.join(dim_customer.select("customer_id", category).distinct(), "customer_id", "left")
+        .groupBy(category, "periods")
+        .agg(F.sum("n").alias("ended"), F.sum(F.when(F.col("running"), F.col("n")).otherwise(0)).alias("running"))
+    )
+    # from here on there is one row per category and number of periods
+    own = Window.partitionBy(category)
+    reached = counts.withColumn("most", F.max("periods").over(own)).where("periods = most").select(
+        category, F.explode(F.sequence(F.lit(1).cast("long"), "most")).alias("periods"), F.lit(0).alias("ended"), F.lit(0).alias("running")
+    )
+    every = counts.unionByName(reached).groupBy(category, "periods").agg(F.sum("ended").alias("ended"), F.sum("running").alias("running"))
+    in_order = own.orderBy("periods")
+    subscribed = F.sum("ended").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    decided = every.select(
+        category,
+        F.col("periods").alias("subscription_period"),
+        subscribed.alias("subscriptions"),
+        (subscribed - F.col("ended")).alias("renewed"),
+        "running",
+        (F.col("ended") - F.col("running")).alias("lost"),
+    ).withColumn("renewal_rate", ratio(F.col("renewed"), F.col("renewed") + F.col("lost")))
+    so_far = F.collect_list("renewal_rate").over(own.orderBy("subscription_period"))
+    survival = F.aggregate(so_far, F.lit(1.0), lambda share, rate: share * rate)
+    return decided.withColumn("survival_rate", F.when(F.col("renewal_rate").isNotNull(), survival))
+
+
 def period_gap_profile(fact: DataFrame) -> DataFrame:
     """Days between renewal periods of a subscription and the coverage before them, by gap length.
 

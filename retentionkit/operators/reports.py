@@ -35,14 +35,21 @@ def _as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def filter_month_range(mart: DataFrame, lo: dt.date | str, hi: dt.date | str) -> DataFrame:
+def _within(df: DataFrame, column: str, lo: dt.date | str | None, hi: dt.date | str | None) -> DataFrame:
+    """Rows whose ``column`` lies within the bounds given; NULLs drop out if there is any."""
+    if lo is not None:
+        df = df.where(F.col(column) >= F.lit(_as_date(lo)))
+    return df if hi is None else df.where(F.col(column) <= F.lit(_as_date(hi)))
+
+
+def filter_month_range(mart: DataFrame, lo: dt.date | str | None, hi: dt.date | str | None) -> DataFrame:
     """Months within [lo, hi], compared as dates (a mid-month ``lo`` skips that month)."""
-    return mart.where(F.col("month_start_date").between(F.lit(_as_date(lo)), F.lit(_as_date(hi))))
+    return _within(mart, "month_start_date", lo, hi)
 
 
-def filter_cohort_range(mart: DataFrame, lo: dt.date | str, hi: dt.date | str) -> DataFrame:
+def filter_cohort_range(mart: DataFrame, lo: dt.date | str | None, hi: dt.date | str | None) -> DataFrame:
     """Cohort months within [lo, hi] inclusive."""
-    return mart.where(F.col("cohort_month").between(F.lit(_as_date(lo)), F.lit(_as_date(hi))))
+    return _within(mart, "cohort_month", lo, hi)
 
 
 def filter_values(mart: DataFrame, column: str, values: Sequence[str] | None) -> DataFrame:
@@ -65,6 +72,20 @@ def filter_tenure(mart: DataFrame, max_months: int, min_months: int = 0) -> Data
     return mart.where(F.col("months_since_acquisition").between(min_months, max_months))
 
 
+def filtered(
+    mart: DataFrame,
+    countries: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
+    month_start: dt.date | str | None = None,
+    month_end: dt.date | str | None = None,
+    cohort_start: dt.date | str | None = None,
+    cohort_end: dt.date | str | None = None,
+) -> DataFrame:
+    """All report filters at once; those left out keep every row."""
+    df = filter_categories(filter_countries(mart, countries), categories)
+    return filter_cohort_range(filter_month_range(df, month_start, month_end), cohort_start, cohort_end)
+
+
 # --- monthly trend -------------------------------------------------------------
 
 
@@ -116,11 +137,7 @@ def monthly_metrics(
     Because the lag runs over the filtered months, the first month shown has
     no retention or churn rate even when earlier data exists.
     """
-    df = filter_categories(filter_countries(mart, countries), categories)
-    if month_start is not None or month_end is not None:
-        df = filter_month_range(df, month_start or dt.date.min, month_end or dt.date.max)
-    if cohort_start is not None or cohort_end is not None:
-        df = filter_cohort_range(df, cohort_start or dt.date.min, cohort_end or dt.date.max)
+    df = filtered(mart, countries, categories, month_start, month_end, cohort_start, cohort_end)
     return order_months(with_rates(monthly_counts(df)).select(*METRIC_COLUMNS))
 
 
@@ -272,11 +289,12 @@ def cohort_retention(
     Cohorts are pooled by month, quarter or year; tenure stays relative to
     each customer's own cohort month.  No month range applies.
     """
-    df = filter_categories(filter_countries(mart, countries), categories)
-    if cohort_start is not None or cohort_end is not None:
-        df = filter_cohort_range(df, cohort_start or dt.date.min, cohort_end or dt.date.max)
-    df = filter_tenure(df, max_tenure_months)
-    counts = cohort_counts(df, grain, by)
+    df = filtered(mart, countries, categories, cohort_start=cohort_start, cohort_end=cohort_end)
+    return cohort_curves(cohort_counts(filter_tenure(df, max_tenure_months), grain, by), by)
+
+
+def cohort_curves(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Active and eligible customers per cohort group and tenure, with the share of the two, in order."""
     curves = counts.select(
         *by,
         *COHORT_COLUMNS[:-1],

@@ -53,7 +53,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> DataFrame:
     """Write ``df`` as a new version below ``location``, point table ``name`` at it and return it."""
-    folder = write_version(df, location)
+    return switch_table(spark, name, write_version(df, location))
+
+
+def switch_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Point table ``name`` at a written version and return it."""
     written = spark.read.parquet(folder)
     if spark.catalog.tableExists(name) and spark.table(name).schema == written.schema:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quoted(folder)}'")

@@ -16,8 +16,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retentionkit.operators import audits, coverage, days, lifecycle, mart, profiles, quality, reports
-from retentionkit.plans import build
+from retentionkit.operators import (
+    audits,
+    churn_risk,
+    conform,
+    coverage,
+    cube,
+    days,
+    lifecycle,
+    mart,
+    profiles,
+    quality,
+    reports,
+    rollup,
+)
+from retentionkit.plans import build, validated
 from retentionkit.plans.models import Models
 from retentionkit.sources.workspace import location_key, shared_path
 
@@ -428,3 +441,43 @@ def approx_daily_active_customers(spark: SparkSession, tables_dir: str) -> DataF
     """Distinct active customers per day up to the as-of date."""
     m = Models.from_dir(spark, tables_dir)
     return profiles.approx_daily_active_customers(m.activity_periods, m.window.calendar_start, m.window.as_of)
+
+
+def subscription_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of subscriptions expected to renew n times, by category; running ones don't count as lost."""
+    m = Models.from_dir(spark, tables_dir)
+    return profiles.subscription_survival(m.subscription_periods, m.dim_customer, m.window.as_of)
+
+
+# --- planning, drill-downs and checked publishing ----------------------------------
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Additive counts by month, cohort month, country and category, published as a table."""
+    return _published(spark, tables_dir, cube.dashboard_cube(Models.from_dir(spark, tables_dir).monthly_activity), "dashboard_cube")
+
+
+def conformed_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension with one spelling for each country and acquisition category."""
+    m = Models.from_dir(spark, tables_dir)
+    return conform.conformed_dim_customer(m.dim_customer, m.stg_customers, m.stg_acq_orders)
+
+
+def daily_activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily and weekly cohort curves of any length, pooled by cohort month."""
+    m = Models.from_dir(spark, tables_dir)
+    return rollup.daily_activity_rollup(m.activity_periods, m.window.as_of)
+
+
+def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of churning next month for the customers active in the last two months."""
+    m = Models.from_dir(spark, tables_dir)
+    last = m.window.last_reported_month
+    before = (last - dt.timedelta(days=1)).replace(day=1)
+    return churn_risk.churn_risk_scores(m.activity_periods, [before, last], last)
+
+
+def validated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set bad raw rows aside, rebuild every model from the others and publish them if all checks pass."""
+    m = Models.from_dir(spark, tables_dir)
+    return validated.validated_refresh(spark, m.raw, build.default_warehouse(spark, tables_dir), m.window)
