@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.llm.columns import bounded_slices, written
@@ -33,7 +33,7 @@ _OTHERS = r"[^a-z\x{C0}-\x{FF}]+"
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _END = np.uint64(0x110000)  # no letter has this code
 #: So many rotations are worked out at a time.
-ROTATIONS = 500_000
+ROTATIONS = 100_000
 
 
 def word_counts(docs: DataFrame, shortest: int = 7, fewest: int = 2) -> DataFrame:
@@ -72,11 +72,11 @@ def _sums(codes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rotations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ranges that each word enters: `range_a`, `range_b`, `id`, `n`, `lacks` and `counts`.
+    """The ranges that each word enters: `range_a`, `range_b`, `id`, `n` and `kind`.
 
-    `lacks` tells a word that lacks the skipped letter from those that have
-    one.  The same word can lack any letter of a run of equal ones; `counts`
-    marks a single place of each run, so that this pair is counted once.
+    A word that lacks the skipped letter is of kind 2, one that has it of kind 0
+    or 1.  A word can lack any letter of a run of equal ones; a single place of
+    each run is of kind 1, so that this pair is counted once.
     """
     for batch in bounded_slices(batches, "word", 250_000):
         words = batch.column("word").to_pylist()
@@ -103,10 +103,9 @@ def _rotations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     size = (end - behind).astype(np.uint64)
                     # the part behind the letter comes first in the rotation, then the mark, then the part before it
                     ranges.append(mixed(mixed(tail + _END * size) + mixed(top + (at - start).astype(np.uint64), 1)).view(np.int64))
-                counts = np.full(len(flat), True) if lacks else last_of_run[at]
+                kind = np.full(len(flat), 2, np.int8) if lacks else last_of_run[at].astype(np.int8)
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, ranges), pa.array(ids[word]), pa.array(n[word]), pa.array(np.full(len(flat), lacks)), pa.array(counts)],
-                    ["range_a", "range_b", "id", "n", "lacks", "counts"],
+                    [pa.array(column) for column in (*ranges, ids[word], n[word], kind)], ["range_a", "range_b", "id", "n", "kind"]
                 )
 
 
@@ -116,22 +115,28 @@ def near_words(words: DataFrame) -> DataFrame:
     `words` has distinct words with an `id` in their order and a number `n`.
     `best` is the near word of the greatest `n`, the first of those in order.
     """
-    entries = words.select("word", "id", "n").mapInArrow(
-        _rotations, "range_a long, range_b long, id long, n long, lacks boolean, counts boolean"
-    )
+    entries = words.select("word", "id", "n").mapInArrow(_rotations, "range_a long, range_b long, id long, n long, kind byte")
     # at most one word for each letter of the alphabet, and one without
-    ranges = entries.groupBy("range_a", "range_b").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("less"), "id", "lacks", "counts"))).alias("held"),
-        F.count_if("lacks").alias("lacking"),
-        F.count_if(~F.col("lacks") & F.col("counts")).alias("counted"),
-    )
-    own = ranges.where(F.size("held") > 1).select("*", F.posexplode("held").alias("at", "own"))
-    best = F.when(F.col("at") == 0, F.col("held")[1]).otherwise(F.col("held")[0])
-    others = F.when(F.col("own.lacks"), F.col("counted")).otherwise(
-        F.size("held") - F.col("lacking") - 1 + F.when(F.col("own.counts"), F.col("lacking")).otherwise(0)
+    in_range = Window.partitionBy("range_a", "range_b").orderBy(F.desc("n"), "id")
+    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = F.struct((-F.col("n")).alias("less"), "id")
+    scanned = entries.select(
+        "id",
+        "kind",
+        F.row_number().over(in_range).alias("at"),
+        F.first(held).over(whole).alias("first"),
+        F.nth_value(held, 2).over(whole).alias("second"),
+        F.count("*").over(whole).alias("held"),
+        F.count_if(F.col("kind") == 1).over(whole).alias("counted"),
+        F.count_if(F.col("kind") == 2).over(whole).alias("lacking"),
+    ).where("held > 1")
+    others = (
+        F.when(F.col("kind") == 2, F.col("counted"))
+        .when(F.col("kind") == 1, F.col("held") - 1)
+        .otherwise(F.col("held") - F.col("lacking") - 1)
     )
-    found = own.select("own.id", others.alias("others"), F.struct(best["less"].alias("less"), best["id"].alias("id")).alias("best"))
-    per_word = found.groupBy("id").agg(F.sum("others").alias("n_near"), F.min("best").alias("best"))
+    best = F.when(F.col("at") == 1, F.col("second")).otherwise(F.col("first"))
+    per_word = scanned.groupBy("id").agg(F.sum(others).alias("n_near"), F.min(best).alias("best"))
     return per_word.select("id", "n_near", F.struct((-F.col("best.less")).alias("n"), "best.id").alias("best"))
 
 
