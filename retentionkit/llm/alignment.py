@@ -28,12 +28,11 @@ FREQUENT = 200_000
 
 
 class TokenBytes:
-    """The bytes, lengths and decimal numbers of the tokens of a vocabulary."""
+    """The bytes and lengths of the tokens of a vocabulary."""
 
     def __init__(self, tokens: dict[int, bytes]):
         self.values = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.lengths = np.array([len(value) for value in self.values])
-        self.numbers = [str(i) for i in range(len(self.values))]
 
     def spell(self, ids: list[int], text: bytes) -> bool:
         """Whether the tokens are exactly the bytes of `text`."""
@@ -71,21 +70,32 @@ def _pieces(model_file: str) -> tuple:
     return model, TokenBytes(pieces)
 
 
-def common_ends(a: dict[int, int], b: dict[int, int]) -> tuple[list[int], list[int]]:
+def common_ends(a: dict[int, int], b: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """For each end that both have, in order, the indexes behind it."""
     ends = sorted(a.keys() & b.keys())
-    return list(map(a.__getitem__, ends)), list(map(b.__getitem__, ends))
+    return np.array([*map(a.__getitem__, ends)], dtype=np.int64), np.array([*map(b.__getitem__, ends)], dtype=np.int64)
 
 
-def _grouped(a: list[str], b: list[str], cuts_a: list[int], cuts_b: list[int]) -> str:
-    """The groups as text: numbers of a group with commas, a bar between the sides, semicolons between groups."""
-    groups, at_a, at_b = [], 0, 0
-    for to_a, to_b in zip(cuts_a, cuts_b, strict=True):
-        side_a = a[at_a] if to_a == at_a + 1 else ",".join(a[at_a:to_a])
-        side_b = b[at_b] if to_b == at_b + 1 else ",".join(b[at_b:to_b])
-        groups.append(f"{side_a}|{side_b}")
-        at_a, at_b = to_a, to_b
-    return ";".join(groups)
+@lru_cache(maxsize=1)
+def marked_numbers(n: int) -> list[str]:
+    """The decimal numbers below `n`, each followed by a comma, a bar and a semicolon in turn."""
+    return [f"{i}{mark}" for i in range(n) for mark in ",|;"]
+
+
+def grouped(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, numbers: list[str]) -> str:
+    """The groups as text: numbers of a group with commas, a bar between the sides, semicolons between groups.
+
+    Every group's a tokens stand before its b tokens, so each token's place is
+    its own index and the number of the other side's tokens up to there.
+    `numbers` comes from :func:`marked_numbers`.
+    """
+    marks = np.empty(len(a) + len(b), dtype=np.int64)
+    mark_a, mark_b = 3 * a, 3 * b
+    mark_a[cuts_a - 1] += 1
+    mark_b[cuts_b - 1] += 2
+    marks[np.arange(len(a)) + np.repeat(np.append(0, cuts_b[:-1]), np.diff(cuts_a, prepend=0))] = mark_a
+    marks[np.arange(len(b)) + np.repeat(cuts_a, np.diff(cuts_b, prepend=0))] = mark_b
+    return "".join(map(numbers.__getitem__, marks.tolist()))[:-1]
 
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
@@ -107,6 +117,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(byte_tokenizer, keeps_space=True, plain=True)
         bytes_a, (model, bytes_b) = _byte_tokens(byte_tokenizer), _pieces(piece_model)
+        numbers = marked_numbers(max(len(bytes_a.values), len(bytes_b.values)))
         for batch in bounded_slices(batches, "text"):
             texts = pc.fill_null(batch.column("text"), "")
             spaced = pc.binary_join_element_wise(" ", texts, "")
@@ -120,9 +131,9 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
                     rows.append((0, 0, 0, "", [], []))
                     continue
                 cuts_a, cuts_b = common_ends(bytes_a.behind_ends(a), bytes_b.behind_ends(b))
-                groups = _grouped([bytes_a.numbers[i] for i in in_a], [bytes_b.numbers[i] for i in ids_b], cuts_a, cuts_b)
+                groups = grouped(a, b, cuts_a, cuts_b, numbers)
                 # no token is empty, so one pair ends at each cut
-                linked = (a[np.array(cuts_a) - 1] << 32) + b[np.array(cuts_b) - 1]
+                linked = (a[cuts_a - 1] << 32) + b[cuts_b - 1]
                 rows.append((len(a), len(b), len(cuts_a), groups, *np.unique(linked, return_counts=True)))
             columns = list(zip(*rows, strict=True))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
