@@ -69,6 +69,8 @@ class ItemBlock:
     ids: list
     sets: list[np.ndarray]
     classes: list[SizeClass]
+    keys: np.ndarray
+    owners: np.ndarray
     words: int
     percent: int
 
@@ -78,10 +80,28 @@ class ItemBlock:
         lengths = np.diff(ends)
         classes = []
         sets = [np.unique(shingles[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        for power in sorted({int(n - 1).bit_length() for n in lengths.tolist() if n}):
-            own = np.flatnonzero((lengths > (1 << power) >> 1) & (lengths <= 1 << power))
+        different = np.array([len(s) for s in sets])
+        # few of a repetitive item's shingles differ, so they are a small part of a block of its size
+        repetitive = 4 * different < 3 * lengths
+        for power in sorted({int(n - 1).bit_length() for n in lengths[~repetitive].tolist() if n}):
+            own = np.flatnonzero(~repetitive & (lengths > (1 << power) >> 1) & (lengths <= 1 << power))
             classes.append(SizeClass.build(1 << power, own, sets))
-        return cls(ids, sets, classes, words, percent)
+        # a text that holds enough of an item holds one of any shingles that outnumber those it may lack
+        needed = [(i, sets[i][: (100 - percent) * len(sets[i]) // 100 + 1]) for i in np.flatnonzero(repetitive).tolist()]
+        keys = np.concatenate([np.zeros(0, np.uint64), *(own for _, own in needed)])
+        owners = np.repeat([i for i, _ in needed], [len(own) for _, own in needed]).astype(np.int64)
+        order = np.argsort(keys, kind="stable")
+        return cls(ids, sets, classes, keys[order], owners[order], words, percent)
+
+    def repetitive_candidates(self, shingles: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs (text, item) with one of the shingles by which a repetitive item is looked up."""
+        if not len(self.keys) or not len(shingles):
+            return set()
+        at = np.searchsorted(self.keys, shingles)
+        met = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] == shingles)
+        text = np.searchsorted(ends, met, side="right") - 1
+        pairs = np.unique(np.stack([text, at[met], np.searchsorted(self.keys, shingles[met], side="right")]), axis=1)
+        return {(text, item) for text, low, high in pairs.T.tolist() for item in self.owners[low:high].tolist()}
 
     def candidates(self, shingles: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
         """Pairs (text, item) with a common MinHash in two neighbouring blocks of the text."""
@@ -107,7 +127,7 @@ class ItemBlock:
         """(text, item, share of the item's shingles in the text) for each leaked item."""
         shingles, ends = shingle_hashes(pc.fill_null(texts, ""), self.words)
         leaks = []
-        for text, item in sorted(self.candidates(shingles, ends)):
+        for text, item in sorted(self.candidates(shingles, ends) | self.repetitive_candidates(shingles, ends)):
             held = np.isin(self.sets[item], shingles[ends[text] : ends[text + 1]]).sum()
             if 100 * held >= self.percent * len(self.sets[item]):
                 leaks.append((text, item, held / len(self.sets[item])))
