@@ -25,6 +25,8 @@ from retentionkit.operators import (
     days,
     lifecycle,
     mart,
+    metric_layer as layer,
+    month_pairs,
     profiles,
     quality,
     reports,
@@ -481,3 +483,14 @@ def validated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set bad raw rows aside, rebuild every model from the others and publish them if all checks pass."""
     m = Models.from_dir(spark, tables_dir)
     return validated.validated_refresh(spark, m.raw, build.default_warehouse(spark, tables_dir), m.window)
+
+
+def metric_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every retention metric by month, quarter and year, in total and per segment, published as a table."""
+    return _published(spark, tables_dir, layer.metric_layer(Models.from_dir(spark, tables_dir).monthly_activity), "metric_layer")
+
+
+def month_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers active in both of any two months, estimated from a published table with a summary per month."""
+    summaries = month_pairs.month_summaries(Models.from_dir(spark, tables_dir).monthly_activity_core)
+    return month_pairs.month_pair_overlap(_published(spark, tables_dir, summaries, "active_customer_summaries"))
