@@ -23,6 +23,7 @@ from retentionkit.operators import (
     coverage,
     cube,
     days,
+    forecast,
     lifecycle,
     mart,
     metric_layer as layer,
@@ -494,3 +495,10 @@ def month_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers active in both of any two months, estimated from a published table with a summary per month."""
     summaries = month_pairs.month_summaries(Models.from_dir(spark, tables_dir).monthly_activity_core)
     return month_pairs.month_pair_overlap(_published(spark, tables_dir, summaries, "active_customer_summaries"))
+
+
+def active_months_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months that each active customer is expected to stay active within a year, now and as forecast a year ago."""
+    m = Models.from_dir(spark, tables_dir)
+    last = m.window.last_reported_month
+    return forecast.active_months_forecast(m.subscription_periods, [last.replace(year=last.year - 1), last], last)
