@@ -21,7 +21,14 @@ from retentionkit.operators.days import expand_segments
 from retentionkit.schemas import MART_COLUMNS, RAW_SCHEMAS
 from retentionkit.sources.csv import load_csv
 from retentionkit.sources.tables import RawTables
-from retentionkit.sources.workspace import fresh_path, location_key, remove_own_folder, shared_path, write_version
+from retentionkit.sources.workspace import (
+    fresh_path,
+    location_key,
+    remove_own_folder,
+    shared_path,
+    versions,
+    write_version,
+)
 
 RAW_DATABASE = "raw"
 RAW_TABLES = ("customers", "activity", "acq_orders")
@@ -187,23 +194,18 @@ def full_refresh(
 def publish_mart_by_month(spark: SparkSession, mart_df: DataFrame, folder: str) -> DataFrame:
     """Write the mart with one folder per ``month_start_date`` and read it back.
 
-    A rerun replaces the folder's contents.  Readers filtering on the month
+    A rerun adds a version, which readers then take.  Readers filtering on the month
     get partition pruning and open only the months they need.  Rows are
     range-partitioned by (month, customer) first, so each task writes one or
     a few month folders and a large month is still split over many tasks.
     """
-    (
-        mart_df.repartitionByRange("month_start_date", "customer_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month_start_date")
-        .parquet(folder)
-    )
+    write_version(mart_df.repartitionByRange("month_start_date", "customer_id"), folder, partition_by=["month_start_date"])
     return read_mart_by_month(spark, folder)
 
 
 def read_mart_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    df = spark.read.option("basePath", folder).parquet(folder)
+    """The newest version of a mart written by :func:`publish_mart_by_month`."""
+    df = spark.read.parquet(versions(spark, folder)[-1])
     return df.withColumn("month_start_date", F.col("month_start_date").cast("date")).select(*MART_COLUMNS)
 
 
@@ -217,13 +219,7 @@ def publish_customer_day_activity(spark: SparkSession, segments: DataFrame, fold
     few month folders.
     """
     days_df = expand_segments(segments.repartitionByRange("month_start_date", "customer_id"))
-    (
-        days_df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month_start_date")
-        .parquet(folder)
-    )
-    df = spark.read.option("basePath", folder).parquet(folder)
+    df = spark.read.parquet(write_version(days_df, folder, partition_by=["month_start_date"]))
     return df.select(
         "customer_id", "date_day", F.col("month_start_date").cast("date").alias("month_start_date"), "covering_periods"
     )

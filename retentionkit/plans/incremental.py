@@ -20,7 +20,6 @@ store has one writer at a time.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ from retentionkit.config import DEFAULT_WINDOW, ReportWindow
 from retentionkit.operators import customers, mart, periods, staging
 from retentionkit.operators.coverage import customer_month_summary, fold_customer_months
 from retentionkit.schemas import MART_COLUMNS, MART_SCHEMA
-from retentionkit.sources.workspace import versions, write_version
+from retentionkit.sources.workspace import next_version, versions, write_version
 
 _SUMMARY = T.StructType(
     [
@@ -108,7 +107,7 @@ class MartStore:
         per_customer = fold_customer_months(_merged(_of_customers(self._summaries(spark), keys)), w.last_reported_month)
         attrs = customers.customer_attributes(_of_customers(stg_customers, keys), _of_customers(stg_acq_orders, keys))
         rebuilt = mart.mart_from_customer_masks(per_customer, attrs, w).unionByName(keys, allowMissingColumns=True)
-        rows = rebuilt.withColumn("merge", F.lit(time.time_ns())).select(*_MART.fieldNames())
+        rows = rebuilt.withColumn("merge", F.lit(next_version(spark, self.mart_folder)).cast("long")).select(*_MART.fieldNames())
         write_version(rows, self.mart_folder)
         if len(versions(spark, self.mart_folder)) > self.compact_after:
             self.compact(spark)

@@ -10,8 +10,8 @@ is missing it raises and the caller must configure it.
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,26 +64,40 @@ def location_key(tables_dir: str) -> str:
     return f"{readable or 'tables'}-{hashlib.sha256(path.encode()).hexdigest()[:24]}"
 
 
-def write_version(df: DataFrame, location: str, whole: bool = False) -> str:
+def _version_folders(spark: SparkSession, location: str, marker: str = "") -> list[str]:
+    """The folders of versions below ``location`` that hold ``marker``, in the order of their numbers."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"v[0-9]*{marker}")) or []
+    paths = [status.getPath().getParent() if marker else status.getPath() for status in found]
+    return sorted(path.toString() for path in paths)
+
+
+def next_version(spark: SparkSession, location: str) -> int:
+    """A number above that of every version below ``location``, unfinished ones included."""
+    folders = _version_folders(spark, location)
+    return int(folders[-1].rsplit("/", 1)[1][1:].split("-")[0]) + 1 if folders else 1
+
+
+def write_version(df: DataFrame, location: str, whole: bool = False, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the newest version below ``location`` and return its folder.
 
     ``whole`` marks a version that replaces the earlier ones of a log.
 
     A version counts once its success marker exists, which Spark creates last,
     so readers see the old version or the new one and never a part.  Earlier
-    versions stay, and so do results that still read them.
+    versions stay, and so do results that still read them.  Versions are numbered
+    from the highest one there, so their order doesn't depend on any clock.
     """
-    folder = f"{location.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}"
-    df.write.parquet(folder)
+    number = next_version(df.sparkSession, location)
+    folder = f"{location.rstrip('/')}/v{number:020d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}"
+    df.write.partitionBy(*partition_by).parquet(folder)
     return folder
 
 
 def versions(spark: SparkSession, location: str) -> list[str]:
     """The complete versions below ``location``, oldest first, from the last whole one on."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(location)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "v*/_SUCCESS"))
-    folders = sorted(status.getPath().getParent().toString() for status in found or [])
+    folders = _version_folders(spark, location, "/_SUCCESS")
     last_whole = max((i for i, folder in enumerate(folders) if folder.endswith(_WHOLE)), default=0)
     return folders[last_whole:]

@@ -21,7 +21,7 @@ from retentionkit.plans import incremental
 from retentionkit.plans.build import RAW_DATABASE
 from retentionkit.schemas import ACTIVITY
 from retentionkit.sources.csv import CSV_OPTIONS
-from retentionkit.streaming.sinks import replace_writer
+from retentionkit.streaming.sinks import latest_result, replace_writer
 
 ACTIVITY_KEY = ["customer_id", "subscription_id", "from_date", "to_date"]
 
@@ -101,7 +101,7 @@ def start_quality_counts(
     its NULL-subscription and inverted-period marks) and the first
     occurrence of every distinct row (streaming deduplication, whose state
     holds the distinct rows seen so far).  The result is a handful of
-    counters, emitted in complete mode and replacing one small folder per
+    counters, emitted in complete mode and replacing one small result per
     micro-batch.
     """
     every = rows.select(
@@ -137,7 +137,7 @@ def quality_counts_result(spark: SparkSession, result_folder: str) -> DataFrame:
             T.StructField("inverted", T.LongType()),
         ]
     )
-    c = spark.read.schema(schema).parquet(result_folder)
+    c = latest_result(spark, result_folder, schema)
     totals = c.agg(
         F.sum(F.when(F.col("kind") == "all", F.col("null_sub"))).alias("null_subscription_id"),
         F.sum(F.when(F.col("kind") == "all", F.col("inverted"))).alias("inverted_period"),
@@ -176,7 +176,7 @@ def start_active_customers_by_month(
     Each valid row is cut into the months it touches; the state deduplicates
     (month, customer) pairs and counts them per month, so late rows simply
     update old months.  The per-month counts (one row per calendar month)
-    are emitted in complete mode and replace one small folder per batch.
+    are emitted in complete mode and replace one small result per batch.
     """
     periods = rows.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
@@ -201,7 +201,7 @@ def active_customers_by_month_result(spark: SparkSession, result_folder: str) ->
     schema = T.StructType(
         [T.StructField("month_start_date", T.DateType()), T.StructField("active_customers", T.LongType())]
     )
-    return spark.read.schema(schema).parquet(result_folder)
+    return latest_result(spark, result_folder, schema)
 
 
 # --- the mart, kept current ----------------------------------------------------------------

@@ -8,7 +8,8 @@ import os
 from retentionkit.plans import build, queries
 from retentionkit.plans.models import Models
 from retentionkit.sources.tables import RawTables
-from retentionkit.sources.workspace import location_key, versions
+from retentionkit.sources.workspace import location_key, versions, write_version
+from retentionkit.streaming import sinks
 from tests import fixtures
 from tests.helpers import assert_same_bag, rows_of
 
@@ -39,7 +40,9 @@ def test_mart_by_month_reads_back_and_prunes(spark, sf001, scratch):
     plan = july._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month_start_date" in plan
     assert_same_bag(rows_of(july), rows_of(mart.where("month_start_date = DATE'2024-07-01'")))
-    assert os.path.isdir(os.path.join(folder, f"month_start_date={dt.date(2024, 7, 1)}"))
+    newest = versions(spark, folder)[-1].removeprefix("file:")
+    assert os.path.isdir(os.path.join(newest, f"month_start_date={dt.date(2024, 7, 1)}"))
+    assert back.count() == mart.count()  # what the first run returned is still there
 
 
 def test_result_stays_readable_after_a_republish(spark, scratch):
@@ -52,6 +55,25 @@ def test_result_stays_readable_after_a_republish(spark, scratch):
     assert len(versions(spark, location)) == 2
 
 
+def test_a_version_follows_those_numbered_by_a_fast_clock(spark, scratch):
+    ahead, rows = f"{scratch}/v{4 * 10**18:020d}-0000-whole", spark.range(3)
+    rows.write.parquet(ahead)
+    spark.range(1).write.parquet(f"{scratch}/values")  # not a version
+    added = write_version(rows, scratch)
+    assert [v.removeprefix("file:") for v in versions(spark, scratch)] == [ahead, added]
+    os.remove(f"{added}/_SUCCESS")  # as if the run had stopped
+    latest = write_version(rows, scratch)
+    assert latest > added and [v.removeprefix("file:") for v in versions(spark, scratch)] == [ahead, latest]
+
+
+def test_streaming_results_keep_the_last_few_versions(spark, scratch):
+    write = sinks.replace_writer(scratch)
+    for batch in range(sinks.KEPT + 2):
+        write(spark.range(batch), batch)
+    assert len(versions(spark, scratch)) == sinks.KEPT
+    assert sinks.latest_result(spark, scratch, spark.range(0).schema).count() == sinks.KEPT + 1
+
+
 def test_model_jobs_leave_their_view_or_table(spark, sf001):
     for job, name in [
         (queries.stg_customers, "stg_customers"),
