@@ -25,6 +25,7 @@ from retentionkit.llm import (
     sharding,
 )
 from retentionkit.llm import token_counts as counting
+from retentionkit.sources.workspace import location_key, shared_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,8 +33,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key() -> bytes:
-    """The key that PSEUDONYM_KEY names; without it, one for trial runs."""
-    return os.environ.get("PSEUDONYM_KEY", "trial").encode()
+    """The secret in PSEUDONYM_KEY.  There is no other, since whoever knows the key can undo the pseudonyms."""
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        raise RuntimeError("PSEUDONYM_KEY is not set; set it to a secret of your own before replacing personal data")
+    return key.encode()
 
 
 def tokenizer(file: str) -> str:
@@ -52,8 +56,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document in one of 16 shards of nearly equal bytes."""
-    return sharding.shard_documents(table(spark, tables_dir, "documents"))
+    """Every document in one of 16 shards of nearly equal bytes; the slot map is kept for the next run on the folder."""
+    slot_maps = shared_path(spark, "slot_maps", location_key(tables_dir))
+    return sharding.shard_documents(table(spark, tables_dir, "documents"), map_folder=slot_maps)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentionkit.llm.columns import written
+from retentionkit.sources.workspace import versions, write_version
 
 SLOTS = 8192
 
@@ -79,17 +80,18 @@ def map_table(spark: SparkSession, slot_map: SlotMap) -> DataFrame:
 
 
 def save_map(spark: SparkSession, slot_map: SlotMap, folder: str) -> None:
-    """Add a version of the map to `folder`; a version that is there already is an error."""
-    map_table(spark, slot_map).drop("version").coalesce(1).write.parquet(f"{folder.rstrip('/')}/version={slot_map.version}")
+    """Add a version of the map to `folder`; earlier ones stay."""
+    write_version(map_table(spark, slot_map).coalesce(1), folder)
 
 
-def load_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap:
-    """A stored version of the map, or the latest."""
-    table = spark.read.option("basePath", folder).parquet(folder)
-    if version is None:
-        version = table.agg(F.max("version")).first()[0]
-    rows = table.where(F.col("version") == version).orderBy("virtual_slot").collect()
-    return SlotMap(tuple(r.shard for r in rows), rows[0].n_shards, version)
+def load_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
+    """A stored version of the map, or the latest; None if there is none."""
+    folders = versions(spark, folder)
+    if not folders:
+        return None
+    table = spark.read.parquet(*folders).where(F.col("version") == version) if version else spark.read.parquet(folders[-1])
+    rows = table.orderBy("virtual_slot").collect()
+    return SlotMap(tuple(r.shard for r in rows), rows[0].n_shards, rows[0].version) if rows else None
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -110,7 +112,9 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     return placed.join(F.broadcast(starts), "virtual_slot").withColumn("slot", F.col("first") + F.col("place")).drop("first", "place")
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 16, n_slots: int = SLOTS) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, n_shards: int = 16, n_slots: int = SLOTS, map_folder: str | None = None
+) -> DataFrame:
     """Spread documents over `n_shards` shards of nearly equal bytes.
 
     Returns `doc_id`, `size` (UTF-8 bytes of the text plus 1; 1 for NULL),
@@ -118,7 +122,15 @@ def shard_documents(docs: DataFrame, n_shards: int = 16, n_slots: int = SLOTS) -
     where rows go after growth depends on sizes) and `virtual_slot`.  Records
     hash by id and text, so copies of one text spread like other rows; rows
     that repeat both share a slot.  NULL ids are hashed by their text.
+
+    `map_folder` keeps the slot map from run to run: the latest version there is
+    edited for the present sizes, so only as many slots move as the balance needs,
+    and saved as the next one if it changed.  A stored map keeps its number of
+    slots.  Without a folder the map is made anew.  One run at a time may use a folder.
     """
+    spark = docs.sparkSession
+    stored = load_map(spark, map_folder) if map_folder else None
+    n_slots = len(stored.shards) if stored else n_slots
     text = F.coalesce("text", F.lit(""))
     records = docs.select(
         "doc_id",
@@ -126,7 +138,10 @@ def shard_documents(docs: DataFrame, n_shards: int = 16, n_slots: int = SLOTS) -
         F.crc32(text.cast("binary")).alias("text_crc32"),
     ).withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(n_slots)).cast("int"))
     records = written(records, "records")
-    slot_map = build_map(slot_bytes(records), n_shards, n_slots)
+    sizes = slot_bytes(records)
+    slot_map = rebalance(stored, sizes, n_shards) if stored else build_map(sizes, n_shards, n_slots)
+    if map_folder and (not stored or (slot_map.shards, n_shards) != (stored.shards, stored.n_shards)):
+        save_map(spark, slot_map, map_folder)
     return assign_shards(records, slot_map).select(
         "doc_id",
         "size",

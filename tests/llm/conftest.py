@@ -9,6 +9,12 @@ import pytest
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+@pytest.fixture(autouse=True)
+def own_key(monkeypatch):
+    """A key made up for the tests."""
+    monkeypatch.setenv("PSEUDONYM_KEY", "made up for the tests")
+
+
 @pytest.fixture(scope="session")
 def words():
     """A text of made-up words: words(seed, n)."""

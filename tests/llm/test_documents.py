@@ -97,6 +97,34 @@ def test_rebalancing_moves_few_slots(spark, scratch):
     assert sharding.load_map(spark, f"{scratch}/map") == grown
 
 
+def test_a_second_run_edits_the_stored_map(spark, docs, words, scratch):
+    folder, texts = f"{scratch}/maps", [words(i, 20 + i % 90) for i in range(3000)]
+
+    def shards(texts, n_shards=4):
+        return {r.doc_id: r for r in sharding.shard_documents(docs(texts), n_shards, 512, folder).collect()}
+
+    assert sharding.load_map(spark, folder) is None
+    first = shards(texts)
+    assert shards(texts) == first and sharding.load_map(spark, folder).version == 1
+    # a tenth more text, then another shard: few documents move, and sizes stay even
+    grown = shards([*texts, *(words(i, 60) for i in range(300))])
+    assert sum(grown[i].shard != r.shard for i, r in first.items()) < 0.1 * len(first)
+    wider = shards(texts, 5)
+    moved = [i for i, r in first.items() if wider[i].shard != r.shard]
+    assert len(moved) < 0.3 * len(first) and sharding.load_map(spark, folder).n_shards == 5
+    for rows, n in ((grown, 4), (wider, 5)):
+        sizes = Counter()
+        for r in rows.values():
+            sizes[r.shard] += r.size
+        assert len(sizes) == n and max(sizes.values()) < 1.03 * sum(sizes.values()) / n
+
+
+def test_pseudonyms_need_a_key(monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY")
+    with pytest.raises(RuntimeError, match="PSEUDONYM_KEY"):
+        queries.pseudonym_key()
+
+
 def test_languages_of_held_out_texts(spark, sf01):
     rows = queries.document_languages(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet"), "doc_id")
     right, n = rows.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double")), F.count("*")).first()
