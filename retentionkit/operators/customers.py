@@ -30,8 +30,12 @@ def dim_customer(
     so the output stays hash-partitioned by ``customer_id`` and the mart's
     attribute join reuses that partitioning.
     """
-    bounds = customer_bounds(periods)
-    joined = customer_attributes(stg_customers, stg_acq_orders).join(bounds, on="customer_id", how="left")
+    return with_status(customer_attributes(stg_customers, stg_acq_orders), periods, as_of)
+
+
+def with_status(attributes: DataFrame, periods: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The dimension from rows that already have their country and category."""
+    joined = attributes.join(customer_bounds(periods), on="customer_id", how="left")
     return joined.select(
         "customer_id",
         "customer_country",
