@@ -317,19 +317,19 @@ def overlap_share_by_month(
 ) -> DataFrame:
     """Per month: active customers, those holding two or more subscriptions on one same day, and the share.
 
-    Same reduction as :func:`overlap_profile`, kept per customer-month: the
-    per-day subscription counts come from summing mask bits over the
-    customer's subscriptions.
+    A customer holds two subscriptions on one day exactly if the days that its
+    subscriptions cover in the month add up to more than the days in their union.
+    So two numbers per customer-month are enough.
     """
     usable = periods.where(F.col("customer_id").isNotNull())
     masks = month_day_masks(usable, ["customer_id", "subscription_id"], lo, hi)
     counted = F.when(F.col("subscription_id").isNotNull(), F.col("day_mask")).otherwise(F.lit(0).cast("long"))
     per_month = masks.groupBy("customer_id", "month_start_date").agg(
-        *[F.sum(mask_has_day(counted, i)).alias(f"d{i}") for i in range(31)]
+        F.sum(mask_days(counted)).alias("held_days"), F.bit_or(counted).alias("union")
     )
-    most = F.greatest(*[F.col(f"d{i}") for i in range(31)])
+    overlaps = F.col("held_days") > mask_days(F.col("union"))
     counts = per_month.groupBy("month_start_date").agg(
         F.count(F.lit(1)).cast("long").alias("active_customers"),
-        F.count_if(most >= 2).cast("long").alias("overlapping_customers"),
+        F.count_if(overlaps).cast("long").alias("overlapping_customers"),
     )
     return counts.withColumn("share", ratio(F.col("overlapping_customers"), F.col("active_customers")))
