@@ -16,6 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Months in one number, where each is a bit.
+WORD = 60
+
+
 def _one() -> Column:
     return F.lit(1).cast("long")
 
@@ -28,6 +32,12 @@ def _shr(value: Column, bits: Column | int) -> Column:
     return F.call_function("shiftright", value, bits if isinstance(bits, Column) else F.lit(bits))
 
 
+def bit_range(first: Column, last: Column) -> Column:
+    """Mask of the bits ``first`` .. ``last``, as far as they lie within 0 .. ``WORD - 1``."""
+    lo, hi = F.greatest(first, F.lit(0)), F.least(last, F.lit(WORD - 1))
+    return F.when(lo <= hi, _shl(_shl(_one(), hi - lo + 1) - 1, lo)).otherwise(F.lit(0).cast("long"))
+
+
 def span_mask(first_day: Column, last_day: Column) -> Column:
     """Mask of the days ``first_day`` .. ``last_day`` (same month, first <= last)."""
     width = F.datediff(last_day, first_day) + 1

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentionkit.config import CALENDAR_START
+from retentionkit.functions.coverage import WORD, bit_range, mask_days
 from retentionkit.functions.dates import whole_months_between
 from retentionkit.functions.rates import ratio
 from retentionkit.operators.reports import with_rates
@@ -139,17 +140,24 @@ def mart_consistency_checks(
     """Three checks with their violation counts: day totals, one acquisition, dense months.
 
     One pass: a per-customer aggregation (partial, one row per customer out)
-    followed by a global one.
+    followed by a global one.  A customer's distinct months are bits of a few
+    numbers, so no row per customer and month is held.
     """
     month = F.col("month_start_date")
+    number = (F.year(month) * 12 + F.month(month) - (calendar_start.year * 12 + calendar_start.month)).cast("int")
+    words = range(((last_month.year - calendar_start.year) * 12 + last_month.month - calendar_start.month) // WORD + 1)
+    held = {f"_w{w}": F.bit_or(bit_range(number - w * WORD, number - w * WORD)) for w in words}
+    # a month outside the reported ones is one too many
+    outside = F.count_if((number < 0) | (number >= len(words) * WORD))
     per_customer = mart.groupBy("customer_id").agg(
         F.count_if((F.col("active_days") + F.col("non_active_days")) != F.dayofmonth(F.last_day(month))).alias(
             "_bad_days"
         ),
         F.count_if(F.col("is_acquisition")).alias("_acquisitions"),
-        F.count_distinct("month_start_date").alias("_months"),
+        *(bits.alias(name) for name, bits in held.items()),
+        outside.alias("_outside"),
         F.min("cohort_month").alias("_cohort"),
-    )
+    ).withColumn("_months", sum((mask_days(F.col(name)) for name in held), F.col("_outside")))
     expected_months = whole_months_between(
         F.lit(last_month), F.greatest(F.col("_cohort"), F.lit(calendar_start))
     ) + 1
