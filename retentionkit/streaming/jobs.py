@@ -23,8 +23,6 @@ from retentionkit.schemas import ACTIVITY
 from retentionkit.sources.csv import CSV_OPTIONS
 from retentionkit.streaming.sinks import latest_result, replace_writer
 
-ACTIVITY_KEY = ["customer_id", "subscription_id", "from_date", "to_date"]
-
 
 def activity_stream(spark: SparkSession, landing: str, fmt: str = "csv", files_per_batch: int | None = None) -> DataFrame:
     """Activity rows from files landing in ``landing``, read with the declared schema.
@@ -97,56 +95,43 @@ def start_quality_counts(
 ) -> StreamingQuery:
     """Running data-quality counters over the activity stream.
 
-    Two branches of the same stream are counted together: every row (with
-    its NULL-subscription and inverted-period marks) and the first
-    occurrence of every distinct row (streaming deduplication, whose state
-    holds the distinct rows seen so far).  The result is a handful of
-    counters, emitted in complete mode and replacing one small result per
-    micro-batch.
+    The state has a row for each customer's subscription: how many rows it has,
+    how many of them are inverted, and its distinct periods as one number each.
+    So it holds far fewer rows than the stream, and a row repeated at any time is
+    recognised.  The totals of each micro-batch replace one small result.
     """
-    every = rows.select(
-        F.lit("all").alias("kind"),
-        F.col("subscription_id").isNull().cast("long").alias("null_sub"),
-        (F.col("to_date") < F.col("from_date")).cast("long").alias("inverted"),
-    )
-    first = rows.dropDuplicates(ACTIVITY_KEY).select(
-        F.lit("distinct").alias("kind"), F.lit(0).cast("long").alias("null_sub"), F.lit(0).cast("long").alias("inverted")
-    )
-    counters = every.unionByName(first).groupBy("kind").agg(
+    # NULL dates count as a day that no calendar has
+    start, end = (F.coalesce(F.unix_date(day), F.lit(-(1 << 31))).cast("long") for day in ("from_date", "to_date"))
+    subscriptions = rows.groupBy("customer_id", "subscription_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("null_sub").alias("null_sub"),
-        F.sum("inverted").alias("inverted"),
+        F.count_if(F.col("to_date") < F.col("from_date")).alias("inverted"),
+        F.collect_set(F.shiftleft(start, 32).bitwiseOR(end.bitwiseAND((1 << 32) - 1))).alias("periods"),
     )
+    write = replace_writer(result_folder)
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        totals = {
+            "null_subscription_id": F.sum(F.when(F.col("subscription_id").isNull(), F.col("n"))),
+            "inverted_period": F.sum("inverted"),
+            "repeated_rows": F.sum(F.col("n") - F.size("periods")),
+            "rows": F.sum("n"),
+        }
+        write(batch.agg(*(total.alias(check) for check, total in totals.items())), batch_id)
+
     return _start(
-        counters,
+        subscriptions,
         checkpoint,
         "quality_counts",
         output_mode="complete",
-        foreach_batch=replace_writer(result_folder),
+        foreach_batch=write_totals,
         available_now=available_now,
     )
 
 
 def quality_counts_result(spark: SparkSession, result_folder: str) -> DataFrame:
     """``check, violations`` from the latest committed counters."""
-    schema = T.StructType(
-        [
-            T.StructField("kind", T.StringType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("null_sub", T.LongType()),
-            T.StructField("inverted", T.LongType()),
-        ]
-    )
-    c = latest_result(spark, result_folder, schema)
-    totals = c.agg(
-        F.sum(F.when(F.col("kind") == "all", F.col("null_sub"))).alias("null_subscription_id"),
-        F.sum(F.when(F.col("kind") == "all", F.col("inverted"))).alias("inverted_period"),
-        (
-            F.sum(F.when(F.col("kind") == "all", F.col("n")))
-            - F.coalesce(F.sum(F.when(F.col("kind") == "distinct", F.col("n"))), F.lit(0))
-        ).alias("repeated_rows"),
-        F.sum(F.when(F.col("kind") == "all", F.col("n"))).alias("rows"),
-    )
+    schema = T.StructType([T.StructField(check, T.LongType()) for check in QUALITY_CHECKS])
+    totals = latest_result(spark, result_folder, schema).agg(*(F.sum(check).alias(check) for check in QUALITY_CHECKS))
     return totals.select(
         F.explode(
             F.array(
