@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from retentionkit.config import DEFAULT_WINDOW
+from retentionkit.functions.coverage import WORD, bit_range, mask_has_day
 from retentionkit.operators import staging
-from retentionkit.operators.coverage import month_pieces
 from retentionkit.plans import incremental
 from retentionkit.plans.build import RAW_DATABASE
 from retentionkit.schemas import ACTIVITY
@@ -158,26 +158,38 @@ def start_active_customers_by_month(
 ) -> StreamingQuery:
     """Distinct customers with a covered day, per calendar month, kept current as rows arrive.
 
-    Each valid row is cut into the months it touches; the state deduplicates
-    (month, customer) pairs and counts them per month, so late rows simply
-    update old months.  The per-month counts (one row per calendar month)
-    are emitted in complete mode and replace one small result per batch.
+    The state has one row for each customer, whose months are bits of a few
+    numbers.  Rows are folded into these before they are shuffled, and late rows
+    simply set bits of old months.  The per-month counts (one row per calendar
+    month) are worked out from all customers' bits and replace one small result
+    per micro-batch.
     """
-    periods = rows.where(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        F.col("from_date").alias("subscription_period_start_date"),
-        F.col("to_date").alias("subscription_period_end_date"),
-    )
-    pairs = month_pieces(periods, ["customer_id"], lo, hi).select("month_start_date", "customer_id")
-    counts = pairs.dropDuplicates(["month_start_date", "customer_id"]).groupBy("month_start_date").agg(
-        F.count(F.lit(1)).cast("long").alias("active_customers")
+    first_day, last_day = F.greatest("from_date", F.lit(lo)), F.least("to_date", F.lit(hi))
+    covers = F.col("customer_id").isNotNull() & (F.col("to_date") >= F.col("from_date")) & (last_day >= first_day)
+
+    def month_number(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day) - (lo.year * 12 + lo.month)
+
+    words = range(((hi.year - lo.year) * 12 + hi.month - lo.month) // WORD + 1)
+    months = rows.where(covers).select("customer_id", month_number(first_day).alias("first"), month_number(last_day).alias("last"))
+    customers = months.groupBy("customer_id").agg(
+        *(F.bit_or(bit_range(F.col("first") - w * WORD, F.col("last") - w * WORD)).alias(f"w{w}") for w in words)
     )
+    write = replace_writer(result_folder)
+
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        each = batch.select(F.posexplode(F.array(*(f"w{w}" for w in words))).alias("w", "bits"))
+        sums = each.groupBy("w").agg(F.array(*(F.sum(mask_has_day(F.col("bits"), i)) for i in range(WORD))).alias("n"))
+        counts = sums.select("w", F.posexplode("n").alias("i", "active_customers")).where("active_customers > 0")
+        month = F.add_months(F.lit(lo.replace(day=1)), F.col("w") * WORD + F.col("i")).alias("month_start_date")
+        write(counts.select(month, "active_customers"), batch_id)
+
     return _start(
-        counts,
+        customers,
         checkpoint,
         "active_customers_by_month",
         output_mode="complete",
-        foreach_batch=replace_writer(result_folder),
+        foreach_batch=write_counts,
         available_now=available_now,
     )
 
