@@ -19,13 +19,21 @@ from retentionkit.config import DEFAULT_WINDOW, ReportWindow
 from retentionkit.operators import customer_profiles, customers, mart, periods, staging
 from retentionkit.schemas import ACTIVITY
 
+#: Activity rows in a part, about; its mart has some ten times as many.
+PART_ROWS = 250_000
+
+
+def parts_for(activity: DataFrame, least: int = 16) -> int:
+    """How many parts suit so much activity, so that they stay as small when it grows."""
+    return max(least, -(-activity.count() // PART_ROWS))
+
 
 @dataclass(frozen=True)
 class CustomerTables:
     """Tables `<name>_periods`, `_dim_customer`, `_mart` and `_profiles`, with their files below `root`.
 
     `root` is a new folder for each `create`, and one process at a time applies
-    activity.  `parts` is their number, for parts of some hundred megabytes.
+    activity.  `parts` is their number (see :func:`parts_for`).
     """
 
     root: str
