@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 _WHOLE = "-whole"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -80,6 +82,20 @@ def next_version(spark: SparkSession, location: str) -> int:
     return int(folders[-1].rsplit("/", 1)[1][1:].split("-")[0]) + 1 if folders else 1
 
 
+@contextmanager
+def _open_folders(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep the files of several partition folders open, instead of sorting (and spilling) all rows by folder first."""
+    before = spark.conf.get(_OPEN_FILES, None)
+    spark.conf.set(_OPEN_FILES, "32")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES)
+        else:
+            spark.conf.set(_OPEN_FILES, before)
+
+
 def write_version(df: DataFrame, location: str, whole: bool = False, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the newest version below ``location`` and return its folder.
 
@@ -92,7 +108,8 @@ def write_version(df: DataFrame, location: str, whole: bool = False, partition_b
     """
     number = next_version(df.sparkSession, location)
     folder = f"{location.rstrip('/')}/v{number:020d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}"
-    df.write.partitionBy(*partition_by).parquet(folder)
+    with _open_folders(df.sparkSession):
+        df.write.partitionBy(*partition_by).parquet(folder)
     return folder
 
 
