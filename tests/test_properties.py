@@ -48,14 +48,14 @@ def odd_periods(draw):
 
 
 def brute_force(rows, window: ReportWindow):
-    """Active days per (customer, month) by listing every covered day; NULL ids are one customer."""
+    """Active days per (customer, month) by listing every covered day; NULL ids are one customer, without active days."""
     days: dict = {}
     first: dict = {}
     for cid, _sid, s, e in rows:
         if s is None:
             continue
         first[cid] = min(first.get(cid, s), s)
-        if e is None or e < s:
+        if cid is None or e is None or e < s:
             continue
         d = s
         while d <= e:
