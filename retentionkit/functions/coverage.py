@@ -32,9 +32,9 @@ def _shr(value: Column, bits: Column | int) -> Column:
     return F.call_function("shiftright", value, bits if isinstance(bits, Column) else F.lit(bits))
 
 
-def bit_range(first: Column, last: Column) -> Column:
-    """Mask of the bits ``first`` .. ``last``, as far as they lie within 0 .. ``WORD - 1``."""
-    lo, hi = F.greatest(first, F.lit(0)), F.least(last, F.lit(WORD - 1))
+def bit_range(first: Column, last: Column, size: int = WORD) -> Column:
+    """Mask of the bits ``first`` .. ``last``, as far as they lie within 0 .. ``size - 1``."""
+    lo, hi = F.greatest(first, F.lit(0)), F.least(last, F.lit(size - 1))
     return F.when(lo <= hi, _shl(_shl(_one(), hi - lo + 1) - 1, lo)).otherwise(F.lit(0).cast("long"))
 
 

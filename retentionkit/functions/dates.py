@@ -34,6 +34,11 @@ def days_in_month(month: Column) -> Column:
     return F.dayofmonth(F.last_day(month)).cast("long")
 
 
+def month_number(day: Column) -> Column:
+    """Calendar months since the year 0, so that differences count months."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def whole_months_between(later_month: Column, earlier_month: Column) -> Column:
     """Whole calendar months between two month starts."""
     return F.months_between(later_month, earlier_month).cast("long")

@@ -12,16 +12,19 @@ map task, whatever share of the rows a single customer holds.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from calendar import monthrange
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentionkit.functions.coverage import mask_days, span_mask
-from retentionkit.functions.dates import month_sequence, month_start
+from retentionkit.functions.coverage import bit_range, mask_days, span_mask
+from retentionkit.functions.dates import month_number, month_sequence, month_start
 
 START = "subscription_period_start_date"
 END = "subscription_period_end_date"
+#: Bits of a number that holds the days of two months, 31 for each.
+TWO_MONTHS = 62
 
 
 def _clip(start: Column, end: Column, lo: dt.date | None, hi: dt.date | None) -> tuple[Column, Column]:
@@ -155,3 +158,55 @@ def customer_month_masks(
     row per month.
     """
     return fold_customer_months(customer_month_summary(periods, lo, hi, start, end))
+
+
+def customer_days(periods: DataFrame, lo: dt.date, hi: dt.date, start: str = START, end: str = END) -> DataFrame:
+    """One row per customer: ``customer_id, first_active_date`` and the covered ``days`` from ``lo`` to ``hi``.
+
+    ``days`` has a number for every two months from ``lo``'s on; :func:`month_mask`
+    reads a month from it.  ``first_active_date`` is the earliest start over *all*
+    periods, including those that cover no day.  A single aggregation by customer,
+    so the table is shuffled once, with a row per customer from each map task.
+    """
+
+    def position(day: Column) -> Column:
+        return (month_number(day) - month_number(F.lit(lo))) * 31 + F.dayofmonth(day) - 1
+
+    s, e = _clip(F.col(start), F.col(end), lo, hi)
+    covers = F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) >= F.col(start)) & (s <= e)
+    spans = periods.select(
+        "customer_id", F.col(start).alias("_start"), F.when(covers, position(s)).alias("_s"), F.when(covers, position(e)).alias("_e")
+    )
+    numbers = F.sequence((F.col("_s") / TWO_MONTHS).cast("int"), (F.col("_e") / TWO_MONTHS).cast("int"))
+    pieces = spans.select("*", F.explode_outer(numbers).alias("_i"))
+    offset = F.col("_i") * TWO_MONTHS
+    pieces = pieces.select("customer_id", "_start", "_i", bit_range(F.col("_s") - offset, F.col("_e") - offset, TWO_MONTHS).alias("_days"))
+    return _united(pieces, "_start", lambda i: F.when(F.col("_i") == i, F.col("_days")), lo, hi)
+
+
+def merge_customer_days(found: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """One row per customer from several results of :func:`customer_days` with the same bounds."""
+    return _united(found, "first_active_date", lambda i: F.get("days", F.lit(i)), lo, hi)
+
+
+def _year_months(lo: dt.date, hi: dt.date) -> list[tuple[int, int]]:
+    """Year and month of an even number of months from ``lo``'s on, ``hi``'s included."""
+    first, n = lo.year * 12 + lo.month - 1, max(0, (hi.year - lo.year) * 12 + hi.month - lo.month) // 2 + 1
+    return [(m // 12, m % 12 + 1) for m in range(first, first + 2 * n)]
+
+
+def _united(rows: DataFrame, first: str, number: Callable[[int], Column], lo: dt.date, hi: dt.date) -> DataFrame:
+    lengths = [monthrange(year, month)[1] for year, month in _year_months(lo, hi)]
+    # a period that goes on after a short month has set the bits of its missing days, too
+    real = [(1 << one) - 1 | ((1 << other) - 1) << 31 for one, other in zip(lengths[::2], lengths[1::2], strict=True)]
+    united = rows.groupBy("customer_id").agg(
+        F.min(first).alias("first_active_date"), *(F.bit_or(number(i)).alias(f"_{i}") for i in range(len(real)))
+    )
+    days = F.array(*(F.coalesce(f"_{i}", F.lit(0).cast("long")).bitwiseAND(mask) for i, mask in enumerate(real)))
+    return united.select("customer_id", "first_active_date", days.alias("days"))
+
+
+def month_mask(days: Column, i: Column) -> Column:
+    """The day mask of the month that is ``i`` months after the first of ``days``."""
+    two = F.get(days, F.shiftright(i, 1))
+    return F.call_function("shiftright", two, i.bitwiseAND(1) * 31).bitwiseAND((1 << 31) - 1)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from retentionkit.operators import days, lifecycle
+from retentionkit.operators import days, lifecycle, staging
 from retentionkit.plans.by_customer import PART_ROWS, parts_for
+from retentionkit.plans.incremental import MartStore
 from retentionkit.plans.models import Models
-from retentionkit.sources.workspace import write_version
+from retentionkit.sources.workspace import versions, write_version
 from tests import fixtures
 
 
@@ -57,3 +58,14 @@ def test_folders_are_written_without_sorting_the_rows(spark, scratch):
     folder = write_version(spark.range(100).selectExpr("id", "id % 3 AS k"), f"{scratch}/t", partition_by=["k"])
     assert spark.read.parquet(folder).where("k = 1").count() == 33
     assert spark.conf.get(setting, None) == before
+
+
+def test_a_merge_stores_a_row_for_each_customer(spark, scratch):
+    rows = [(1, 10, dt.date(2016, 3, 5), dt.date(2016, 4, 30)), (2, 20, dt.date(2024, 2, 20), dt.date(2024, 3, 9))]
+    raw = fixtures.raw_tables(spark, rows, [(1, "DE"), (2, "DE")], [])
+    store = MartStore(f"{scratch}/store")
+    store.initialize(spark)
+    store.merge(spark, raw.activity, staging.stg_customers(raw.customers), staging.stg_acq_orders(raw.acq_orders))
+    assert [spark.read.parquet(versions(spark, folder)[-1]).count() for folder in (store.summary_folder, store.mart_folder)] == [2, 2]
+    active = {(r.customer_id, str(r.month_start_date)): r.active_days for r in store.mart(spark).where("is_active").collect()}
+    assert active == {(1, "2016-03-01"): 27, (1, "2016-04-01"): 30, (2, "2024-02-01"): 10, (2, "2024-03-01"): 9}

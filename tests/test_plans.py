@@ -54,9 +54,9 @@ def test_mart_shuffles(spark, sf001):
         text = plan_text(lazy(spark, sf001, "monthly_activity"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # (customer, month) masks, per-customer masks, customers and acquisition orders; the grid is
+    # per-customer days, customers and acquisition orders; the grid is
     # generated after the per-customer exchange and joined without another one
-    assert text.count("Exchange hashpartitioning") == 4
+    assert text.count("Exchange hashpartitioning") == 3
     assert "ReadSchema: struct<customer_id:bigint,from_date:date,to_date:date>" in text
     assert "partial_bit_or" in text
     lines = text.splitlines()
