@@ -216,9 +216,9 @@ def start_monthly_activity(
     """Maintain the mart in ``store`` as activity arrives, late rows included.
 
     Each micro-batch is merged into the store (see
-    :class:`retentionkit.plans.incremental.MartStore`): its day masks and
+    :class:`retentionkit.plans.incremental.MartStore`): its days and
     earliest starts are folded into the stored summaries and the touched
-    customers' rows are rebuilt.  A late row with an old start therefore moves
+    customers' mart is worked out anew.  A late row with an old start therefore moves
     cohort months, day counts and flags of earlier months, and a same-start
     row with a later end extends the covered days.  A replayed batch merges
     to the same state, so a restart from the checkpoint neither loses nor
@@ -230,11 +230,6 @@ def start_monthly_activity(
     stg_acq = staging.stg_acq_orders(acq_orders)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # the merge reads the micro-batch several times; keep it for the call only
-        batch.persist()
-        try:
-            store.merge(spark, batch, stg_customers, stg_acq)
-        finally:
-            batch.unpersist()
+        store.merge(spark, batch, stg_customers, stg_acq)
 
     return _start(rows, checkpoint, "monthly_activity", foreach_batch=merge, available_now=available_now)
