@@ -41,6 +41,10 @@ MODEL_TABLES = (
 )
 
 
+#: Month folders that a task keeps open: the months of twenty years.
+MART_MONTHS = 240
+
+
 def default_warehouse(spark: SparkSession, tables_dir: str) -> str:
     return shared_path(spark, "warehouse", location_key(tables_dir))
 
@@ -195,11 +199,11 @@ def publish_mart_by_month(spark: SparkSession, mart_df: DataFrame, folder: str)
     """Write the mart with one folder per ``month_start_date`` and read it back.
 
     A rerun adds a version, which readers then take.  Readers filtering on the month
-    get partition pruning and open only the months they need.  Rows are
-    range-partitioned by (month, customer) first, so each task writes one or
-    a few month folders and a large month is still split over many tasks.
+    get partition pruning and open only the months they need.  Each task writes
+    its customers' rows to all of their months: there is one row for each customer and
+    month, by far the most that the job handles, and none of them is shuffled or sorted.
     """
-    write_version(mart_df.repartitionByRange("month_start_date", "customer_id"), folder, partition_by=["month_start_date"])
+    write_version(mart_df, folder, partition_by=["month_start_date"], open_folders=MART_MONTHS)
     return read_mart_by_month(spark, folder)
 
 

@@ -83,10 +83,10 @@ def next_version(spark: SparkSession, location: str) -> int:
 
 
 @contextmanager
-def _open_folders(spark: SparkSession) -> Iterator[None]:
+def _open_folders(spark: SparkSession, number: int) -> Iterator[None]:
     """Let a task keep the files of several partition folders open, instead of sorting (and spilling) all rows by folder first."""
     before = spark.conf.get(_OPEN_FILES, None)
-    spark.conf.set(_OPEN_FILES, "32")
+    spark.conf.set(_OPEN_FILES, str(number))
     try:
         yield
     finally:
@@ -96,10 +96,11 @@ def _open_folders(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_OPEN_FILES, before)
 
 
-def write_version(df: DataFrame, location: str, whole: bool = False, partition_by: Sequence[str] = ()) -> str:
+def write_version(df: DataFrame, location: str, whole: bool = False, partition_by: Sequence[str] = (), open_folders: int = 32) -> str:
     """Write ``df`` as the newest version below ``location`` and return its folder.
 
-    ``whole`` marks a version that replaces the earlier ones of a log.
+    ``whole`` marks a version that replaces the earlier ones of a log.  A task writes
+    to up to ``open_folders`` partition folders at once, and sorts its rows if there are more.
 
     A version counts once its success marker exists, which Spark creates last,
     so readers see the old version or the new one and never a part.  Earlier
@@ -108,7 +109,7 @@ def write_version(df: DataFrame, location: str, whole: bool = False, partition_b
     """
     number = next_version(df.sparkSession, location)
     folder = f"{location.rstrip('/')}/v{number:020d}-{uuid.uuid4().hex[:8]}{_WHOLE if whole else ''}"
-    with _open_folders(df.sparkSession):
+    with _open_folders(df.sparkSession, open_folders):
         df.write.partitionBy(*partition_by).parquet(folder)
     return folder
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from retentionkit.operators import days, lifecycle, staging
+from retentionkit.plans import build
 from retentionkit.plans.by_customer import PART_ROWS, parts_for
 from retentionkit.plans.incremental import MartStore
 from retentionkit.plans.models import Models
@@ -69,3 +72,13 @@ def test_a_merge_stores_a_row_for_each_customer(spark, scratch):
     assert [spark.read.parquet(versions(spark, folder)[-1]).count() for folder in (store.summary_folder, store.mart_folder)] == [2, 2]
     active = {(r.customer_id, str(r.month_start_date)): r.active_days for r in store.mart(spark).where("is_active").collect()}
     assert active == {(1, "2016-03-01"): 27, (1, "2016-04-01"): 30, (2, "2024-02-01"): 10, (2, "2024-03-01"): 9}
+
+
+def test_month_folders_are_written_without_moving_rows(spark, scratch):
+    rows = [(c, c, dt.date(2024, 5, 1), dt.date(2024, 6, 9)) for c in (1, 2)]
+    mart = Models(fixtures.raw_tables(spark, rows, [], [])).monthly_activity
+    by_customer = spark.sparkContext.parallelize(mart.orderBy("customer_id", "month_start_date").collect(), 2)
+    build.publish_mart_by_month(spark, spark.createDataFrame(by_customer, mart.schema), f"{scratch}/months")
+    written = spark.read.parquet(versions(spark, f"{scratch}/months")[-1])
+    files = written.select("month_start_date", F.input_file_name().alias("file")).distinct().groupBy("month_start_date").count()
+    assert [r["count"] for r in files.collect()] == [2, 2, 2]
