@@ -45,12 +45,31 @@ def check_period_order(stg_activity: DataFrame) -> DataFrame:
     return check_expression(stg_activity, F.col("to_date") >= F.col("from_date"))
 
 
+def repeated_months(df: DataFrame, key: str, month: str) -> DataFrame:
+    """One row with the number of combinations of ``key`` and date on more than one row, as ``failures``.
+
+    Made for tables with a row for each month: a year's months are counted side by
+    side, so a key takes a row for each year and day of the month.  Any date is
+    told from any other, and NULLs group together.
+    """
+    date = F.col(month)
+    # a NULL date has no year, so that it can't meet a January
+    number = F.coalesce(F.month(date), F.lit(1))
+    counts = [F.count_if(number == i).alias(f"_{i}") for i in range(1, 13)]
+    years = df.groupBy(key, F.year(date).alias("_year"), F.dayofmonth(date).alias("_day")).agg(*counts)
+    repeated = F.size(F.filter(F.array(*(f"_{i}" for i in range(1, 13))), lambda n: n > 1))
+    return years.agg(F.coalesce(F.sum(repeated), F.lit(0)).cast("long").alias("failures"))
+
+
 @dataclass(frozen=True)
 class Assertion:
     check_id: int
     model: str
-    kind: str  # "unique", "not_null", "order" or "combination"
+    kind: str  # "unique", "not_null", "order", "combination" or "months", a combination of a key and a month
     columns: tuple[str, ...]
+    #: The first columns by which rows are brought together, for tables whose rows don't repeat:
+    #: counting them before they are moved would only take memory.
+    dealt_by: int = 0
 
 
 # The eleven assertions of the published build, in report order.
@@ -69,29 +88,32 @@ ASSERTIONS = (
         "fct_customer_subscription_period",
         "combination",
         ("customer_id", "subscription_id", "subscription_period_start_date"),
+        dealt_by=2,
     ),
-    Assertion(11, "fct_customer_monthly_activity", "combination", ("customer_id", "month_start_date")),
+    Assertion(11, "fct_customer_monthly_activity", "months", ("customer_id", "month_start_date")),
 )
 
 
 def failures(assertion: Assertion, df: DataFrame) -> DataFrame:
     """One row ``(check_id, model, failures)`` for an assertion over ``df``."""
+    named = [F.lit(assertion.check_id).cast("long").alias("check_id"), F.lit(assertion.model).alias("model"), "failures"]
+    if assertion.kind == "months":
+        return repeated_months(df, *assertion.columns).select(*named)
     if assertion.kind == "not_null":
         violations = check_not_null(df, assertion.columns[0])
     elif assertion.kind == "unique":
         violations = check_unique(df, assertion.columns[0])
     elif assertion.kind == "combination":
-        violations = check_unique_combination(df, list(assertion.columns))
+        rows = df.select(*assertion.columns)
+        if assertion.dealt_by:
+            rows = rows.repartition(*assertion.columns[: assertion.dealt_by])
+        violations = check_unique_combination(rows, list(assertion.columns))
     elif assertion.kind == "order":
         start, end = assertion.columns
         violations = check_expression(df, F.col(end) >= F.col(start))
     else:
         raise ValueError(f"unknown assertion kind {assertion.kind!r}")
-    return violations.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit(assertion.check_id).cast("long").alias("check_id"),
-        F.lit(assertion.model).alias("model"),
-        "failures",
-    )
+    return violations.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(*named)
 
 
 def _model_failures(model: str, assertions: list[Assertion], df: DataFrame) -> DataFrame:
@@ -101,6 +123,8 @@ def _model_failures(model: str, assertions: list[Assertion], df: DataFrame) -> D
     partial aggregation); not-null, order, unique and combination counts are
     all functions of those groups and their row counts.
     """
+    if len(assertions) == 1:
+        return failures(assertions[0], df)
     keys: list[str] = []
     for a in assertions:
         keys += [c for c in a.columns if c not in keys]

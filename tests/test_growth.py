@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retentionkit.operators import days, lifecycle, staging
+from retentionkit.operators import days, lifecycle, quality, staging
 from retentionkit.plans import build
 from retentionkit.plans.by_customer import PART_ROWS, parts_for
 from retentionkit.plans.incremental import MartStore
@@ -82,3 +82,21 @@ def test_month_folders_are_written_without_moving_rows(spark, scratch):
     written = spark.read.parquet(versions(spark, f"{scratch}/months")[-1])
     files = written.select("month_start_date", F.input_file_name().alias("file")).distinct().groupBy("month_start_date").count()
     assert [r["count"] for r in files.collect()] == [2, 2, 2]
+
+
+def test_repeated_months_are_counted_by_year(spark):
+    # made up: repeats of a month, of another day, of a NULL date and of a NULL customer
+    rows = [(1, "2024-01-01")] * 3 + [(1, "2024-02-01"), (1, "2023-01-01"), (1, "2024-01-02"), (2, "2024-01-02"), (2, None)]
+    rows += [(2, "2024-01-02"), (2, None), (None, "2024-05-01"), (None, "2024-05-01"), (None, None), (3, None), (3, "2024-01-01")]
+    mart = spark.createDataFrame(rows, "customer_id long, month_start_date string").withColumn(
+        "month_start_date", F.col("month_start_date").cast("date")
+    )
+    assert quality.repeated_months(mart, "customer_id", "month_start_date").first().failures == 4
+    assert quality.check_unique_combination(mart, mart.columns).count() == 4
+    assert quality.repeated_months(mart.limit(0), "customer_id", "month_start_date").first().failures == 0
+
+
+def test_the_report_moves_no_row_for_each_month(spark):
+    m = Models(fixtures.raw_tables(spark, [(1, 10, dt.date(2016, 3, 5), dt.date(2016, 4, 4))], [(1, "DE")], []))
+    moved = [line for line in _plan(quality.quality_report(m.as_dict(spark))).splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not [line for line in moved if "month_start_date" in line]
