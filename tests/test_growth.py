@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retentionkit.operators import days, lifecycle, quality, staging
-from retentionkit.plans import build
+from retentionkit.operators import acceptance, days, lifecycle, periods, quality, staging
+from retentionkit.plans import build, validated
 from retentionkit.plans.by_customer import PART_ROWS, parts_for
 from retentionkit.plans.incremental import MartStore
 from retentionkit.plans.models import Models
@@ -100,3 +100,16 @@ def test_the_report_moves_no_row_for_each_month(spark):
     m = Models(fixtures.raw_tables(spark, [(1, 10, dt.date(2016, 3, 5), dt.date(2016, 4, 4))], [(1, "DE")], []))
     moved = [line for line in _plan(quality.quality_report(m.as_dict(spark))).splitlines() if "Exchange hashpartitioning" in line]
     assert moved and not [line for line in moved if "month_start_date" in line]
+
+
+def test_accepted_activity_is_arranged_once(spark):
+    rows = [(c, c, dt.date(2024, 5, 1), dt.date(2024, 6, 9)) for c in (1, 1, 2)]
+    graded = validated.graded_by_subscription(fixtures.raw_tables(spark, rows, [], [])).persist()
+    try:
+        assert graded.count() == 2
+        activity = acceptance.accepted(graded)
+        for df in (periods.subscription_periods(activity), quality.check_unique_combination(activity, activity.columns)):
+            above = _plan(df).split("InMemoryTableScan")[0]
+            assert "HashAggregate" in above and "Exchange" not in above
+    finally:
+        graded.unpersist()
