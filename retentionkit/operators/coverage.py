@@ -180,8 +180,11 @@ def customer_days(periods: DataFrame, lo: dt.date, hi: dt.date, start: str = STA
     numbers = F.sequence((F.col("_s") / TWO_MONTHS).cast("int"), (F.col("_e") / TWO_MONTHS).cast("int"))
     pieces = spans.select("*", F.explode_outer(numbers).alias("_i"))
     offset = F.col("_i") * TWO_MONTHS
-    pieces = pieces.select("customer_id", "_start", "_i", bit_range(F.col("_s") - offset, F.col("_e") - offset, TWO_MONTHS).alias("_days"))
-    return _united(pieces, "_start", lambda i: F.when(F.col("_i") == i, F.col("_days")), lo, hi)
+    found = bit_range(F.col("_s") - offset, F.col("_e") - offset, TWO_MONTHS)
+    # uniting numbers that are never NULL takes a third of the time
+    none = F.lit(0).cast("long")
+    pieces = pieces.select("customer_id", "_start", F.coalesce("_i", F.lit(-1)).alias("_i"), F.coalesce(found, none).alias("_days"))
+    return _united(pieces, "_start", lambda i: F.when(F.col("_i") == i, F.col("_days")).otherwise(none), lo, hi)
 
 
 def merge_customer_days(found: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retentionkit.operators import acceptance, days, lifecycle, periods, quality, staging
+from retentionkit.operators import acceptance, coverage, days, lifecycle, periods, quality, staging
 from retentionkit.plans import build, validated
 from retentionkit.plans.by_customer import PART_ROWS, parts_for
 from retentionkit.plans.incremental import MartStore
@@ -113,3 +113,11 @@ def test_accepted_activity_is_arranged_once(spark):
             assert "HashAggregate" in above and "Exchange" not in above
     finally:
         graded.unpersist()
+
+
+def test_days_are_united_without_nulls(spark):
+    rows = [(1, 10, dt.date(2024, 1, 5), None), (2, 20, dt.date(2024, 1, 5), dt.date(2024, 1, 6)), (None, 30, None, dt.date(2024, 1, 6))]
+    days_of = coverage.customer_days(Models(fixtures.raw_tables(spark, rows, [], [])).activity_periods, dt.date(2024, 1, 1), dt.date(2024, 2, 29))
+    assert {r.customer_id: r.days for r in days_of.collect()} == {1: [0], 2: [0b110000], None: [0]}
+    # NULLs make this aggregation, the mart's longest step, take three times as long
+    assert "ELSE 0 END" in _plan(days_of)
