@@ -19,15 +19,6 @@ SEGMENT = ["segment_type", "customer_country", "taxonomy_business_category_group
 GRAINS = {"month": 1, "quarter": 3, "year": 12}
 
 
-def _segments() -> Column:
-    """The segments a row belongs to: all customers, its country, its category and both."""
-    country, category, none = F.col(SEGMENT[1]), F.col(SEGMENT[2]), F.lit(None).cast("string")
-    kinds = {"all": (none, none), "country": (country, none), "category": (none, category), "both": (country, category)}
-    return F.array(
-        *(F.struct(F.lit(kind).alias(SEGMENT[0]), a.alias(SEGMENT[1]), b.alias(SEGMENT[2])) for kind, (a, b) in kinds.items())
-    )
-
-
 def _periods() -> Column:
     """A year's periods, with their months as bits 12 to 23 and those of the period before, which may reach into bits 0 to 11."""
     return F.array(
@@ -45,17 +36,15 @@ def _periods() -> Column:
 
 
 def _customer_years(mart: DataFrame) -> DataFrame:
-    """Per customer, segment and year: the months with rows, active ones and the acquisition month.
+    """Per customer, country, category and year: the months with rows, active ones and the acquisition month.
 
     Each is a number whose bits 12 to 23 stand for January to December, and bits 0 to
     11 for the months of the year before.
     """
     bit = F.call_function("shiftleft", F.lit(1 << 12), F.month("month_start_date") - 1)
     months = {"held": bit, "active": F.when(F.col("is_active"), bit), "acquired": F.when(F.col("is_acquisition"), bit)}
-    year = F.year("month_start_date").alias("year")
-    rows = mart.select("customer_id", year, *(m.alias(c) for c, m in months.items()), F.explode(_segments()).alias("segment"))
-    own = ["customer_id", *SEGMENT]
-    years = rows.select("customer_id", "segment.*", "year", *months).groupBy(*own, "year").agg(
+    own = ["customer_id", *SEGMENT[1:]]
+    years = mart.select(*own, F.year("month_start_date").alias("year"), *(m.alias(c) for c, m in months.items())).groupBy(*own, "year").agg(
         *(F.coalesce(F.bit_or(c), F.lit(0)).alias(c) for c in months)
     )
     # at most one row for each year of the calendar
@@ -68,6 +57,36 @@ def _customer_years(mart: DataFrame) -> DataFrame:
     return years.select(*own, "year", "acquired", with_year_before("held").alias("held"), with_year_before("active").alias("active"))
 
 
+def _segment_years(years: DataFrame) -> DataFrame:
+    """The rows of :func:`_customer_years` per segment: all customers, a country, a category and both.
+
+    A customer with several countries or categories has a row for each, which are
+    united where a segment holds more than one.  Hardly any has, so rows are
+    multiplied by segment only after that.
+    """
+    country, category = SEGMENT[1:]
+
+    def segment(kind: str, used: list[str], others: list[str]) -> Column:
+        same = Window.partitionBy("customer_id", "year", *used).orderBy(*others)
+        whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.struct(
+            F.lit(kind).alias(SEGMENT[0]),
+            *((F.col(c) if c in used else F.lit(None).cast("string")).alias(c) for c in SEGMENT[1:]),
+            *(F.bit_or(c).over(whole).alias(c) for c in ("acquired", "held", "active")),
+            (F.row_number().over(same) == 1).alias("first"),
+        )
+
+    both = F.struct(F.lit("both").alias(SEGMENT[0]), *SEGMENT[1:], "acquired", "held", "active", F.lit(True).alias("first"))
+    segments = years.select(
+        "year",
+        segment("all", [], [country, category]).alias("all"),
+        segment("country", [country], [category]).alias("country"),
+        segment("category", [category], [country]).alias("category"),
+        both.alias("both"),
+    )
+    return segments.select("year", F.explode(F.array("all", "country", "category", "both")).alias("own")).where("own.first").select("year", "own.*")
+
+
 def metric_layer(mart: DataFrame) -> DataFrame:
     """Counts of distinct customers and the four rates per grain, period and segment.
 
@@ -84,7 +103,7 @@ def metric_layer(mart: DataFrame) -> DataFrame:
     def some(months: str, period: str) -> Column:
         return F.col(months).bitwiseAND(F.col(period)) != 0
 
-    periods = _customer_years(mart).select("*", F.explode(_periods()).alias("period")).select("*", "period.*")
+    periods = _segment_years(_customer_years(mart)).select("*", F.explode(_periods()).alias("period")).select("*", "period.*")
     active, was_active = some("active", "now"), some("active", "before")
     counts = periods.where(some("held", "now")).groupBy(
         "grain", *SEGMENT, F.make_date("year", "first_month", F.lit(1)).alias("month_start_date")

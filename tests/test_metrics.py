@@ -73,3 +73,19 @@ def test_large_months_overlap_closely(spark):
         apart = (pair.second_month.month - pair.first_month.month) * size // 4
         assert abs(pair.active_in_both_estimate - (size - apart)) <= 0.02 * (size + apart)
         assert abs(pair.active_in_either_estimate - (size + apart)) <= 0.02 * (size + apart)
+
+
+def test_a_customer_with_two_countries_counts_once_in_all(spark):
+    rows = [(1, "DE", "A"), (1, "BR", "A"), (1, "DE", "B"), (2, "DE", "A")]
+    mart = spark.createDataFrame(rows, "customer_id long, customer_country string, taxonomy_business_category_group string").selectExpr(
+        "*", "DATE'2024-01-01' AS month_start_date", "true AS is_active", "true AS is_acquisition"
+    )
+    layer = metric_layer.metric_layer(mart)
+    found = {tuple(r)[2:6] for r in layer.where("grain = 'year'").collect()}
+    assert found == {
+        ("all", None, None, 2), ("country", "DE", None, 2), ("country", "BR", None, 1), ("category", None, "A", 2),
+        ("category", None, "B", 1), ("both", "DE", "A", 2), ("both", "BR", "A", 1), ("both", "DE", "B", 1),
+    }
+    # months are folded into years before a row is repeated for each segment
+    plan = layer._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Generate" not in plan[plan.rindex("partial_bit_or") :]
