@@ -8,9 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retentionkit.sources.workspace import fresh_path
 
+#: Bits that `matching` marks ids in: 8 MB.
+MARKS = 1 << 26
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the shared folder and read it back.
@@ -24,6 +28,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def matching(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows of `rows` whose `column` occurs in `ids`, and few others.
+
+    Put before a join with `ids`, it saves wide rows that match nothing from being
+    shuffled.  Ids are marked by hash in a bitmap of fixed size, which every task
+    gets; the more ids there are, the more other rows pass.
+    """
+    mark = F.pmod(F.xxhash64(column), F.lit(MARKS))
+    bucket, position = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marks = ids.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.substring("_bits", (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
+    return rows.join(F.broadcast(marks), bucket == F.col("_bucket")).where(marked).drop("_bucket", "_bits")
+
+
 def bounded_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that `column` holds about `limit` bytes at most, or one row."""
     for batch in batches:

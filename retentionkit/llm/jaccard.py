@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from retentionkit.llm.columns import bounded_slices, written
+from retentionkit.llm.columns import bounded_slices, matching, written
 from retentionkit.llm.components import components
 from retentionkit.llm.shingles import mixed, shingle_sets
 
@@ -251,7 +251,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         numbered.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size")), "sets"
     )
 
-    members = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id")
+    members = written(sets.join(groups.withColumnRenamed("node", "set_id"), "set_id"), "members")
     weight = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)
     blocks = members.groupBy("root").agg(F.ceil(weight).cast("int").alias("blocks"))
     # a group of several blocks becomes a unit for each pair of them
@@ -261,7 +261,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    texts = docs.select(F.col("doc_id").alias("least_id"), "text")
+    texts = matching(docs.select(F.col("doc_id").alias("least_id"), "text"), members, "least_id")
     unit = ["root", "low", "high"]
     placed = units.join(texts, "least_id").repartition(*unit).sortWithinPartitions(*unit)
     linked = written(_compare(placed, words, percent), "links")

@@ -23,8 +23,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from retentionkit.llm.columns import bounded_slices, written
+from retentionkit.llm.columns import bounded_slices, matching, written
 from retentionkit.llm.components import components
 from retentionkit.llm.jaccard import BLOCK_SETS, BLOCK_SHINGLES, links_within, set_id
 from retentionkit.llm.shingles import mixed, shingle_sets
@@ -82,12 +83,35 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_id long, bands array<long>")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Edges from each set to the first of those that share a band with it."""
-    entries = sets.select(F.col("set_id").alias("a"), F.explode("bands").alias("band"))
-    firsts = entries.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    # adaptive execution splits a band that very many sets share
-    return entries.join(firsts, "band").where("a != b").select("a", "b").distinct()
+def shared_keys(ids: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, each with the id of a set that has it, that connect sets as their bands do.
+
+    Of the sets that have a band in common, only the first keeps it.  The others
+    share a key of their own with that set, once for all such bands.
+    """
+    ids, at = np.unique(ids, return_index=True)
+    keys, first, entry = np.unique(bands[at], return_index=True, return_inverse=True)
+    leader = first // BANDS
+    pairs = np.unique(leader[entry.reshape(-1)] * len(ids) + np.repeat(np.arange(len(ids)), BANDS))
+    led_by, member = pairs // len(ids), pairs % len(ids)
+    followed = np.unique(led_by[led_by != member])
+    led_by, member = np.append(led_by[led_by != member], followed), np.append(member[led_by != member], followed)
+    # other batches have other keys for the same set, so that none of them becomes very frequent
+    own_keys = mixed(ids.view(np.uint64) + mixed(ids.view(np.uint64).sum(keepdims=True))).view(np.int64)
+    return np.append(keys, own_keys[led_by]), np.append(ids[leader], ids[member])
+
+
+def _candidates(sketched: DataFrame) -> DataFrame:
+    """Edges that connect all sets with a band in common."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                ids, bands = batch.column("set_id").to_numpy(), batch.column("bands").flatten().to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in shared_keys(ids, bands.reshape(-1, BANDS))], ["key", "a"])
+
+    entries = sketched.where("set_id IS NOT NULL").select("set_id", "bands").mapInArrow(reduce, "key long, a long")
+    return entries.select("a", F.min("a").over(Window.partitionBy("key")).alias("b")).where("a != b")
 
 
 def connected(links: np.ndarray) -> np.ndarray:
@@ -113,6 +137,8 @@ def _confirmed(units: DataFrame, texts: DataFrame, words: int, percent: int) ->
     `least_id` of a document with that set.
     """
     key = ["root", "part", "block"]
+    units = written(units.select(*key, "set_id", "least_id"), "units")
+    texts = matching(texts, units, "least_id")
     placed = units.join(texts, "least_id").repartition(*key).sortWithinPartitions(*key).select(*key, "set_id", "text")
 
     def compare(rows: dict[int, str]) -> pa.RecordBatch:
@@ -190,8 +216,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     compared once, however many documents have them.
     """
     sketched = written(_sketched(docs, words), "sketches")
+    groups = components(_candidates(sketched)).withColumnRenamed("node", "set_id")
     sets = sketched.where("set_id IS NOT NULL").groupBy("set_id")
-    groups = components(_candidates(sets.agg(F.first("bands").alias("bands")))).withColumnRenamed("node", "set_id")
     sizes = written(sets.agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size")), "sets")
     texts = docs.select(F.col("doc_id").alias("least_id"), "text")
     links = _links(sizes.join(groups, "set_id"), texts, words, percent)

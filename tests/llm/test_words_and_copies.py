@@ -11,8 +11,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from retentionkit.llm import alignment, decontamination, encoding, language, near_copies, queries, spelling
+from retentionkit.llm import alignment, columns, decontamination, encoding, language, near_copies, queries, spelling
 from tests.llm.test_matching import _near_copies, _shingles
 
 
@@ -60,6 +61,43 @@ def test_sketches_are_full_and_estimate_the_similarity():
     assert abs((held[0] == held[1]).mean() - 0.8) < 0.08
 
 
+def test_shared_keys_connect_sets_as_their_bands_do():
+    rng = np.random.default_rng(2)
+    bands = rng.integers(0, 1 << 62, (60, near_copies.BANDS))
+    bands[1:40, 0] = bands[0, 0]  # a frequent band
+    bands[40:50, 5:] = bands[40, 5:]
+    bands[50, 7] = bands[45, 3]
+    ids = np.append(rng.permutation(59), 0) - 20  # one set occurs twice
+    ids[59], bands[59] = ids[3], bands[3]
+    keys, owners = near_copies.shared_keys(ids, bands)
+    assert len(keys) == len(np.unique(bands)) + 49 + 3  # each of 49 sets follows one of three
+    expected, found = ([{i} for i in range(-20, 39)] for _ in range(2))
+    all_bands = bands.ravel(), np.repeat(ids, near_copies.BANDS)
+    for groups, pairs in ((expected, all_bands), (found, (keys, owners))):
+        by_key = {}
+        for key, owner in zip(*pairs, strict=True):
+            by_key.setdefault(int(key), set()).add(int(owner))
+        for together in by_key.values():
+            met = [g for g in groups if g & together]
+            groups[:] = [g for g in groups if not g & together] + [set().union(*met)]
+    assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
+
+
+def test_bands_are_shuffled_once(spark, docs, words):
+    sketched = columns.written(near_copies._sketched(docs([words(1, 50), words(1, 50) + " more", "else"]), 2), "sketches")
+    edges = near_copies._candidates(sketched)
+    assert edges._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert edges.distinct().count() == 1
+
+
+def test_only_texts_to_compare_are_joined(spark):
+    rows = spark.range(-5000, 5000).withColumn("text", F.lit("x"))
+    kept = columns.matching(rows, spark.range(-5000, 5000, 100), "id")
+    assert kept.columns == ["id", "text"]
+    found = [row.id for row in kept.collect()]
+    assert set(range(-5000, 5000, 100)) <= set(found) and len(found) == len(set(found)) < 110
+
+
 # --- spelling ------------------------------------------------------------------------
 
 
